@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import facts as FX
-from loanbook.plans import flows, reports, trends
+from loanbook.plans import flows, loads, losses, measures, quality, reports, trends
 from loanbook.plans.mart import MartFrames
+from loanbook.session import new_run_dir
+from loanbook.sources.raw import read_sources as _read_sources
+from loanbook.sources.raw import source_row_counts
 
 POSITION_TEST_DATE = date(2023, 12, 31)
 
@@ -139,6 +142,14 @@ collections_ytd = _report(flows.collections_ytd)
 collections_by_officer = _report(flows.collections_by_officer)
 vintage_by_officer = _report(flows.vintage_by_officer)
 
+loss_provision_analysis = _report(losses.loss_provision_analysis)
+
+
+def evaluate_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 37 named measures per snapshot and branch through the general measure evaluator."""
+    return measures.all_measures_by_snapshot_and_branch(mart(spark, source_dir))
+
+
 outstanding_year_on_year = _report(trends.outstanding_year_on_year)
 par30_year_on_year = _report(trends.par30_year_on_year)
 year_on_year_by_product = _report(trends.year_on_year_by_product)
@@ -150,3 +161,54 @@ clientele_summary = _report(trends.clientele_summary)
 monthly_par_series = _report(trends.monthly_par_series)
 arrears_class_migration = _report(trends.arrears_class_migration)
 
+
+
+# ---------------------------------------------------------------- audits
+
+def audit_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated primary or business key values of the mart a full reload would write."""
+    return quality.check_unique(mart(spark, source_dir).materialised_tables())
+
+
+def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the required columns of the mart a full reload would write."""
+    return quality.check_not_null(mart(spark, source_dir).materialised_tables())
+
+
+def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart reference values pointing to no dimension row."""
+    return quality.check_foreign_keys(mart(spark, source_dir).materialised_tables())
+
+
+def audit_text_widths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart text values longer than their declared width."""
+    return quality.check_lengths(mart(spark, source_dir).materialised_tables())
+
+
+def mart_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All integrity checks of the mart a full reload would write, one row per violated column."""
+    return quality.mart_audit(mart(spark, source_dir).materialised_tables())
+
+
+def privacy_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal or location values of the sources that reach a mart table."""
+    m = mart(spark, source_dir)
+    src = {t: m.source(t) for t in ("officer", "adherent", "company", "member_group", "branch")}
+    return quality.privacy_audit(m.materialised_tables(), src)
+
+
+# ---------------------------------------------------------------- reads and loads
+
+def read_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each of the eleven source tables, read under their declared schemas."""
+    return source_row_counts(_read_sources(spark, source_dir))
+
+
+def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reset the facts and rebuild the five loaded dimensions into a new mart folder."""
+    return loads.load_dimensions(spark, source_dir, new_run_dir(spark, "mart"))
+
+
+def full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the whole mart into a new mart folder; returns the stored row counts."""
+    return loads.full_reload(spark, source_dir, new_run_dir(spark, "mart"))

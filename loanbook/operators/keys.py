@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.session import shared_work_dir
+from loanbook.session import reliable_checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -41,8 +41,7 @@ def dense_key(df: DataFrame, business_key: Sequence[str], key_name: str, key_typ
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
-    shared_work_dir(spark)
-    numbered = numbered.checkpoint(eager=True)
+    numbered = reliable_checkpoint(numbered)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: an unpartitioned window over it is tiny.
     offsets = counts.select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import dimensions as D
 from loanbook.plans import facts as FX
+from loanbook.session import reliable_checkpoint
 from loanbook.sources.raw import read_sources
 
 
@@ -91,6 +92,15 @@ class MartFrames:
         from loanbook.schemas import MART_TABLES
         return {t: self.table(t) for t in MART_TABLES}
 
+    def materialised_tables(self) -> dict[str, DataFrame]:
+        """The ten tables, each computed once and checkpointed to the shared checkpoint folder.
+
+        Audits read every table several times; checkpointing first means the
+        facts are computed once, and a lost executor re-reads the checkpoint
+        instead of recomputing the sources.
+        """
+        return {t: reliable_checkpoint(df) for t, df in self.tables().items()}
+
 
 class _LazySources(dict):
     """Source tables read on first use, so a job only opens the tables it needs."""

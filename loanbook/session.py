@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "loanbook", cores: str | int = "*", shuffle_partitions: int = 8,
@@ -48,6 +49,19 @@ def shared_work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the job and again for the checkpoint files.
+    """
+    shared_work_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared work folder for one run."""
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
