@@ -1,0 +1,94 @@
+"""Every table and report against its plain SQL statement, run on DuckDB over the same raw tables.
+
+The odd data set carries NULLs, repeated rows, repeated keys, orphans and
+padded lower-case codes; the smallest regular extract is checked too.
+"""
+
+import pytest
+
+from frames import assert_same, duck
+from loanbook import jobs
+from loanbook.plans import check_sql, flows, losses, reports, trends
+from loanbook.plans.mart import MartFrames
+
+TABLE_SQL = {
+    "dim_branch": check_sql.DIM_BRANCH_SQL,
+    "dim_product": check_sql.DIM_PRODUCT_SQL,
+    "dim_officer": check_sql.DIM_OFFICER_SQL,
+    "dim_client": check_sql.DIM_CLIENT_SQL,
+    "fact_loan": check_sql.FACT_LOAN_SQL,
+    "fact_installment": check_sql.FACT_INSTALLMENT_SQL,
+    "fact_disbursement": check_sql.FACT_DISBURSEMENT_SQL,
+}
+STAGE_SQL = {
+    "latest_application": check_sql.LATEST_APPLICATION_SQL,
+    "live_loans": check_sql.LIVE_LOANS_SQL,
+    "installment_balances": check_sql.INSTALLMENT_BALANCES_SQL,
+    "loan_position_as_of": check_sql.LOAN_POSITION_AS_OF_SQL,
+}
+REPORTS = {
+    **{n: (reports, n) for n in [
+        "par_by_branch_from_sources", "portfolio_size", "portfolio_at_risk", "healthy_portfolio", "officer_load",
+        "women_share", "women_share_by_gender", "ten_largest_loans_share", "measures_with_totals",
+        "risk_by_segment", "risk_by_product", "risk_by_arrears_class", "risk_by_origination_year",
+        "risk_by_joining_year", "client_risk_profile", "top_officers", "leading_officers_per_branch",
+        "officer_portfolio", "risk_by_officer_type", "portfolio_overview"]},
+    **{n: (flows, n) for n in [
+        "production", "production_by_officer", "collections_by_month", "collection_trend", "collections_ytd",
+        "collections_by_officer", "vintage_by_officer"]},
+    **{n: (trends, n) for n in [
+        "outstanding_year_on_year", "par30_year_on_year", "year_on_year_by_product",
+        "year_on_year_by_arrears_class", "change_card", "activity_summary", "quality_summary",
+        "clientele_summary", "monthly_par_series", "arrears_class_migration"]},
+}
+DATASETS = ["odd", "sf0.001"]
+
+
+@pytest.fixture(scope="module", params=DATASETS)
+def dataset(request, spark, data_root):
+    source = f"{data_root}/{request.param}"
+    fresh = MartFrames(spark, source)
+    stored = fresh.materialised_tables()
+    return source, MartFrames(spark, source, stored=stored), duck(source)
+
+
+@pytest.mark.parametrize("name", sorted(TABLE_SQL))
+def test_tables(dataset, name):
+    source, m, con = dataset
+    assert_same(m.table(name), con, TABLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(STAGE_SQL))
+def test_stages(spark, dataset, name):
+    source, m, con = dataset
+    assert_same(getattr(jobs, name)(spark, source), con, STAGE_SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports(dataset, name):
+    source, m, con = dataset
+    module, fn = REPORTS[name]
+    assert_same(getattr(module, fn)(m), con, getattr(module, name.upper() + "_SQL"))
+
+
+def test_approx_borrowers_within_bounds(dataset):
+    source, m, con = dataset
+    exact = {(r.snapshot_id, r.branch_code): r.borrowers for r in reports.portfolio_size(m).collect()}
+    for r in reports.approx_borrowers(m).collect():
+        e = exact[(r.snapshot_id, r.branch_code)]
+        if e <= 10:
+            assert r.borrowers_estimate == e
+        else:
+            assert abs(r.borrowers_estimate - e) <= 0.05 * e
+
+
+def test_losses_cover_written_off_loans(dataset):
+    source, m, con = dataset
+    rows = losses.loss_provision_analysis(m).collect()
+    lost = con.execute("""
+        SELECT count(*) FROM loan l CROSS JOIN (VALUES (DATE '2022-09-30'), (DATE '2023-09-30'), (DATE '2024-09-30')) s(a)
+        WHERE upper(trim(status)) = 'PE' AND effective_date <= s.a AND (settled_date IS NULL OR settled_date > s.a)
+    """).fetchall()[0][0]
+    assert sum(r.written_off_loans for r in rows) == lost
+    assert all(r.provision is not None and r.provision >= 0 for r in rows if r.live_outstanding is not None
+               and r.live_outstanding >= 0)
