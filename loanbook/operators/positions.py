@@ -103,14 +103,16 @@ def due_date_timeline(schedule: DataFrame, repayment: DataFrame, dates: Sequence
         .groupBy("loan_id", "due_date", "_e")
         .agg(F.sum("_s").alias("_s"), F.sum("_p").alias("_p"), F.max("_is_sched").alias("_is_sched"))
     )
-    whole = Window.partitionBy("loan_id", "due_date")
-    running = whole.orderBy("_e").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # All three windows share one partitioning and one sort order, so Spark sorts once.
+    ordered = Window.partitionBy("loan_id", "due_date").orderBy("_e")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timeline = (
         events
         .withColumn("scheduled", F.sum("_s").over(whole).cast(SUM_TYPE))
         .withColumn("_due_idx", F.min(F.when(F.col("_is_sched") == 1, F.col("_e"))).over(whole))
         .withColumn("paid", F.coalesce(F.sum("_p").over(running), F.lit(0)).cast(SUM_TYPE))
-        .withColumn("_next", F.lead("_e").over(whole.orderBy("_e")))
+        .withColumn("_next", F.lead("_e").over(ordered))
         .where(F.col("_due_idx").isNotNull() & (F.col("_e") >= F.col("_due_idx")) & (F.col("_e") < n))
         .select("loan_id", "due_date", "scheduled", "paid",
                 F.col("_e").alias("start_idx"),
@@ -142,7 +144,8 @@ def paid_to_date(repayment: DataFrame, dates: Sequence[date], grid: DataFrame) -
         .agg(F.sum("principal_paid").alias("_amt"))
         .select("loan_id", "date_idx", "_amt", F.lit(0).alias("_kind"))
     )
-    cells = grid.select("loan_id", "date_idx").distinct().select(
+    # Grid rows are unique per (loan, date index) by construction.
+    cells = grid.select(
         "loan_id", "date_idx", F.lit(None).cast(SUM_TYPE).alias("_amt"), F.lit(1).alias("_kind"))
     running = (Window.partitionBy("loan_id").orderBy("date_idx", "_kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -89,8 +89,8 @@ def fact_loan(src: dict[str, DataFrame], dim_officer: DataFrame, dim_client: Dat
     return conform_mart("fact_loan", out)
 
 
-def fact_installment(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig) -> DataFrame:
-    """Instalment flow: principal due and collected per loan and due date in the period."""
+def installment_rows(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig) -> DataFrame:
+    """Rows of the instalment flow before they are numbered."""
     start, end = cfg.installment_start, cfg.installment_end
     in_period = F.col("due_date").between(F.lit(start), F.lit(end))
     due = (src["schedule"].where(in_period)
@@ -106,6 +106,12 @@ def fact_installment(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: Mar
                 F.substring("loan_id", 1, 3).alias("branch_code"), "officer_id", "product_code",
                 "principal_due", F.coalesce(F.col("principal_collected"), F.lit(0)).alias("principal_collected"))
     )
+    return rows
+
+
+def fact_installment(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig) -> DataFrame:
+    """Instalment flow: principal due and collected per loan and due date in the period."""
+    rows = installment_rows(src, dim_officer, cfg)
     return conform_mart("fact_installment",
                         dense_key(rows, ["loan_id", "due_date_id"], "installment_id", key_type="bigint"))
 
