@@ -34,7 +34,17 @@ def bucket_index(x: Column, dates: Sequence[date]) -> Column:
     """Index (0-based) of the first of the sorted ``dates`` that is on or after ``x``.
 
     Equals ``len(dates)`` when ``x`` is after every date. An event dated ``x``
-    counts at date ``i`` exactly when ``i >= bucket_index(x)``.
+    counts at date ``i`` exactly when ``i >= bucket_index(x)``. Written as a
+    balanced binary search of ``CASE`` branches: about log2(len(dates))
+    comparisons per row, all inside whole-stage code generation.
     """
-    arr = date_literal_array(sorted(dates))
-    return F.size(F.filter(arr, lambda a: a < x))
+    ds = sorted(set(dates))
+
+    def search(lo: int, hi: int) -> Column:
+        # Answer lies in [lo, hi]; hi == len(ds) means "after every date".
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(x <= F.lit(ds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(ds))

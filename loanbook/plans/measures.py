@@ -32,6 +32,7 @@ from loanbook.functions.numeric import blank_subtract, count_distinct_with_null,
 from loanbook.functions.text import format_fixed, format_percent, trend_arrow
 from loanbook.operators.ranking import nth_largest
 from loanbook.plans.mart import MartFrames
+from loanbook.session import reliable_checkpoint
 
 SUM = "decimal(29,4)"
 
@@ -145,6 +146,26 @@ def _star(m: MartFrames, fact: str, columns: set[str]) -> DataFrame:
     return df
 
 
+def _materialised_stars(m: MartFrames, need: list[str], cols: set[str]) -> dict[str, DataFrame]:
+    """One joined, checkpointed star per fact the request needs, with every column it may read.
+
+    All aggregations of a request read the same star, so the fact (and, for the
+    snapshot fact, the position computation behind it) runs once per request.
+    """
+    facts = {BASE[n][0] for n in need if n in BASE} | {REPLACING[n][0] for n in need if n in REPLACING}
+    if "_top10_outstanding" in need or any(n in PRIOR_YEAR for n in need):
+        facts.add("loan")
+    extra = {REPLACING[n][1] for n in need if n in REPLACING}
+    if any(n in PRIOR_YEAR for n in need):
+        extra.add("snapshot_year")
+    out = {}
+    for fact in facts:
+        star = _star(m, fact, cols | extra)
+        keep = [c for c in star.columns if not c.startswith("_")]
+        out[fact] = reliable_checkpoint(star.select(*keep))
+    return out
+
+
 def _reaches(fact: str, col: str) -> bool:
     return COLUMN_DIMENSION.get(col) in REACH[fact]
 
@@ -222,23 +243,24 @@ def evaluate(m: MartFrames, measures: Sequence[str], by: Sequence[str] = (),
     cols = set(by) | set(filters)
     parts: list[DataFrame] = []
     guarded: set[str] = set()
+    stars = _materialised_stars(m, need, cols)
 
     for fact in ("loan", "disbursement", "installment"):
         base = [n for n in need if n in BASE and BASE[n][0] == fact]
         if base:
-            rows = _apply_filters(_star(m, fact, cols), fact, filters)
+            rows = _apply_filters(stars[fact], fact, filters)
             keys = [c for c in by if _reaches(fact, c)]
             parts.append(rows.groupBy(*keys).agg(*[BASE[n][1]().alias(n) for n in base]))
             guarded |= {n for n in base if BASE[n][2]}
         for n in [x for x in need if x in REPLACING and REPLACING[x][0] == fact]:
             _, col, pred, agg, guard = REPLACING[n]
-            rows = _apply_filters(_star(m, fact, cols | {col}), fact, filters, skip=col)
+            rows = _apply_filters(stars[fact], fact, filters, skip=col)
             keys = [c for c in by if _reaches(fact, c) and c != col]
             parts.append(rows.where(pred()).groupBy(*keys).agg(agg().alias(n)))
             if guard:
                 guarded.add(n)
     if "_top10_outstanding" in need:
-        rows = _apply_filters(_star(m, "loan", cols), "loan", filters)
+        rows = _apply_filters(stars["loan"], "loan", filters)
         keys = [c for c in by if _reaches("loan", c)]
         grouped = keys or ["_all"]
         rows = rows.withColumn("_all", F.lit(1))
@@ -258,18 +280,18 @@ def evaluate(m: MartFrames, measures: Sequence[str], by: Sequence[str] = (),
         out = out.drop("_snapshots")
 
     if any(n in PRIOR_YEAR for n in need):
-        out = _with_prior(m, out, by, filters, need)
+        out = _with_prior(m, out, by, filters, need, stars["loan"])
 
     out = _derive(out, need)
     return out.select(*by, *[F.col(n) for n in measures])
 
 
 def _with_prior(m: MartFrames, out: DataFrame, by: list[str], filters: Mapping[str, Sequence],
-                need: list[str]) -> DataFrame:
+                need: list[str], star: DataFrame) -> DataFrame:
     """Previous year's outstanding and PAR 30 share: snapshot filters dropped, other filters kept."""
     snap_cols = [c for c in by if COLUMN_DIMENSION.get(c) == "snapshot"]
     other = [c for c in by if c not in snap_cols]
-    rows = _apply_filters(_star(m, "loan", set(by) | set(filters) | {"snapshot_year"}), "loan",
+    rows = _apply_filters(star, "loan",
                           {k: v for k, v in filters.items() if COLUMN_DIMENSION.get(k) != "snapshot"})
     keys = [c for c in other if _reaches("loan", c)]
     per_year = rows.groupBy("snapshot_year", *keys).agg(
