@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.config import MartConfig
 from loanbook.functions.dates import date_key
+from loanbook.operators.joins import lookup
 from loanbook.operators.keys import dense_key
 from loanbook.operators.latest import asc_nulls_last, desc_nulls_last, latest_per_key
 from loanbook.operators.positions import SUM_TYPE, installment_balances_at, live_grid, positions_at
@@ -34,18 +35,18 @@ def resolve_keys(df: DataFrame, dim_officer: DataFrame | None, dim_client: DataF
     """Swap ``officer_code`` and ``member_code`` for the dimension keys (NULL when unmatched)."""
     out = df
     if dim_officer is not None:
-        out = out.join(dim_officer.select("officer_code", "officer_id"), "officer_code", "left")
+        out = lookup(out, dim_officer, "officer_code", ["officer_id"], salt=["loan_id"])
     if dim_client is not None:
-        out = out.join(dim_client.select("member_code", "client_id"), "member_code", "left")
+        out = lookup(out, dim_client, "member_code", ["client_id"], salt=["loan_id"])
     return out
 
 
 def loans_with_application(loan: DataFrame, application: DataFrame, dim_officer: DataFrame | None,
                            dim_client: DataFrame | None) -> DataFrame:
     """Loans with product code and officer and client keys from their latest application."""
-    app = latest_application(application).select(
-        F.col("application_id").alias("_app_id"), "officer_code", "product_code", "member_code")
-    enriched = loan.join(app, loan["application_id"] == app["_app_id"], "left").drop("_app_id")
+    app = latest_application(application)
+    enriched = lookup(loan, app, "application_id", ["officer_code", "product_code", "member_code"],
+                      salt=["loan_id"])
     return resolve_keys(enriched, dim_officer, dim_client)
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.numeric import blank_subtract, count_distinct_with_null, safe_divide
 from loanbook.functions.text import format_fixed, format_percent, trend_arrow
+from loanbook.operators.joins import lookup
 from loanbook.operators.ranking import nth_largest
 from loanbook.plans.mart import MartFrames
 from loanbook.session import reliable_checkpoint
@@ -132,15 +133,16 @@ def _star(m: MartFrames, fact: str, columns: set[str]) -> DataFrame:
                      F.col(CALENDAR_KEY[fact]) == F.col("_cal_id"), "left").withColumn("date_id", F.col("_cal_id"))
     if "branch" in dims:
         df = df.join(m.dim_branch.select("branch_code", "branch_name"), "branch_code", "left")
+    row_id = [c for c in ("snapshot_id", "loan_id", "due_date_id") if c in df.columns]
     if "officer" in dims:
-        df = df.join(m.dim_officer.select("officer_id", "officer_code", "officer_label", "officer_type",
-                                          "officer_status", F.col("branch_code").alias("officer_branch_code")),
-                     "officer_id", "left")
+        officers = m.dim_officer.withColumnRenamed("branch_code", "officer_branch_code")
+        df = lookup(df, officers, "officer_id", ["officer_code", "officer_label", "officer_type", "officer_status",
+                                                 "officer_branch_code"], salt=row_id)
     if "product" in dims:
         df = df.join(m.dim_product.select("product_code", "product_name", "segment"), "product_code", "left")
     if "client" in dims:
-        df = df.join(m.dim_client.select("client_id", "member_code", "nature", "gender", "joined_date",
-                                         "joined_year"), "client_id", "left")
+        df = lookup(df, m.dim_client, "client_id", ["member_code", "nature", "gender", "joined_date", "joined_year"],
+                    salt=row_id)
     if "arrears_class" in dims:
         df = df.join(F.broadcast(m.dim_arrears_class), "class_id", "left")
     return df

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.numeric import count_distinct_with_null, safe_divide
+from loanbook.operators.joins import lookup
 from loanbook.operators.ranking import nth_largest, top_n_with_ties
 from loanbook.plans.check_sql import POSITIONS_CTE, SOURCES_CTE, over_mart, with_ctes
 from loanbook.plans.facts import loan_positions
@@ -44,13 +45,21 @@ def par_ratio(flag: str) -> Column:
     return safe_divide(par_sum(flag), msum("outstanding"))
 
 
+def _row_id(df: DataFrame) -> list[str]:
+    return [c for c in ("snapshot_id", "loan_id", "due_date_id") if c in df.columns]
+
+
 def with_client(df: DataFrame, m: MartFrames, cols=("nature", "gender", "joined_year")) -> DataFrame:
-    return df.join(m.dim_client.select("client_id", *cols), "client_id", "left")
+    return lookup(df, m.dim_client, "client_id", list(cols), salt=_row_id(df))
 
 
 def with_officer(df: DataFrame, m: MartFrames, how: str = "left",
                  cols=("officer_code", "officer_label", "officer_type", "officer_status")) -> DataFrame:
-    return df.join(m.dim_officer.select("officer_id", *cols), "officer_id", how)
+    if how == "inner":
+        # Rows without an officer are left out, so NULL keys are dropped before the join.
+        return df.where(F.col("officer_id").isNotNull()).join(
+            m.dim_officer.select("officer_id", *cols), "officer_id", "inner")
+    return lookup(df, m.dim_officer, "officer_id", list(cols), salt=_row_id(df))
 
 
 def share_of_snapshot(value: str = "outstanding") -> Column:

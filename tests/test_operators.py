@@ -132,3 +132,22 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = sorted(tuple(r) for r in positions_at(ldf.repartition(5), sdf.repartition(3), pdf.repartition(11), dates,
                                               **kw).collect())
     assert a == b
+
+
+def test_lookup_spreads_null_keys_across_partitions(spark):
+    from loanbook.operators.joins import lookup
+    rows = [(f"L{i}", None if i % 10 else f"C{i % 50}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "loan_id string, member_code string")
+    dim = spark.createDataFrame([(f"C{i}", i) for i in range(50)], "member_code string, client_id int")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = lookup(df, dim, "member_code", ["client_id"], salt=["loan_id"])
+        sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        got = {r.loan_id: r.client_id for r in out.collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert max(sizes) < 0.5 * len(rows)
+    assert got == {lid: (int(code[1:]) if code else None) for lid, code in rows}
