@@ -8,7 +8,7 @@ import pytest
 
 from frames import assert_same, duck
 from loanbook import jobs
-from loanbook.plans import check_sql, flows, losses, reports, trends
+from loanbook.plans import check_sql, flows, losses, quality, reports, trends
 from loanbook.plans.mart import MartFrames
 
 TABLE_SQL = {
@@ -16,6 +16,9 @@ TABLE_SQL = {
     "dim_product": check_sql.DIM_PRODUCT_SQL,
     "dim_officer": check_sql.DIM_OFFICER_SQL,
     "dim_client": check_sql.DIM_CLIENT_SQL,
+    "dim_calendar": check_sql.DIM_CALENDAR_SQL,
+    "dim_arrears_class": check_sql.DIM_ARREARS_CLASS_SQL,
+    "dim_snapshot": check_sql.DIM_SNAPSHOT_SQL,
     "fact_loan": check_sql.FACT_LOAN_SQL,
     "fact_installment": check_sql.FACT_INSTALLMENT_SQL,
     "fact_disbursement": check_sql.FACT_DISBURSEMENT_SQL,
@@ -92,3 +95,30 @@ def test_losses_cover_written_off_loans(dataset):
     assert sum(r.written_off_loans for r in rows) == lost
     assert all(r.provision is not None and r.provision >= 0 for r in rows if r.live_outstanding is not None
                and r.live_outstanding >= 0)
+
+
+AUDITS = {
+    "audit_unique_keys": (quality.check_unique, quality.AUDIT_UNIQUE_KEYS_SQL),
+    "audit_not_null": (quality.check_not_null, quality.AUDIT_NOT_NULL_SQL),
+    "audit_foreign_keys": (quality.check_foreign_keys, quality.AUDIT_FOREIGN_KEYS_SQL),
+    "audit_text_widths": (quality.check_lengths, quality.AUDIT_TEXT_WIDTHS_SQL),
+    "mart_audit": (quality.mart_audit, quality.MART_AUDIT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(AUDITS))
+def test_audits(dataset, name):
+    source, m, con = dataset
+    fn, sql = AUDITS[name]
+    assert_same(fn(m.tables()), con, sql)
+
+
+def test_privacy_audit(dataset):
+    source, m, con = dataset
+    src = {t: m.source(t) for t in ("officer", "adherent", "company", "member_group", "branch")}
+    assert_same(quality.privacy_audit(m.tables(), src), con, quality.PRIVACY_AUDIT_SQL)
+
+
+def test_source_counts(spark, dataset):
+    source, m, con = dataset
+    assert_same(jobs.read_sources(spark, source), con, check_sql.READ_SOURCES_SQL)
