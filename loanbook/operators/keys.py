@@ -26,14 +26,20 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def dense_key(df: DataFrame, business_key: Sequence[str], key_name: str, key_type: str = "int",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, single_task_rows: int | None = None) -> DataFrame:
     """Add ``key_name``: 1 for the smallest ``business_key``, then 2, 3 ...
 
-    ``business_key`` must be unique in ``df``.
+    ``business_key`` must be unique in ``df``. With ``single_task_rows``, the
+    rows are counted first; a table of at most that many rows is numbered in
+    one sorted partition (a handful of jobs instead of a dozen), and a larger
+    one takes the distributed path.
     """
+    keys = list(business_key)
+    if single_task_rows is not None and df.count() <= single_task_rows:
+        return (df.coalesce(1).sortWithinPartitions(*keys)
+                .withColumn(key_name, (F.monotonically_increasing_id() + 1).cast(key_type)))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(business_key)
     numbered = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -18,6 +18,10 @@ from loanbook.operators.keys import dense_key
 from loanbook.schemas import MART_SCHEMAS
 
 
+# Dimensions up to this many rows are numbered in one task; larger ones are numbered distributed.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def conform_mart(table: str, df: DataFrame) -> DataFrame:
     """Select and cast the columns of a mart table in their declared order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMAS[table].fields])
@@ -75,11 +79,9 @@ def dim_officer(officer: DataFrame, branch: DataFrame, recovery_codes: Sequence[
     base = (
         officer.where(F.col("officer_code").isNotNull())
         .groupBy("officer_code")
-        .agg(F.min("branch_code").alias("branch_code"), F.min("departure_date").alias("departure_date"),
-             F.count(F.lit(1)).alias("_rows"),
-             F.max(F.col("departure_date").isNull().cast("int")).alias("_still_employed"))
+        .agg(F.min("branch_code").alias("branch_code"), F.min("departure_date").alias("departure_date"))
     )
-    keyed = dense_key(base, ["officer_code"], "officer_id")
+    keyed = dense_key(base, ["officer_code"], "officer_id", single_task_rows=SINGLE_TASK_ROWS)
     out = (
         keyed.join(known, F.col("branch_code") == F.col("_known"), "left")
         .withColumn("branch_code", F.col("_known"))
@@ -95,16 +97,26 @@ def dim_officer(officer: DataFrame, branch: DataFrame, recovery_codes: Sequence[
 
 def dim_client(adherent: DataFrame, individual: DataFrame, company: DataFrame,
                member_group: DataFrame) -> DataFrame:
-    """One row per typed member: nature by priority Individu, Entreprise, Groupe, and gender."""
-    ind = individual.groupBy("member_code").agg(F.min("sex").alias("_sex"), F.lit(1).alias("_ind"))
-    com = company.groupBy("member_code").agg(F.lit(1).alias("_com"))
-    grp = member_group.groupBy("member_code").agg(F.lit(1).alias("_grp"))
-    members = adherent.groupBy("member_code").agg(F.min("joined_at").alias("joined_at"))
-    typed = (
-        members.join(ind, "member_code", "left").join(com, "member_code", "left").join(grp, "member_code", "left")
-        .where(F.col("_ind").isNotNull() | F.col("_com").isNotNull() | F.col("_grp").isNotNull())
-    )
-    nature = (F.when(F.col("_ind").isNotNull(), "Individu").when(F.col("_com").isNotNull(), "Entreprise")
+    """One row per typed member: nature by priority Individu, Entreprise, Groupe, and gender.
+
+    The four tables are stacked and grouped once by member code (one shuffle,
+    pre-aggregated map-side), instead of three joins that each shuffle.
+    """
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    none_s = F.lit(None).cast("string")
+
+    def tagged(df: DataFrame, kind: str, sex=none_s, joined=none_ts) -> DataFrame:
+        return df.select("member_code", sex.alias("_sex"), joined.alias("joined_at"),
+                         *[F.lit(int(kind == k)).alias(f"_{k}") for k in ("adh", "ind", "com", "grp")])
+
+    stacked = (tagged(adherent, "adh", joined=F.col("joined_at"))
+               .unionByName(tagged(individual, "ind", sex=F.col("sex")))
+               .unionByName(tagged(company, "com")).unionByName(tagged(member_group, "grp")))
+    typed = (stacked.where(F.col("member_code").isNotNull()).groupBy("member_code")
+             .agg(*[F.max(f"_{k}").alias(f"_{k}") for k in ("adh", "ind", "com", "grp")],
+                  F.min("_sex").alias("_sex"), F.min("joined_at").alias("joined_at"))
+             .where((F.col("_adh") == 1) & ((F.col("_ind") + F.col("_com") + F.col("_grp")) > 0)))
+    nature = (F.when(F.col("_ind") == 1, "Individu").when(F.col("_com") == 1, "Entreprise")
               .otherwise("Groupe"))
     gender = (F.when(F.col("nature") != "Individu", F.col("nature"))
               .when(F.col("_sex") == "F", "Femme").when(F.col("_sex") == "M", "Homme")
@@ -114,7 +126,8 @@ def dim_client(adherent: DataFrame, individual: DataFrame, company: DataFrame,
         .withColumn("joined_date", F.to_date("joined_at"))
         .withColumn("joined_year", F.year("joined_date"))
     )
-    return conform_mart("dim_client", dense_key(out, ["member_code"], "client_id"))
+    keyed = dense_key(out, ["member_code"], "client_id", single_task_rows=SINGLE_TASK_ROWS)
+    return conform_mart("dim_client", keyed)
 
 
 def arrears_class_rows(bounds: Sequence[int], par_thresholds: Sequence[int] = (30, 90, 120)) -> list[tuple]:
