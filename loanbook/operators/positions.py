@@ -7,8 +7,9 @@ every payment made by ``A``.
 
 Joining each ledger row to every date on which its loan is live multiplies
 the largest tables by the number of dates. Instead, every event is put in the
-*bucket* of the first date on or after it, and everything is pre-aggregated
-per bucket before any shuffle:
+*bucket* of the first date on or after it, and schedule lines and payments
+are aggregated together, once, per (loan, due date, bucket) before any
+shuffle; everything below is derived from that one aggregate:
 
 * payments per (loan, bucket), then a running sum per loan over at most
   ``len(dates) + 1`` rows;
@@ -33,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import bucket_index, date_key, date_literal_array
+from loanbook.session import reliable_checkpoint
 
 SUM_TYPE = "decimal(29,4)"
 
@@ -75,14 +77,13 @@ def live_grid(loan: DataFrame, dates: Sequence[date], live_statuses: Sequence[st
     )
 
 
-def due_date_timeline(schedule: DataFrame, repayment: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Balance of every scheduled (loan, due date) over runs of consecutive dates.
+def ledger_events(schedule: DataFrame, repayment: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Schedule lines and payments aggregated per (loan, due date, date bucket).
 
-    Returns ``loan_id, due_date, scheduled, paid, start_idx, end_idx``: from date
-    index ``start_idx`` to ``end_idx`` inclusive, the instalment on ``due_date``
-    has ``scheduled`` principal and ``paid`` booked against it by that date.
-    Only dates on or after the due date appear. Payments with a NULL or an
-    unscheduled due date do not appear.
+    ``_s`` is scheduled principal (bucket of the due date, any date, future
+    lines included) and ``_p`` principal paid by the last date (bucket of the
+    payment date); the due date of a payment may be NULL. Both raw tables are
+    read once, and everything else about positions is derived from this.
     """
     ds = _sorted_dates(dates)
     n = len(ds)
@@ -92,23 +93,26 @@ def due_date_timeline(schedule: DataFrame, repayment: DataFrame, dates: Sequence
                         bucket_index(F.col("due_date"), ds).alias("_e"), F.lit(1).alias("_is_sched"))
     )
     pays = (
-        repayment.where(F.col("due_date").isNotNull())
-        .select("loan_id", "due_date", F.lit(None).cast("decimal(19,4)").alias("_s"),
-                F.col("principal_paid").alias("_p"),
-                bucket_index(F.col("paid_date"), ds).alias("_e"), F.lit(0).alias("_is_sched"))
+        repayment.select("loan_id", "due_date", F.lit(None).cast("decimal(19,4)").alias("_s"),
+                         F.col("principal_paid").alias("_p"),
+                         bucket_index(F.col("paid_date"), ds).alias("_e"), F.lit(0).alias("_is_sched"))
         .where(F.col("_e") < n)
     )
-    events = (
+    return (
         sched.unionByName(pays)
         .groupBy("loan_id", "due_date", "_e")
         .agg(F.sum("_s").alias("_s"), F.sum("_p").alias("_p"), F.max("_is_sched").alias("_is_sched"))
     )
+
+
+def timeline_from_events(events: DataFrame, n: int) -> DataFrame:
+    """Instalment balances over runs of dates, from :func:`ledger_events`."""
     # All three windows share one partitioning and one sort order, so Spark sorts once.
     ordered = Window.partitionBy("loan_id", "due_date").orderBy("_e")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = (
-        events
+    return (
+        events.where(F.col("due_date").isNotNull())
         .withColumn("scheduled", F.sum("_s").over(whole).cast(SUM_TYPE))
         .withColumn("_due_idx", F.min(F.when(F.col("_is_sched") == 1, F.col("_e"))).over(whole))
         .withColumn("paid", F.coalesce(F.sum("_p").over(running), F.lit(0)).cast(SUM_TYPE))
@@ -118,7 +122,19 @@ def due_date_timeline(schedule: DataFrame, repayment: DataFrame, dates: Sequence
                 F.col("_e").alias("start_idx"),
                 F.coalesce(F.col("_next") - 1, F.lit(n - 1)).alias("end_idx"))
     )
-    return timeline
+
+
+def due_date_timeline(schedule: DataFrame, repayment: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Balance of every scheduled (loan, due date) over runs of consecutive dates.
+
+    Returns ``loan_id, due_date, scheduled, paid, start_idx, end_idx``: from date
+    index ``start_idx`` to ``end_idx`` inclusive, the instalment on ``due_date``
+    has ``scheduled`` principal and ``paid`` booked against it by that date.
+    Only dates on or after the due date appear. Payments with a NULL or an
+    unscheduled due date do not appear.
+    """
+    ds = _sorted_dates(dates)
+    return timeline_from_events(ledger_events(schedule, repayment, ds), len(ds))
 
 
 def oldest_unpaid(timeline: DataFrame, tolerance: Decimal) -> DataFrame:
@@ -132,21 +148,15 @@ def oldest_unpaid(timeline: DataFrame, tolerance: Decimal) -> DataFrame:
     )
 
 
-def paid_to_date(repayment: DataFrame, dates: Sequence[date], grid: DataFrame) -> DataFrame:
+def paid_to_date_from_events(events: DataFrame, grid: DataFrame) -> DataFrame:
     """Per row of ``grid`` (loan, date index), all principal paid on or before that date."""
-    ds = _sorted_dates(dates)
-    n = len(ds)
     per_bucket = (
-        repayment.select("loan_id", bucket_index(F.col("paid_date"), ds).alias("date_idx"),
-                         F.col("principal_paid"))
-        .where(F.col("date_idx") < n)
-        .groupBy("loan_id", "date_idx")
-        .agg(F.sum("principal_paid").alias("_amt"))
-        .select("loan_id", "date_idx", "_amt", F.lit(0).alias("_kind"))
+        events.where(F.col("_p").isNotNull())
+        .groupBy("loan_id", F.col("_e").alias("date_idx")).agg(F.sum("_p").alias("_amt"))
+        .select("loan_id", "date_idx", F.col("_amt").cast(SUM_TYPE).alias("_amt"), F.lit(0).alias("_kind"))
     )
     # Grid rows are unique per (loan, date index) by construction.
-    cells = grid.select(
-        "loan_id", "date_idx", F.lit(None).cast(SUM_TYPE).alias("_amt"), F.lit(1).alias("_kind"))
+    cells = grid.select("loan_id", "date_idx", F.lit(None).cast(SUM_TYPE).alias("_amt"), F.lit(1).alias("_kind"))
     running = (Window.partitionBy("loan_id").orderBy("date_idx", "_kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
@@ -159,7 +169,7 @@ def paid_to_date(repayment: DataFrame, dates: Sequence[date], grid: DataFrame) -
 
 def positions_at(loan: DataFrame, schedule: DataFrame, repayment: DataFrame, dates: Sequence[date],
                  *, live_statuses: Sequence[str], tolerance: Decimal, class_bounds: Sequence[int],
-                 keep: Sequence[str] = ()) -> DataFrame:
+                 keep: Sequence[str] = (), materialise: bool = True) -> DataFrame:
     """Position of every live loan at every date of ``dates``.
 
     Returns ``as_of, snapshot_id, loan_id, outstanding, oldest_unpaid_due,
@@ -169,14 +179,23 @@ def positions_at(loan: DataFrame, schedule: DataFrame, repayment: DataFrame, dat
     ``days_past_due`` runs from the oldest due date whose remaining balance is
     above ``tolerance``; a payment only settles the due date it is booked
     against, and overpayments do not carry over.
+
+    The schedule and the payments are read and aggregated once
+    (:func:`ledger_events`); with ``materialise`` that aggregate is
+    checkpointed, so the loan totals, the payments per date and the
+    instalment balances all read the reduced rows rather than the raw tables,
+    and a lost executor does not rescan them. Ledger rows of loans live at no
+    date drop out at the joins with the grid, after aggregation.
     """
     ds = _sorted_dates(dates)
     grid = live_grid(loan, ds, live_statuses, keep)
-    # Ledger rows of loans that are live at no date drop out at the joins with
-    # the grid, after aggregation; filtering them first would shuffle raw rows.
-    sched_total = schedule.groupBy("loan_id").agg(F.sum("principal").alias("_sched_total"))
-    paid = paid_to_date(repayment, ds, grid)
-    oldest = oldest_unpaid(due_date_timeline(schedule, repayment, ds), tolerance)
+    events = ledger_events(schedule, repayment, ds)
+    if materialise:
+        events = reliable_checkpoint(events)
+    sched_total = (events.where(F.col("_s").isNotNull()).groupBy("loan_id")
+                   .agg(F.sum("_s").alias("_sched_total")))
+    paid = paid_to_date_from_events(events, grid)
+    oldest = oldest_unpaid(timeline_from_events(events, len(ds)), tolerance)
     as_of = F.element_at(date_literal_array(ds), F.col("date_idx") + 1)
     out = (
         grid.join(sched_total, "loan_id", "left")
