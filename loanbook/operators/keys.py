@@ -3,7 +3,7 @@
 ``row_number()`` over an unpartitioned window would pull the whole table
 into one task. Instead the table is range-partitioned on the business key and
 sorted within partitions; every row gets its position inside its partition,
-and a small table of per-partition counts (one row per partition) gives each
+and the per-partition counts (one number per partition, collected) give each
 partition its offset. Keys are 1..n in business-key order, so a rerun on the
 same input gives the same keys however the data is partitioned.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.session import reliable_checkpoint
@@ -26,18 +26,12 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def dense_key(df: DataFrame, business_key: Sequence[str], key_name: str, key_type: str = "int",
-              partitions: int | None = None, single_task_rows: int | None = None) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """Add ``key_name``: 1 for the smallest ``business_key``, then 2, 3 ...
 
-    ``business_key`` must be unique in ``df``. With ``single_task_rows``, the
-    rows are counted first; a table of at most that many rows is numbered in
-    one sorted partition (a handful of jobs instead of a dozen), and a larger
-    one takes the distributed path.
+    ``business_key`` must be unique in ``df``.
     """
     keys = list(business_key)
-    if single_task_rows is not None and df.count() <= single_task_rows:
-        return (df.coalesce(1).sortWithinPartitions(*keys)
-                .withColumn(key_name, (F.monotonically_increasing_id() + 1).cast(key_type)))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
@@ -48,14 +42,14 @@ def dense_key(df: DataFrame, business_key: Sequence[str], key_name: str, key_typ
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
     numbered = reliable_checkpoint(numbered)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: an unpartitioned window over it is tiny.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+    # One small row per partition: the counts come back to the driver as an offset table.
+    counts = dict(numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).collect())
+    offsets, running = [], 0
+    for part in range(n):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part").cast("int") + 1)
     return (
-        numbered.join(F.broadcast(offsets), "_part", "left")
-        .withColumn(key_name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast(key_type))
-        .drop("_mid", "_part", "_pos", "_offset")
+        numbered.withColumn(key_name, (offset + F.col("_pos") + 1).cast(key_type))
+        .drop("_mid", "_part", "_pos")
     )

@@ -18,10 +18,6 @@ from loanbook.operators.keys import dense_key
 from loanbook.schemas import MART_SCHEMAS
 
 
-# Dimensions up to this many rows are numbered in one task; larger ones are numbered distributed.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def conform_mart(table: str, df: DataFrame) -> DataFrame:
     """Select and cast the columns of a mart table in their declared order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMAS[table].fields])
@@ -81,7 +77,7 @@ def dim_officer(officer: DataFrame, branch: DataFrame, recovery_codes: Sequence[
         .groupBy("officer_code")
         .agg(F.min("branch_code").alias("branch_code"), F.min("departure_date").alias("departure_date"))
     )
-    keyed = dense_key(base, ["officer_code"], "officer_id", single_task_rows=SINGLE_TASK_ROWS)
+    keyed = dense_key(base, ["officer_code"], "officer_id")
     out = (
         keyed.join(known, F.col("branch_code") == F.col("_known"), "left")
         .withColumn("branch_code", F.col("_known"))
@@ -126,7 +122,7 @@ def dim_client(adherent: DataFrame, individual: DataFrame, company: DataFrame,
         .withColumn("joined_date", F.to_date("joined_at"))
         .withColumn("joined_year", F.year("joined_date"))
     )
-    keyed = dense_key(out, ["member_code"], "client_id", single_task_rows=SINGLE_TASK_ROWS)
+    keyed = dense_key(out, ["member_code"], "client_id")
     return conform_mart("dim_client", keyed)
 
 

@@ -310,21 +310,32 @@ def _with_prior(m: MartFrames, out: DataFrame, by: list[str], filters: Mapping[s
     for col, values in filters.items():
         if COLUMN_DIMENSION.get(col) == "snapshot":
             snaps = snaps.where(F.col(col).isin(*values))
+    prior_names = [n for n in PRIOR_YEAR if n in need]
+    right = per_year.select(F.col("_year").alias("_p_year"), *[F.col(c).alias(f"_p_{c}") for c in keys], *prior_names)
     if snap_cols:
         year_of = snaps.groupBy(*snap_cols).agg(
             F.when(F.countDistinct("snapshot_year") == 1, F.min("snapshot_year")).cast("int").alias("_year"))
         out = out.join(F.broadcast(year_of), snap_cols, "left")
+        # Groups present only in the previous year still get a row at the current snapshot.
+        targets = year_of.where(F.col("_year").isNotNull()).select(
+            F.col("_year").alias("_p_year"), *[F.col(c).alias(f"_p_{c}") for c in snap_cols])
+        right = right.join(F.broadcast(targets), "_p_year", "inner")
+        match = [(c, f"_p_{c}") for c in snap_cols]
     else:
         one = snaps.agg(F.when(F.count(F.lit(1)) == 1, F.min("snapshot_year")).cast("int").alias("_year"))
         out = out.join(F.broadcast(one), how="inner")
-    right = per_year.select(F.col("_year").alias("_p_year"), *[F.col(c).alias(f"_p_{c}") for c in keys],
-                            *[n for n in PRIOR_YEAR if n in need])
-    cond = F.col("_year") == F.col("_p_year")
-    for c in keys:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-    joined = out.join(right, cond, "left")
-    keep = [c for c in out.columns if c != "_year"]
-    return joined.select(*keep, *[n for n in PRIOR_YEAR if n in need])
+        selected = one.where(F.col("_year").isNotNull()).select(F.col("_year").alias("_p_year"))
+        right = right.join(F.broadcast(selected), "_p_year", "inner")
+        match = [("_year", "_p_year")]
+    cond = None
+    for a, b in [*match, *[(c, f"_p_{c}") for c in keys]]:
+        e = F.col(a).eqNullSafe(F.col(b))
+        cond = e if cond is None else cond & e
+    joined = out.join(right, cond, "full_outer")
+    paired = {a: b for a, b in [*[(c, f"_p_{c}") for c in snap_cols], *[(c, f"_p_{c}") for c in keys]]}
+    cols = [F.coalesce(F.col(c), F.col(paired[c])).alias(c) if c in paired else F.col(c)
+            for c in out.columns if c != "_year"]
+    return joined.select(*cols, *prior_names)
 
 
 def _derive(df: DataFrame, need: list[str]) -> DataFrame:
@@ -384,3 +395,33 @@ def _derive(df: DataFrame, need: list[str]) -> DataFrame:
 def all_measures_by_snapshot_and_branch(m: MartFrames) -> DataFrame:
     """Every named measure per snapshot and branch."""
     return evaluate(m, MEASURE_NAMES, by=["snapshot_id", "branch_code"])
+
+
+def with_totals(m: MartFrames, measures: Sequence[str], by: Sequence[str], total_over: Sequence[str],
+                filters: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Measures per group of ``by`` plus total rows over the ``total_over`` columns.
+
+    Totals are evaluated from the rows again, never averaged from the detail:
+    ratios and distinct counts are recomputed at each level. Total rows carry
+    NULL in the ``total_over`` columns and ``is_total`` true.
+    """
+    by = list(by)
+    kept = [c for c in by if c not in total_over]
+    detail = evaluate(m, measures, by, filters).withColumn("is_total", F.lit(False))
+    total = evaluate(m, measures, kept, filters).withColumn("is_total", F.lit(True))
+    for c in total_over:
+        total = total.withColumn(c, F.lit(None).cast(detail.schema[c].dataType))
+    return detail.unionByName(total.select(*detail.columns))
+
+
+def risk_breakdown(m: MartFrames, by: str, filters: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Outstanding and PAR 30/90/120 per snapshot and one dimension column (branch, product, segment,
+    arrears class, origination year through the calendar, joining year ...)."""
+    return evaluate(m, ["outstanding", "active_loans", "par30_amount", "par90_amount", "par120_amount",
+                        "par30_ratio", "par90_ratio", "par120_ratio"], ["snapshot_id", by], filters)
+
+
+def year_on_year(m: MartFrames, by: str, filters: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Outstanding against the previous year's snapshot per snapshot and one dimension column."""
+    return evaluate(m, ["outstanding", "outstanding_prior_year", "outstanding_change", "outstanding_change_ratio"],
+                    ["snapshot_id", by], filters)

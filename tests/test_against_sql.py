@@ -122,3 +122,25 @@ def test_privacy_audit(dataset):
 def test_source_counts(spark, dataset):
     source, m, con = dataset
     assert_same(jobs.read_sources(spark, source), con, check_sql.READ_SOURCES_SQL)
+
+
+EVALUATED = {
+    "portfolio_at_risk": ["outstanding", "par30_amount", "par90_amount", "par120_amount", "par30_ratio",
+                          "par90_ratio", "par120_ratio"],
+    "outstanding_year_on_year": ["outstanding", "outstanding_prior_year", "outstanding_change",
+                                 "outstanding_change_ratio"],
+    "production": ["disbursed_amount", "loans_originated", "lost_production", "production_loss_rate"],
+    "officer_load": ["officers", "outstanding", "avg_outstanding_per_officer"],
+    "women_share": ["outstanding", "women_share"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(EVALUATED))
+def test_evaluator_agrees_with_reports(dataset, name):
+    from loanbook.plans.measures import evaluate
+    source, m, con = dataset
+    module = flows if name == "production" else (trends if name.endswith("year_on_year") else reports)
+    df = evaluate(m, EVALUATED[name], by=["snapshot_id", "branch_code"])
+    if name == "production":
+        df = df.where("loans_originated IS NOT NULL")
+    assert_same(df, con, getattr(module, name.upper() + "_SQL"))

@@ -118,3 +118,21 @@ def test_vanished_branch_shows_minus_one(book):
     a02 = rows[(20240930, "A02")]
     assert a02.outstanding is None and a02.outstanding_prior_year == Decimal(600)
     assert a02.outstanding_change == Decimal(-600) and a02.outstanding_change_ratio == -1.0
+
+
+def test_totals_are_recomputed(book):
+    from loanbook.plans.measures import with_totals
+    rows = with_totals(book, ["outstanding", "borrowers", "par30_ratio"], ["snapshot_id", "branch_code"],
+                       total_over=["branch_code"]).collect()
+    total = [r for r in rows if r.is_total and r.snapshot_id == 20240930][0]
+    detail = [r for r in rows if not r.is_total and r.snapshot_id == 20240930]
+    assert total.branch_code is None and total.outstanding == sum(r.outstanding for r in detail)
+    assert total.borrowers == 5 and round(total.par30_ratio, 6) == 0.564416
+
+
+def test_risk_breakdown_and_year_on_year(book):
+    from loanbook.plans.measures import risk_breakdown, year_on_year
+    by_class = {(r.snapshot_id, r.class_id): r.outstanding for r in risk_breakdown(book, "class_id").collect()}
+    assert by_class[(20240930, 5)] == Decimal("201.01")
+    yoy = {(r.snapshot_id, r.branch_code): r.outstanding_change_ratio for r in year_on_year(book, "branch_code").collect()}
+    assert yoy[(20240930, "A01")] == 1.0 and yoy[(20240930, "A02")] == -1.0
