@@ -77,3 +77,14 @@ def test_source_schema_errors_name_table_and_column(spark, work_dir):
     spark.createDataFrame([("X",)], "branch_code string").write.parquet(f"{path}/branch.parquet")
     with pytest.raises(SchemaMismatch, match="branch.*branch_name"):
         read_sources(spark, path, ["branch"])
+
+
+def test_load_if_empty_fills_only_an_empty_table(spark, source, work_dir):
+    from loanbook.plans.mart import MartFrames
+    from loanbook.sources.mart import empty_table, load_if_empty
+    target = f"{work_dir}/mart-{uuid.uuid4().hex}"
+    calendar = MartFrames(spark, source).dim_calendar
+    write_table(empty_table(spark, "dim_calendar"), "dim_calendar", target)
+    assert load_if_empty(calendar, "dim_calendar", target) is True
+    assert load_if_empty(calendar.limit(3), "dim_calendar", target) is False
+    assert read_table(spark, target, "dim_calendar").count() == 4018
