@@ -1,7 +1,7 @@
 """A hand-made loan book: every arrears-class boundary and the main traps of the ledger.
 
 All codes, names and amounts are made up for the tests. Dates without a year
-are in 2024; the reference snapshot is 2024-09-30.
+are in 2024; the main snapshot is 2024-09-30.
 """
 
 from datetime import date, datetime
