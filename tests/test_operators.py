@@ -151,3 +151,23 @@ def test_lookup_spreads_null_keys_across_partitions(spark):
             spark.conf.set(k, v)
     assert max(sizes) < 0.5 * len(rows)
     assert got == {lid: (int(code[1:]) if code else None) for lid, code in rows}
+
+
+def test_positions_with_one_hot_loan(spark):
+    # One made-up loan carries about a third of all schedule lines and payments.
+    dates = [date(2022, 9, 30), date(2023, 9, 30)]
+    loans, sched, pays = _random_book(5)
+    base = date(2021, 6, 1)
+    loans.append(("HOT", "DC", base, None))
+    for k in range(300):
+        due = base + timedelta(days=3 * k)
+        sched.append(("HOT", due, Decimal(10)))
+        if k % 7:
+            pays.append(("HOT", due, due + timedelta(days=k % 40), Decimal(10)))
+    ldf = spark.createDataFrame(loans, "loan_id string, status string, effective_date date, settled_date date")
+    sdf = spark.createDataFrame(sched, "loan_id string, due_date date, principal decimal(19,4)")
+    pdf = spark.createDataFrame(pays, "loan_id string, due_date date, paid_date date, principal_paid decimal(19,4)")
+    got = {(r.as_of, r.loan_id): (r.outstanding, r.days_past_due) for r in positions_at(
+        ldf, sdf, pdf, dates, live_statuses=("DC", "SD"), tolerance=Decimal(1), class_bounds=(0, 30, 90, 120)
+    ).collect()}
+    assert got == _brute_positions(loans, sched, pays, dates)
