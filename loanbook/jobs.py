@@ -159,6 +159,7 @@ activity_summary = _report(trends.activity_summary)
 quality_summary = _report(trends.quality_summary)
 clientele_summary = _report(trends.clientele_summary)
 monthly_par_series = _report(trends.monthly_par_series)
+monthly_par_by_product = _report(trends.monthly_par_by_product)
 arrears_class_migration = _report(trends.arrears_class_migration)
 
 

@@ -15,7 +15,7 @@ from loanbook.functions.numeric import blank_subtract, count_distinct_with_null,
 from loanbook.functions.text import format_fixed, format_percent, trend_arrow
 from loanbook.operators.compare import with_prior_year
 from loanbook.plans.check_sql import MART_CTES, POSITIONS_CTE, SOURCES_CTE, over_mart, with_ctes
-from loanbook.plans.facts import loan_positions
+from loanbook.plans.facts import loan_positions, loans_with_application
 from loanbook.plans.mart import MartFrames
 from loanbook.plans.reports import SUM, flagged, msum, par_ratio, with_client
 
@@ -212,6 +212,22 @@ def monthly_par_series(m: MartFrames) -> DataFrame:
     return agg.withColumn("par30_ratio", safe_divide(F.col("par30_amount"), F.col("outstanding")))
 
 
+def monthly_par_by_product(m: MartFrames) -> DataFrame:
+    """Outstanding and PAR 30 per branch and product at every month end of the instalment period.
+
+    The product is the one of the loan's latest application (NULL without one), so risk can be
+    followed by product between the yearly snapshots.
+    """
+    dates = month_ends(m.cfg.installment_start, m.cfg.installment_end)
+    loans = loans_with_application(m.source("loan"), m.source("application"), None, None)
+    pos = loan_positions(m.src, dates, m.cfg, keep=("product_code",), loan=loans)
+    agg = (pos.groupBy(F.col("as_of").alias("month_end"), F.substring("loan_id", 1, 3).alias("branch_code"),
+                       "product_code")
+           .agg(F.count(F.lit(1)).alias("live_loans"), msum("outstanding").alias("outstanding"),
+                msum(F.when(F.col("days_past_due") > 30, F.col("outstanding"))).alias("par30_amount")))
+    return agg.withColumn("par30_ratio", safe_divide(F.col("par30_amount"), F.col("outstanding")))
+
+
 def _month_end_values() -> str:
     from loanbook.config import DEFAULT_CONFIG as c
     return ", ".join(f"(DATE '{d.isoformat()}')" for d in month_ends(c.installment_start, c.installment_end))
@@ -256,3 +272,14 @@ FROM (SELECT coalesce(x.snapshot_id, y.snapshot_id - 10000) AS f, coalesce(x.sna
       FULL OUTER JOIN (SELECT * FROM posc WHERE snapshot_id IN (20230930, 20240930)) y
         ON x.loan_id = y.loan_id AND y.snapshot_id = x.snapshot_id + 10000)
 GROUP BY 1, 2, 3, 4""")
+
+
+MONTHLY_PAR_BY_PRODUCT_SQL = with_ctes(
+    SOURCES_CTE.replace("snap(a) AS (VALUES (DATE '2022-09-30'), (DATE '2023-09-30'), (DATE '2024-09-30'))",
+                        f"snap(a) AS (VALUES {_month_end_values()})"),
+    POSITIONS_CTE, select="""
+SELECT a AS month_end, substr(p.loan_id, 1, 3) AS branch_code, la.product_code, count(*) AS live_loans,
+       sum(outstanding) AS outstanding, sum(outstanding) FILTER (WHERE days_past_due > 30) AS par30_amount,
+       CAST(sum(outstanding) FILTER (WHERE days_past_due > 30) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0)
+         AS par30_ratio
+FROM posc p LEFT JOIN lapp la ON la.application_id = p.application_id GROUP BY 1, 2, 3""")

@@ -42,7 +42,7 @@ REPORTS = {
     **{n: (trends, n) for n in [
         "outstanding_year_on_year", "par30_year_on_year", "year_on_year_by_product",
         "year_on_year_by_arrears_class", "change_card", "activity_summary", "quality_summary",
-        "clientele_summary", "monthly_par_series", "arrears_class_migration"]},
+        "clientele_summary", "monthly_par_series", "monthly_par_by_product", "arrears_class_migration"]},
 }
 DATASETS = ["odd", "sf0.001"]
 
