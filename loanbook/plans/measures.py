@@ -249,12 +249,22 @@ def evaluate(m: MartFrames, measures: Sequence[str], by: Sequence[str] = (),
 
     for fact in ("loan", "disbursement", "installment"):
         base = [n for n in need if n in BASE and BASE[n][0] == fact]
-        if base:
+        replacing = [n for n in need if n in REPLACING and REPLACING[n][0] == fact]
+        # A replaced filter that is neither grouped nor filtered changes nothing: the measure is a
+        # conditional sum in the same aggregation as the base measures.
+        folded = [n for n in replacing if REPLACING[n][1] not in by and REPLACING[n][1] not in filters]
+        aggs = [BASE[n][1]().alias(n) for n in base]
+        for n in folded:
+            _, col, pred, agg, guard = REPLACING[n]
+            value = {"_women_outstanding": "outstanding", "principal_due_ytd": "principal_due",
+                     "principal_collected_ytd": "principal_collected"}[n]
+            aggs.append(F.sum(F.when(pred(), F.col(value))).cast(SUM).alias(n))
+        if aggs:
             rows = _apply_filters(stars[fact], fact, filters)
             keys = [c for c in by if _reaches(fact, c)]
-            parts.append(rows.groupBy(*keys).agg(*[BASE[n][1]().alias(n) for n in base]))
-            guarded |= {n for n in base if BASE[n][2]}
-        for n in [x for x in need if x in REPLACING and REPLACING[x][0] == fact]:
+            parts.append(rows.groupBy(*keys).agg(*aggs))
+            guarded |= {n for n in base if BASE[n][2]} | {n for n in folded if REPLACING[n][4]}
+        for n in [x for x in replacing if x not in folded]:
             _, col, pred, agg, guard = REPLACING[n]
             rows = _apply_filters(stars[fact], fact, filters, skip=col)
             keys = [c for c in by if _reaches(fact, c) and c != col]
