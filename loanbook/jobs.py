@@ -141,6 +141,7 @@ collection_trend = _report(flows.collection_trend)
 collections_ytd = _report(flows.collections_ytd)
 collections_by_officer = _report(flows.collections_by_officer)
 vintage_by_officer = _report(flows.vintage_by_officer)
+officer_vintage_curves = _report(flows.officer_vintage_curves)
 
 loss_provision_analysis = _report(losses.loss_provision_analysis)
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.config import month_ends
 from loanbook.functions.numeric import safe_divide
-from loanbook.plans.check_sql import over_mart
+from loanbook.plans.check_sql import POSITIONS_CTE, SOURCES_CTE, over_mart, with_ctes
+from loanbook.plans.facts import loan_positions, loans_with_application
 from loanbook.plans.mart import MartFrames
 from loanbook.plans.reports import msum, with_officer
 
@@ -157,3 +159,64 @@ LEFT JOIN (SELECT CAST(d.snapshot_id // 10000 AS SMALLINT) AS cohort_year, o.off
            GROUP BY 1, 2, 3) l
   ON l.cohort_year = c.cohort_year AND l.officer_code IS NOT DISTINCT FROM c.officer_code
      AND l.snapshot_id = s.snapshot_id""")
+
+
+def officer_vintage_curves(m: MartFrames) -> DataFrame:
+    """Vintage curves: each officer's quarterly production cohort by months on book.
+
+    A cohort is the running, settled or written-off loans an officer (from the
+    latest application; NULL is one officer) put in place in one calendar
+    quarter. At every month end of the instalment period on or after the
+    cohort's quarter, the cohort's live loans are valued with the snapshot
+    rules; ``months_on_book`` counts months from the disbursement month.
+    ``par30_to_disbursed`` is the outstanding more than 30 days late over the
+    cohort's amount lent; ``lost_amount`` is what the cohort has written off.
+    """
+    cfg = m.cfg
+    dates = month_ends(cfg.installment_start, cfg.installment_end)
+    loans = loans_with_application(
+        m.source("loan").where(F.col("status").isin(*cfg.flow_statuses) & F.col("effective_date").isNotNull()),
+        m.source("application"), None, None)
+    cohort = F.concat(F.year("effective_date").cast("string"), F.lit("-Q"), F.quarter("effective_date").cast("string"))
+    loans = loans.withColumn("cohort", cohort)
+    key = ["officer_code", "cohort"]
+    totals = loans.groupBy(*key).agg(
+        msum("loan_amount").alias("disbursed_amount"), F.count(F.lit(1)).alias("loans"),
+        msum(F.when(F.col("status") == cfg.loss_status, F.col("loan_amount"))).alias("lost_amount"))
+    pos = loan_positions(m.src, dates, cfg, keep=("effective_date", "officer_code", "cohort"), loan=loans)
+    mob = (F.months_between(F.trunc("as_of", "month"), F.trunc("effective_date", "month"))).cast("int")
+    live = (pos.groupBy(*key, mob.alias("months_on_book"))
+            .agg(F.count(F.lit(1)).alias("live_loans"), msum("outstanding").alias("outstanding"),
+                 msum(F.when(F.col("days_past_due") > 30, F.col("outstanding"))).alias("par30_outstanding")))
+    cond = live["cohort"] == totals["cohort"]
+    cond = cond & live["officer_code"].eqNullSafe(totals["officer_code"])
+    return (live.join(totals, cond, "inner")
+            .select(live["officer_code"], live["cohort"], "months_on_book", "loans", "disbursed_amount",
+                    "live_loans", "outstanding", "par30_outstanding", "lost_amount",
+                    safe_divide(F.col("par30_outstanding"), F.col("disbursed_amount")).alias("par30_to_disbursed")))
+
+
+def _month_end_values() -> str:
+    from loanbook.config import DEFAULT_CONFIG as c
+    return ", ".join(f"(DATE '{d.isoformat()}')" for d in month_ends(c.installment_start, c.installment_end))
+
+
+OFFICER_VINTAGE_CURVES_SQL = with_ctes(
+    SOURCES_CTE.replace("snap(a) AS (VALUES (DATE '2022-09-30'), (DATE '2023-09-30'), (DATE '2024-09-30'))",
+                        f"snap(a) AS (VALUES {_month_end_values()})"),
+    POSITIONS_CTE, select="""
+SELECT l.officer_code, l.cohort, l.months_on_book, t.loans, t.disbursed_amount, l.live_loans, l.outstanding,
+       l.par30_outstanding, t.lost_amount,
+       CAST(l.par30_outstanding AS DOUBLE) / nullif(CAST(t.disbursed_amount AS DOUBLE), 0) AS par30_to_disbursed
+FROM (SELECT la.officer_code, strftime(p.effective_date, '%Y') || '-Q' || CAST(quarter(p.effective_date) AS VARCHAR) AS cohort,
+             CAST(date_diff('month', date_trunc('month', p.effective_date), date_trunc('month', p.a)) AS INTEGER)
+               AS months_on_book,
+             count(*) AS live_loans, sum(p.outstanding) AS outstanding,
+             sum(p.outstanding) FILTER (WHERE p.days_past_due > 30) AS par30_outstanding
+      FROM posc p LEFT JOIN lapp la ON la.application_id = p.application_id GROUP BY 1, 2, 3) l
+JOIN (SELECT la.officer_code, strftime(x.effective_date, '%Y') || '-Q' || CAST(quarter(x.effective_date) AS VARCHAR) AS cohort,
+             count(*) AS loans, sum(x.loan_amount) AS disbursed_amount,
+             sum(x.loan_amount) FILTER (WHERE x.status = 'PE') AS lost_amount
+      FROM ln x LEFT JOIN lapp la ON la.application_id = x.application_id
+      WHERE x.status IN ('DC', 'SD', 'PE') AND x.effective_date IS NOT NULL GROUP BY 1, 2) t
+  ON t.cohort = l.cohort AND t.officer_code IS NOT DISTINCT FROM l.officer_code""")

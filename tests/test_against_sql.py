@@ -38,7 +38,7 @@ REPORTS = {
         "officer_portfolio", "risk_by_officer_type", "portfolio_overview"]},
     **{n: (flows, n) for n in [
         "production", "production_by_officer", "collections_by_month", "collection_trend", "collections_ytd",
-        "collections_by_officer", "vintage_by_officer"]},
+        "collections_by_officer", "vintage_by_officer", "officer_vintage_curves"]},
     **{n: (trends, n) for n in [
         "outstanding_year_on_year", "par30_year_on_year", "year_on_year_by_product",
         "year_on_year_by_arrears_class", "change_card", "activity_summary", "quality_summary",
