@@ -19,6 +19,11 @@ from loanbook.sources.raw import read_sources
 
 
 class MartFrames:
+    # Tables whose plans are expensive and not already materialised by their builder: the two
+    # facts without surrogate keys. The keyed tables (officer, client, instalment) are numbered
+    # from a checkpoint, and the other dimensions are generated or read from short lists.
+    EXPENSIVE = ("fact_loan", "fact_disbursement")
+
     def __init__(self, spark: SparkSession, src: dict[str, DataFrame] | str, cfg: MartConfig = DEFAULT_CONFIG,
                  stored: dict[str, DataFrame] | None = None):
         self.spark = spark
@@ -93,13 +98,13 @@ class MartFrames:
         return {t: self.table(t) for t in MART_TABLES}
 
     def materialised_tables(self) -> dict[str, DataFrame]:
-        """The ten tables, each computed once and checkpointed to the shared checkpoint folder.
+        """The ten tables, with the expensive ones computed once into the shared checkpoint folder.
 
         Audits read every table several times; checkpointing first means the
         facts are computed once, and a lost executor re-reads the checkpoint
         instead of recomputing the sources.
         """
-        return {t: reliable_checkpoint(df) for t, df in self.tables().items()}
+        return {t: reliable_checkpoint(df) if t in self.EXPENSIVE else df for t, df in self.tables().items()}
 
 
 class _LazySources(dict):
