@@ -14,7 +14,9 @@ per group of the ``by`` columns:
   across dates;
 * a measure that replaces the filter on one column (the women's share
   ignores any gender filter; the year-to-September flows ignore any month
-  filter) is aggregated without that column and joined back;
+  filter) is a conditional sum in the base aggregation when that column is
+  neither grouped nor filtered, and is otherwise aggregated without that
+  column and joined back;
 * prior-year measures drop the snapshot filter and look up the previous
   calendar year's snapshot, keeping every other grouping;
 * derived measures (ratios, differences, labels, sentences) are column
