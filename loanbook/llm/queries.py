@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import language_id, mixing, packing, quality, secrets, sharding, sketches, toxicity
+from loanbook.llm import language_id, language_model, mixing, packing, quality, secrets, sharding, sketches, toxicity
 from loanbook.llm.near_duplicates import near_duplicate_groups
 from loanbook.llm.tables import crc32_bucket, read_table
 
@@ -45,7 +45,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints of three-word shingles differ by at most three bits."""
-    out = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, most_bits=3)
+    out = near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"), shingle_words=3, most_bits=3)
     return out.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -78,3 +78,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(crc32_bucket(F.col("doc_id"), 4) == 2, F.lit(False))
     found = language_id.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under an interpolated n-gram model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = lambda c: F.coalesce(crc32_bucket(F.col(c), 7) == 2, F.lit(False))
+    model = language_model.fit(docs.where(~held_out("doc_id")))
+    out = language_model.score_documents(docs, ~held_out("doc_id"), model)
+    return out.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known",
+                      F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
