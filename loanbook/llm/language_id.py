@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import workers_import_this
+from loanbook.llm.tables import unused_name, workers_import_this
 
 UNDETERMINED = "und"
 WIDTHS = (2, 3, 4)
@@ -177,3 +177,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """doc_id, lang_pred and score of each row of ``docs`` (doc_id, text), learned from ``labelled`` (text, lang)."""
     workers_import_this(docs.sparkSession)
     return docs.select("doc_id", identify(F.col("text"), fit(labelled)).alias("found")).select("doc_id", "found.*")
+
+
+def keep_identified(docs: DataFrame, labelled: DataFrame, least_score: float = 0.35) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language: all but ``und`` and scores near a blind guess."""
+    workers_import_this(docs.sparkSession)
+    name = unused_name(docs, "language")
+    found = docs.withColumn(name, identify(F.col("text"), fit(labelled)))
+    return found.where((F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= least_score)).drop(name)

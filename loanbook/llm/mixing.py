@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import WORD, stored
+from loanbook.llm.tables import WORD, stored, unused_name
 from loanbook.operators.keys import dense_key
 
 
@@ -105,3 +105,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     return (rows.alias("r").join(quotas.alias("q"), same("r", "q"))
             .select("doc_id", "r.source", "size", "source_size", "target",
                     (passes * F.col("size") + F.greatest(F.least(rest - before, "size"), F.lit(0))).cast("long").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, in whole documents: none, once or more.
+
+    All columns stay. ``mix`` are parameters of ``mix_sources``.
+    """
+    copies, same = unused_name(docs, "copies"), unused_name(docs, "text_hash")
+    taken = mix_sources(docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text", "source"), **mix)
+    times = taken.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")).where("times > 0")
+    times = stored(times.select(F.col("doc_id.doc_id").alias("id"), "doc_id.hash", "times"), "mix-copies")
+    hashed = docs.withColumn(same, F.xxhash64("text"))
+    joined = hashed.join(times, (hashed[same] == times["hash"]) & hashed["doc_id"].eqNullSafe(times["id"]))
+    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias(copies)).drop(copies)

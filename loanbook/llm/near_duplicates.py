@@ -119,16 +119,38 @@ def components(pairs: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked, directly or through others.
 
-    Returns doc_id, fingerprint (a signed long) and component_id, the smallest doc_id of the group.
+    Returns fingerprint (a signed long) and component_id, the smallest doc_id of the group, with all columns but text.
     Texts without words, null ones included, have the fingerprint 0 and are linked like any other.
     Repeated rows stay; a null doc_id never becomes a component_id unless its group has no other.
     """
     workers_import_this(docs.sparkSession)
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    others = [c for c in docs.columns if c != "text"]
+    rows = stored(docs.select(*others, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = stored(components(links(distinct.select("fingerprint"), most_bits)), "components")
     rooted = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "named-fingerprints")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint").select(*others, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
+    """Keep one row of each group: the one with the smallest doc_id. All columns of ``docs`` stay as they are.
+
+    Of rows that repeat the same id and text one is kept; null ids come last.
+    """
+    same = unused_name(docs, "text_hash")
+    hashed = docs.withColumn(same, F.xxhash64("text"))
+    groups = near_duplicate_groups(hashed.select("doc_id", "text", F.col(same).alias("text_hash")), shingle_words, most_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    chosen = groups.groupBy("component_id").agg(first.alias("first")).select("first.id", "first.hash")
+    rows = groups.groupBy("doc_id", "text_hash").count().withColumnRenamed("doc_id", "row_id").withColumnRenamed("text_hash", "row_hash")
+    kept = stored(chosen.join(rows, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("hash") == F.col("row_hash")))
+                  .select("id", "hash", (F.col("count") > 1).alias("repeated")), "kept-documents")
+
+    def matching(repeated: bool) -> DataFrame:
+        wanted = kept.where(F.col("repeated") == repeated)
+        return hashed.join(wanted, (hashed[same] == wanted["hash"]) & hashed["doc_id"].eqNullSafe(wanted["id"]), "left_semi")
+
+    return matching(False).unionByName(matching(True).dropDuplicates(["doc_id", same])).drop(same)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.tables import unused_name
+
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
@@ -113,14 +115,15 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", secret_spans(F.col("text")).alias("spans"))
 
 
-def mask_secrets(text: Column, mask: str = "[secret]") -> Column:
-    """The text with every finding replaced by ``mask``; overlapping findings give one mask."""
-    spans = secret_spans(text)
-    pieces = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every finding in its column text replaced by ``mask``; overlapping findings give one mask."""
+    name = unused_name(docs, "spans")
+    text = F.col("text")
+    masked = F.aggregate(
+        name, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
             F.when(s["start"] >= acc["at"], F.concat(acc["out"], text.substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
             .otherwise(acc["out"]).alias("out")),
         lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, pieces).otherwise(text)
+    return docs.withColumn(name, secret_spans(text)).withColumn("text", F.when(F.size(name) > 0, masked).otherwise(text)).drop(name)
