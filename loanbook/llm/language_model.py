@@ -95,12 +95,17 @@ class Interpolated:
 
 
 def frequent_words(docs: DataFrame, rows: int = 2000, characters: int = 4000) -> np.ndarray:
-    """Hashes of words likely above ``1 / CLASSES`` of all, the end token first of all, from a bounded sample of passages."""
+    """Hashes of words likely above ``1 / CLASSES`` of all, and of the end token, from about ``rows`` passages.
+
+    The passages are those of texts whose hash is in the lowest part of its range, copies once.
+    """
     order = F.xxhash64("text")
     start = F.pmod(order, F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    sample = docs.where("text is not null").select(order.alias("order"), F.col("text").substr(start, F.lit(characters)).alias("text"))
-    found = [r["text"] for r in sample.orderBy("order").limit(rows).collect()]
-    hashes, index, _ = _tokens(found)
+    part = min(1.0, rows / max(docs.count(), 1))
+    limit = int(-(1 << 63) + part * ((1 << 64) - 1025))
+    sample = docs.where(F.col("text").isNotNull() & (order <= limit)).groupBy(order.alias("order")).agg(
+        F.min(F.col("text").substr(start, F.lit(characters))).alias("passage"))
+    hashes, index, _ = _tokens([r["passage"] for r in sample.collect()])
     counts = np.bincount(index, minlength=len(hashes))
     own = hashes[counts * CLASSES >= counts.sum()]
     return np.unique(np.append(own, _end_hash()))
