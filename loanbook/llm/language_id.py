@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import unused_name, workers_import_this
+from loanbook.llm.tables import hash_share, unused_name, workers_import_this
 
 UNDETERMINED = "und"
 WIDTHS = (2, 3, 4)
@@ -126,21 +126,25 @@ def train(texts: list[str], labels: list[str], filters: int = 12, epochs: int =
 
 
 def labelled_sample(labelled: DataFrame, rows: int, characters: int) -> tuple[list[str], list[str]]:
-    """At most ``rows`` passages of ``characters`` characters for each language of ``labelled`` (text, lang).
+    """About ``rows`` passages of ``characters`` characters for each language of ``labelled`` (text, lang).
 
     Rows and places are chosen by a hash of the text, so that copies count once and reruns agree.
+    A language with fewer texts gives them all.
     """
+    known = labelled.where("text is not null and lang is not null")
+    texts = known.groupBy("lang").count().collect()
+    if not texts:
+        return [], []
+    part = F.element_at(F.create_map(*[F.lit(x) for r in texts for x in (r["lang"], rows / r["count"])]), F.col("lang"))
     order = F.xxhash64("text")
     start = F.pmod(order, F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    passages = labelled.where("text is not null and lang is not null").select(
-        "lang", order.alias("order"), F.col("text").substr(start, F.lit(characters)).alias("passage"))
-    chosen = (passages.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "passage")))
-              .where(F.col("n") <= rows).dropDuplicates(["lang", "order"]).orderBy("lang", "order").collect())
+    chosen = (known.where(hash_share(order, part)).groupBy("lang", order.alias("order"))
+              .agg(F.min(F.col("text").substr(start, F.lit(characters))).alias("passage")).orderBy("lang", "order").collect())
     return [r["passage"] for r in chosen], [r["lang"] for r in chosen]
 
 
 def fit(labelled: DataFrame, rows: int = 800, characters: int = 1024) -> ByteNetwork:
-    """A network for the languages of ``labelled`` (text, lang), from at most ``rows`` passages of each."""
+    """A network for the languages of ``labelled`` (text, lang), from about ``rows`` passages of each."""
     return train(*labelled_sample(labelled, rows, characters))
 
 

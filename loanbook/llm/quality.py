@@ -100,9 +100,9 @@ def robust_estimates(rows: DataFrame, core: float = 0.75, steps: int = 4) -> Dat
     for i, j in pairs:
         start = start.withColumn(f"c_{i}_{j}", (1.4826 * F.col(f"d_{i}")) ** 2 if i == j else F.lit(0.0))
     estimates = stored(_factored(start, F.lit(1.0)), "estimates")
-    for step in range(steps):
+    for _ in range(steps):
         measured = rows.join(estimates, "peers").select("peers", *[f"x_{i}" for i in range(n)], _distance().alias("distance"))
-        limits = measured.groupBy("peers").agg(F.percentile_approx("distance", core).alias("limit"))
+        limits = stored(measured.groupBy("peers").agg(F.percentile_approx("distance", core).alias("limit")), "limits")
         near = measured.join(limits, "peers").where(F.col("distance") <= F.col("limit"))
         moments = near.groupBy("peers").agg(
             F.max("limit").alias("limit"), *[F.avg(f"x_{i}").alias(f"m_{i}") for i in range(n)],

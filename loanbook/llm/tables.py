@@ -60,3 +60,8 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def hash_share(order: Column, share: Column) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``share`` (0 to 1) of its range: a repeatable random sample."""
+    return order.cast("double") <= share * float(1 << 64) - float(1 << 63)

@@ -19,10 +19,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import stored, workers_import_this
+from loanbook.llm.tables import hash_share, stored, workers_import_this
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -41,15 +41,15 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 8000, prior: float = 0.0
         least_texts: int = 3, vocabulary: int = 20_000) -> ToxicWords:
     """Learn word scores from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``rows`` labelled documents of each class are used, chosen by a hash of their id, and at
+    About ``rows`` labelled documents of each class are used, chosen by a hash of their id, and at
     most ``vocabulary`` words kept, the surest first. The prior weighs ``prior`` times as much as the counts. A word counts once for each text, and texts that
     share their rarest-looking words count as one, so that copies of a text prove nothing.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     classes = dict(known.groupBy("toxic").count().collect())
     share = (classes.get(1, 0) + 1) / (sum(classes.values()) + 2)
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).select("doc_id", "toxic")
+    part = F.when(F.col("toxic") == 1, rows / max(classes.get(1, 0), 1)).otherwise(rows / max(classes.get(0, 0), 1))
+    chosen = known.where(hash_share(F.xxhash64("doc_id"), part))
     split = (docs.join(F.broadcast(chosen), "doc_id").where("text is not null")
              .select("toxic", F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("words"))
              .select("toxic", F.size("words").alias("n"), F.array_distinct("words").alias("words")))
