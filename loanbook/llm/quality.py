@@ -24,10 +24,10 @@ from loanbook.llm.tables import stored, words
 #: The statistics of a text that are compared, each with the least spread that counts as normal.
 #: The floors keep groups where a statistic is almost always zero from rejecting harmless traces of it.
 STATISTICS = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.1),
-    "symbols": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.05),
-    "repeated_lines": (F.sqrt(F.col("n_dup_lines") / F.col("n_words")), 0.05),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
+    "word_length": ("ln(word_chars / n_words)", 0.1),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
+    "repeated_lines": ("sqrt(n_dup_lines / n_words)", 0.05),
+    "repeated_words": ("n_repeat_words / n_words", 0.1),
 }
 
 
@@ -127,7 +127,7 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, ac
     rows = counts.withColumn("own", F.to_json(F.array(name("lang"), name("source")))).withColumn("wider", F.to_json(F.array(name("lang"))))
     large = rows.where("not base_failed").groupBy("own").count().where(F.col("count") >= least_peers).select("own", F.lit(True).alias("large"))
     rows = rows.join(stored(large, "large-groups"), "own", "left").withColumn("peers", F.when(F.col("large"), F.col("own")).otherwise(F.col("wider")))
-    rows = stored(rows.select(*counts.columns, "peers", *[x.alias(f"x_{i}") for i, (x, _) in enumerate(STATISTICS.values())]), "vectors")
+    rows = stored(rows.select(*counts.columns, "peers", *[F.when(~F.col("base_failed"), F.expr(x)).alias(f"x_{i}") for i, (x, _) in enumerate(STATISTICS.values())]), "vectors")
     estimates = robust_estimates(rows.where("not base_failed").select("peers", *[f"x_{i}" for i in range(len(STATISTICS))]))
     judged = rows.join(estimates, "peers", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square(accepted, len(STATISTICS)))
