@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 
 def desc_nulls_last(c: Column) -> list[Column]:
-    """Sort keys under which a smaller struct means a later, non-NULL timestamp."""
-    return [c.isNull(), F.coalesce(-F.unix_micros(c.cast("timestamp")), F.lit(0))]
+    """Sort keys under which a smaller struct means a later, non-NULL time.
+
+    The time is compared as the distance back to a fixed date without a time zone, so that a
+    change of the clocks in the session's zone cannot swap two times.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return [c.isNull(), F.coalesce(epoch - c.cast("timestamp_ntz"), epoch - epoch)]
 
 
 def asc_nulls_last(c: Column) -> list[Column]:

@@ -30,12 +30,12 @@ def nth_largest(df: DataFrame, by: Sequence[str], value: str, n: int) -> DataFra
 def top_n_with_ties(df: DataFrame, by: Sequence[str], value: str, n: int, rank_name: str = "rank") -> DataFrame:
     """Rows of ``df`` whose rank (1 + rows of the group with a strictly larger value) is <= n.
 
-    Adds ``rank_name``. The final ranking window only sees the kept rows.
+    A NULL group key is a group like any other. Adds ``rank_name``. The final ranking window only sees the kept rows.
     """
     thresholds = nth_largest(df, by, value, n)
-    kept = (
-        df.join(thresholds, [*by], "inner")
-        .where(F.col(value) >= F.col("_threshold"))
-        .drop("_threshold")
-    )
+    thresholds = thresholds.select(*[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)], "_threshold")
+    same_group = F.lit(True)
+    for i, c in enumerate(by):
+        same_group = same_group & df[c].eqNullSafe(F.col(f"_by_{i}"))
+    kept = df.join(thresholds, same_group & (df[value] >= F.col("_threshold")), "left_semi")
     return kept.withColumn(rank_name, F.rank().over(Window.partitionBy(*by).orderBy(F.col(value).desc())))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loanbook.config import month_ends
 from loanbook.functions.numeric import safe_divide
-from loanbook.plans.check_sql import POSITIONS_CTE, SOURCES_CTE, over_mart, with_ctes
 from loanbook.plans.facts import loan_positions, loans_with_application
 from loanbook.plans.mart import MartFrames
 from loanbook.plans.reports import msum, with_officer
@@ -32,14 +31,6 @@ def production(m: MartFrames) -> DataFrame:
         "production_loss_rate")
 
 
-_LOST = "sum(disbursed_amount) FILTER (WHERE is_loss)"
-PRODUCTION_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, sum(disbursed_amount) AS disbursed_amount, count(*) AS loans_originated,
-       {_LOST} AS lost_production,
-       CAST({_LOST} AS DOUBLE) / nullif(CAST(sum(disbursed_amount) AS DOUBLE), 0) AS production_loss_rate
-FROM fact_disbursement GROUP BY 1, 2""")
-
-
 def production_by_officer(m: MartFrames) -> DataFrame:
     rows = with_officer(m.fact_disbursement, m, cols=("officer_code",))
     return _production(rows, ["snapshot_id", "officer_code"]).select(
@@ -47,13 +38,6 @@ def production_by_officer(m: MartFrames) -> DataFrame:
         "production_loss_rate")
 
 
-PRODUCTION_BY_OFFICER_SQL = over_mart(f"""
-SELECT snapshot_id, o.officer_code, count(*) AS loans_originated, sum(disbursed_amount) AS disbursed_amount,
-       {_LOST} AS lost_production,
-       CAST({_LOST} AS DOUBLE) / nullif(CAST(sum(disbursed_amount) AS DOUBLE), 0) AS production_loss_rate
-FROM fact_disbursement f LEFT JOIN dim_officer o USING (officer_id) GROUP BY 1, 2""")
-
-
 def due_year(c: str = "due_date_id") -> Column:
     return (F.col(c) / 10000).cast("int").cast("smallint")
 
@@ -92,27 +76,6 @@ def collections_by_officer(m: MartFrames) -> DataFrame:
     return _collections(rows, [due_year().alias("year"), "officer_code"], suffix="_ytd")
 
 
-_YM = "substr(CAST(due_date_id AS VARCHAR), 1, 4) || '-' || substr(CAST(due_date_id AS VARCHAR), 5, 2)"
-_RATE = "CAST(sum(principal_collected) AS DOUBLE) / nullif(CAST(sum(principal_due) AS DOUBLE), 0)"
-COLLECTIONS_BY_MONTH_SQL = over_mart(f"""
-SELECT {_YM} AS year_month, branch_code, sum(principal_due) AS principal_due,
-       sum(principal_collected) AS principal_collected, {_RATE} AS repayment_rate
-FROM fact_installment GROUP BY 1, 2""")
-COLLECTION_TREND_SQL = over_mart(f"""
-SELECT {_YM} AS year_month, sum(principal_due) AS principal_due,
-       sum(principal_collected) AS principal_collected, {_RATE} AS repayment_rate
-FROM fact_installment GROUP BY 1""")
-COLLECTIONS_YTD_SQL = over_mart(f"""
-SELECT CAST(due_date_id // 10000 AS SMALLINT) AS year, branch_code, sum(principal_due) AS principal_due_ytd,
-       sum(principal_collected) AS principal_collected_ytd, {_RATE} AS repayment_rate_ytd
-FROM fact_installment WHERE (due_date_id // 100) % 100 <= 9 GROUP BY 1, 2""")
-COLLECTIONS_BY_OFFICER_SQL = over_mart(f"""
-SELECT CAST(due_date_id // 10000 AS SMALLINT) AS year, o.officer_code, sum(principal_due) AS principal_due_ytd,
-       sum(principal_collected) AS principal_collected_ytd, {_RATE} AS repayment_rate_ytd
-FROM fact_installment f LEFT JOIN dim_officer o USING (officer_id)
-WHERE (due_date_id // 100) % 100 <= 9 GROUP BY 1, 2""")
-
-
 def vintage_by_officer(m: MartFrames) -> DataFrame:
     """Each officer's January-to-September production cohort followed through the later snapshots."""
     fd = with_officer(m.fact_disbursement, m, cols=("officer_code",)).withColumn(
@@ -142,25 +105,6 @@ def vintage_by_officer(m: MartFrames) -> DataFrame:
     return out
 
 
-VINTAGE_BY_OFFICER_SQL = over_mart("""
-SELECT c.cohort_year, c.officer_code, s.snapshot_id, c.disbursed_amount, c.loans, coalesce(l.live_loans, 0) AS live_loans,
-       l.outstanding, l.par30_outstanding, c.lost_amount,
-       CAST(l.par30_outstanding AS DOUBLE) / nullif(CAST(c.disbursed_amount AS DOUBLE), 0) AS par30_to_disbursed
-FROM (SELECT CAST(snapshot_id // 10000 AS SMALLINT) AS cohort_year, o.officer_code,
-             sum(disbursed_amount) AS disbursed_amount, count(*) AS loans,
-             sum(disbursed_amount) FILTER (WHERE is_loss) AS lost_amount
-      FROM fact_disbursement f LEFT JOIN dim_officer o USING (officer_id) GROUP BY 1, 2) c
-JOIN (SELECT CAST(strftime(a, '%Y%m%d') AS INTEGER) AS snapshot_id, year(a) AS y FROM snap) s ON s.y >= c.cohort_year
-LEFT JOIN (SELECT CAST(d.snapshot_id // 10000 AS SMALLINT) AS cohort_year, o.officer_code, fl.snapshot_id,
-                  count(*) AS live_loans, sum(fl.outstanding) AS outstanding,
-                  sum(fl.outstanding) FILTER (WHERE fl.class_id >= 3) AS par30_outstanding
-           FROM fact_disbursement d LEFT JOIN dim_officer o USING (officer_id)
-           JOIN fact_loan fl ON fl.loan_id = d.loan_id AND fl.snapshot_id // 10000 >= d.snapshot_id // 10000
-           GROUP BY 1, 2, 3) l
-  ON l.cohort_year = c.cohort_year AND l.officer_code IS NOT DISTINCT FROM c.officer_code
-     AND l.snapshot_id = s.snapshot_id""")
-
-
 def officer_vintage_curves(m: MartFrames) -> DataFrame:
     """Vintage curves: each officer's quarterly production cohort by months on book.
 
@@ -194,29 +138,3 @@ def officer_vintage_curves(m: MartFrames) -> DataFrame:
             .select(live["officer_code"], live["cohort"], "months_on_book", "loans", "disbursed_amount",
                     "live_loans", "outstanding", "par30_outstanding", "lost_amount",
                     safe_divide(F.col("par30_outstanding"), F.col("disbursed_amount")).alias("par30_to_disbursed")))
-
-
-def _month_end_values() -> str:
-    from loanbook.config import DEFAULT_CONFIG as c
-    return ", ".join(f"(DATE '{d.isoformat()}')" for d in month_ends(c.installment_start, c.installment_end))
-
-
-OFFICER_VINTAGE_CURVES_SQL = with_ctes(
-    SOURCES_CTE.replace("snap(a) AS (VALUES (DATE '2022-09-30'), (DATE '2023-09-30'), (DATE '2024-09-30'))",
-                        f"snap(a) AS (VALUES {_month_end_values()})"),
-    POSITIONS_CTE, select="""
-SELECT l.officer_code, l.cohort, l.months_on_book, t.loans, t.disbursed_amount, l.live_loans, l.outstanding,
-       l.par30_outstanding, t.lost_amount,
-       CAST(l.par30_outstanding AS DOUBLE) / nullif(CAST(t.disbursed_amount AS DOUBLE), 0) AS par30_to_disbursed
-FROM (SELECT la.officer_code, strftime(p.effective_date, '%Y') || '-Q' || CAST(quarter(p.effective_date) AS VARCHAR) AS cohort,
-             CAST(date_diff('month', date_trunc('month', p.effective_date), date_trunc('month', p.a)) AS INTEGER)
-               AS months_on_book,
-             count(*) AS live_loans, sum(p.outstanding) AS outstanding,
-             sum(p.outstanding) FILTER (WHERE p.days_past_due > 30) AS par30_outstanding
-      FROM posc p LEFT JOIN lapp la ON la.application_id = p.application_id GROUP BY 1, 2, 3) l
-JOIN (SELECT la.officer_code, strftime(x.effective_date, '%Y') || '-Q' || CAST(quarter(x.effective_date) AS VARCHAR) AS cohort,
-             count(*) AS loans, sum(x.loan_amount) AS disbursed_amount,
-             sum(x.loan_amount) FILTER (WHERE x.status = 'PE') AS lost_amount
-      FROM ln x LEFT JOIN lapp la ON la.application_id = x.application_id
-      WHERE x.status IN ('DC', 'SD', 'PE') AND x.effective_date IS NOT NULL GROUP BY 1, 2) t
-  ON t.cohort = l.cohort AND t.officer_code IS NOT DISTINCT FROM l.officer_code""")

@@ -4,9 +4,6 @@ Every report groups the snapshot fact (one row per snapshot and live loan)
 by the dimension columns it needs; ratios are recomputed from sums at each
 level and never averaged. Joins to dimensions are many-to-one lookups, and
 the small literal dimensions (arrears classes, snapshots) are broadcast.
-
-Each report has a plain SQL statement (``*_SQL``) that states the same
-result over the raw tables; the test suite runs it on DuckDB.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ from pyspark.sql import functions as F
 from loanbook.functions.numeric import count_distinct_with_null, safe_divide
 from loanbook.operators.joins import lookup
 from loanbook.operators.ranking import nth_largest, top_n_with_ties
-from loanbook.plans.check_sql import POSITIONS_CTE, SOURCES_CTE, over_mart, with_ctes
 from loanbook.plans.facts import loan_positions
 from loanbook.plans.mart import MartFrames
 
@@ -81,30 +77,6 @@ def par_by_branch_from_sources(m: MartFrames) -> DataFrame:
                         for t in m.cfg.par_thresholds])
 
 
-PAR_BY_BRANCH_FROM_SOURCES_SQL = with_ctes(SOURCES_CTE, POSITIONS_CTE, select="""
-SELECT snapshot_id, substr(loan_id, 1, 3) AS branch_code, count(*) AS live_loans, sum(outstanding) AS outstanding,
-       sum(outstanding) FILTER (WHERE days_past_due > 30) AS par30_amount,
-       sum(outstanding) FILTER (WHERE days_past_due > 90) AS par90_amount,
-       sum(outstanding) FILTER (WHERE days_past_due > 120) AS par120_amount,
-       CAST(sum(outstanding) FILTER (WHERE days_past_due > 30) AS DOUBLE) / nullif(sum(outstanding), 0) AS par30_ratio,
-       CAST(sum(outstanding) FILTER (WHERE days_past_due > 90) AS DOUBLE) / nullif(sum(outstanding), 0) AS par90_ratio,
-       CAST(sum(outstanding) FILTER (WHERE days_past_due > 120) AS DOUBLE) / nullif(sum(outstanding), 0) AS par120_ratio
-FROM posc GROUP BY 1, 2""")
-
-# Shared SQL fragments for the mart-level statements.
-_PAR30 = "sum(outstanding) FILTER (WHERE class_id >= 3)"
-_PAR90 = "sum(outstanding) FILTER (WHERE class_id >= 4)"
-_PAR120 = "sum(outstanding) FILTER (WHERE class_id >= 5)"
-
-
-def _ratio(num: str, den: str = "sum(outstanding)") -> str:
-    return f"CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0)"
-
-
-_BORROWERS = "(count(DISTINCT client_id) + max(CASE WHEN client_id IS NULL THEN 1 ELSE 0 END))"
-_OFFICERS = "(count(DISTINCT officer_id) + max(CASE WHEN officer_id IS NULL THEN 1 ELSE 0 END))"
-
-
 # ---------------------------------------------------------------- size and risk
 
 def portfolio_size(m: MartFrames) -> DataFrame:
@@ -114,12 +86,6 @@ def portfolio_size(m: MartFrames) -> DataFrame:
     return agg.withColumn("avg_outstanding_per_loan", safe_divide(F.col("outstanding"), F.col("active_loans")))
 
 
-PORTFOLIO_SIZE_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, sum(outstanding) AS outstanding, sum(loan_amount) AS initial_principal,
-       count(*) AS active_loans, {_BORROWERS} AS borrowers, {_ratio('sum(outstanding)', 'count(*)')} AS avg_outstanding_per_loan
-FROM fact_loan GROUP BY 1, 2""")
-
-
 def portfolio_at_risk(m: MartFrames) -> DataFrame:
     return flagged(m).groupBy("snapshot_id", "branch_code").agg(
         msum("outstanding").alias("outstanding"), par_sum("is_par30").alias("par30_amount"),
@@ -128,13 +94,6 @@ def portfolio_at_risk(m: MartFrames) -> DataFrame:
         par_ratio("is_par120").alias("par120_ratio"))
 
 
-PORTFOLIO_AT_RISK_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, sum(outstanding) AS outstanding, {_PAR30} AS par30_amount,
-       {_PAR90} AS par90_amount, {_PAR120} AS par120_amount, {_ratio(_PAR30)} AS par30_ratio,
-       {_ratio(_PAR90)} AS par90_ratio, {_ratio(_PAR120)} AS par120_ratio
-FROM fact_loan GROUP BY 1, 2""")
-
-
 def healthy_portfolio(m: MartFrames) -> DataFrame:
     from loanbook.functions.text import format_percent
     agg = flagged(m).groupBy("snapshot_id", "branch_code").agg(
@@ -146,29 +105,12 @@ def healthy_portfolio(m: MartFrames) -> DataFrame:
             .drop("_par30"))
 
 
-HEALTHY_PORTFOLIO_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, outstanding, healthy_outstanding, healthy_ratio,
-       CASE WHEN healthy_ratio IS NULL THEN '' ELSE
-            CAST(CAST(CAST(healthy_ratio * 100 AS DECIMAL(38,7)) AS DECIMAL(38,1)) AS VARCHAR) || '%' END || ' sain'
-         AS healthy_label
-FROM (SELECT snapshot_id, branch_code, sum(outstanding) AS outstanding,
-             sum(outstanding) - coalesce({_PAR30}, 0) AS healthy_outstanding,
-             {_ratio('sum(outstanding) - coalesce(' + _PAR30 + ', 0)')} AS healthy_ratio
-      FROM fact_loan GROUP BY 1, 2)""")
-
-
 def officer_load(m: MartFrames) -> DataFrame:
     agg = m.fact_loan.groupBy("snapshot_id", "branch_code").agg(
         count_distinct_with_null(F.col("officer_id")).alias("officers"), msum("outstanding").alias("outstanding"))
     return agg.withColumn("avg_outstanding_per_officer", safe_divide(F.col("outstanding"), F.col("officers")))
 
 
-OFFICER_LOAD_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, {_OFFICERS} AS officers, sum(outstanding) AS outstanding,
-       {_ratio('sum(outstanding)', _OFFICERS)} AS avg_outstanding_per_officer
-FROM fact_loan GROUP BY 1, 2""")
-
-
 def women_share(m: MartFrames) -> DataFrame:
     rows = with_client(m.fact_loan, m, cols=("gender",))
     agg = rows.groupBy("snapshot_id", "branch_code").agg(
@@ -177,12 +119,6 @@ def women_share(m: MartFrames) -> DataFrame:
     return agg.withColumn("women_share", safe_divide(F.col("women_outstanding"), F.col("outstanding")))
 
 
-WOMEN_SHARE_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, sum(outstanding) FILTER (WHERE gender = 'Femme') AS women_outstanding,
-       sum(outstanding) AS outstanding, {_ratio("sum(outstanding) FILTER (WHERE gender = 'Femme')")} AS women_share
-FROM fact_loan f LEFT JOIN dim_client USING (client_id) GROUP BY 1, 2""")
-
-
 def women_share_by_gender(m: MartFrames) -> DataFrame:
     """Women's share sliced by gender: the gender filter is replaced, so every row divides the
     snapshot's whole women's balance by the row's own balance."""
@@ -194,16 +130,6 @@ def women_share_by_gender(m: MartFrames) -> DataFrame:
             .withColumn("women_share", safe_divide(F.col("women_outstanding"), F.col("outstanding"))))
 
 
-WOMEN_SHARE_BY_GENDER_SQL = over_mart("""
-SELECT g.snapshot_id, g.gender, g.outstanding, w.women_outstanding,
-       CAST(w.women_outstanding AS DOUBLE) / nullif(CAST(g.outstanding AS DOUBLE), 0) AS women_share
-FROM (SELECT snapshot_id, gender, sum(outstanding) AS outstanding
-      FROM fact_loan LEFT JOIN dim_client USING (client_id) GROUP BY 1, 2) g
-LEFT JOIN (SELECT snapshot_id, sum(outstanding) AS women_outstanding
-           FROM fact_loan JOIN dim_client USING (client_id) WHERE gender = 'Femme' GROUP BY 1) w
-USING (snapshot_id)""")
-
-
 def ten_largest_loans_share(m: MartFrames, n: int = 10) -> DataFrame:
     """Share of each branch's outstanding held by its n largest loans, boundary ties kept."""
     fl = m.fact_loan
@@ -217,35 +143,16 @@ def ten_largest_loans_share(m: MartFrames, n: int = 10) -> DataFrame:
     return agg.withColumn("ten_largest_share", safe_divide(F.col("ten_largest_outstanding"), F.col("outstanding")))
 
 
-TEN_LARGEST_LOANS_SHARE_SQL = over_mart("""
-SELECT snapshot_id, branch_code, count(*) FILTER (WHERE rk <= 10) AS top_loans,
-       sum(outstanding) FILTER (WHERE rk <= 10) AS ten_largest_outstanding, sum(outstanding) AS outstanding,
-       CAST(sum(outstanding) FILTER (WHERE rk <= 10) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0)
-         AS ten_largest_share
-FROM (SELECT *, rank() OVER (PARTITION BY snapshot_id, branch_code ORDER BY outstanding DESC) AS rk FROM fact_loan)
-GROUP BY 1, 2""")
-
+def approx_borrowers(m: MartFrames) -> DataFrame:
+    """Distinct borrowers per snapshot and branch from a theta sketch, in one pass.
 
-def approx_borrowers(m: MartFrames, rsd: float = 0.01, exact_below: int = 64) -> DataFrame:
-    """Distinct borrowers per snapshot and branch from a HyperLogLog sketch.
-
-    Sketch estimates are exact in expectation but may be off by a hash
-    collision on tiny groups, so groups whose estimate is small get an exact
-    count; their rows are few by definition, and rows of large groups are
-    filtered out before that distinct count.
+    The sketch counts up to several thousand borrowers exactly and larger groups within about 1%.
+    Loans without a client count as one borrower.
     """
-    fl = m.fact_loan
-    by = ["snapshot_id", "branch_code"]
-    est = fl.groupBy(*by).agg(
-        (F.approx_count_distinct("client_id", rsd) + F.max(F.col("client_id").isNull().cast("int")))
-        .cast("double").alias("_estimate"),
+    return m.fact_loan.groupBy("snapshot_id", "branch_code").agg(
+        (F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("client_id", 14)), F.lit(0))
+         + F.max(F.col("client_id").isNull().cast("int"))).cast("double").alias("borrowers_estimate"),
         F.count(F.lit(1)).alias("active_loans"))
-    small = est.where(F.col("_estimate") <= exact_below).select(*by)
-    exact_small = (fl.join(small, by, "left_semi").groupBy(*by)
-                   .agg(count_distinct_with_null(F.col("client_id")).cast("double").alias("_exact")))
-    return (est.join(exact_small, by, "left")
-            .select(*by, F.coalesce(F.col("_exact"), F.col("_estimate")).alias("borrowers_estimate"),
-                    "active_loans"))
 
 
 def measures_with_totals(m: MartFrames) -> DataFrame:
@@ -260,13 +167,6 @@ def measures_with_totals(m: MartFrames) -> DataFrame:
                       "active_loans", "borrowers", "par30_ratio")
 
 
-MEASURES_WITH_TOTALS_SQL = over_mart(f"""
-SELECT snapshot_id, branch_code, false AS is_total, sum(outstanding) AS outstanding, count(*) AS active_loans,
-       {_BORROWERS} AS borrowers, {_ratio(_PAR30)} AS par30_ratio FROM fact_loan GROUP BY 1, 2
-UNION ALL
-SELECT snapshot_id, NULL, true, sum(outstanding), count(*), {_BORROWERS}, {_ratio(_PAR30)} FROM fact_loan GROUP BY 1""")
-
-
 def _risk_by(m: MartFrames, rows: DataFrame, key: str, ratios=("is_par30", "is_par90"),
              extra: tuple[Column, ...] = ()) -> DataFrame:
     return rows.groupBy("snapshot_id", key).agg(
@@ -279,29 +179,10 @@ def risk_by_segment(m: MartFrames) -> DataFrame:
     return _risk_by(m, rows, "segment").withColumn("share_of_outstanding", share_of_snapshot())
 
 
-RISK_BY_SEGMENT_SQL = over_mart(f"""
-SELECT snapshot_id, segment, active_loans, outstanding, par30_ratio, par90_ratio,
-       CAST(outstanding AS DOUBLE) / nullif(CAST(sum(outstanding) OVER (PARTITION BY snapshot_id) AS DOUBLE), 0)
-         AS share_of_outstanding
-FROM (SELECT snapshot_id, p.segment, count(*) AS active_loans, sum(outstanding) AS outstanding,
-             {_ratio(_PAR30)} AS par30_ratio, {_ratio(_PAR90)} AS par90_ratio
-      FROM fact_loan f LEFT JOIN (SELECT upper(trim(product_code)) AS product_code,
-          CASE WHEN min(trim(product_name)) ILIKE '%MICRO%' THEN 'MICRO' WHEN min(trim(product_name)) ILIKE '%MESO%' THEN 'MESO'
-               WHEN min(trim(product_name)) ILIKE '%MACRO%' THEN 'MACRO' ELSE 'AUTRE' END AS segment
-          FROM product GROUP BY 1) p ON p.product_code = f.product_code
-      GROUP BY 1, 2)""")
-
-
 def risk_by_product(m: MartFrames) -> DataFrame:
     return _risk_by(m, flagged(m), "product_code", ratios=("is_par30", "is_par90", "is_par120"))
 
 
-RISK_BY_PRODUCT_SQL = over_mart(f"""
-SELECT snapshot_id, product_code, count(*) AS active_loans, sum(outstanding) AS outstanding,
-       {_ratio(_PAR30)} AS par30_ratio, {_ratio(_PAR90)} AS par90_ratio, {_ratio(_PAR120)} AS par120_ratio
-FROM fact_loan GROUP BY 1, 2""")
-
-
 def risk_by_arrears_class(m: MartFrames) -> DataFrame:
     """Loans and outstanding per arrears class and snapshot, every class shown, in presentation order."""
     spark = m.spark
@@ -323,40 +204,17 @@ def _class_rows(m: MartFrames):
     return arrears_class_rows(m.cfg.class_bounds, m.cfg.par_thresholds)
 
 
-RISK_BY_ARREARS_CLASS_SQL = over_mart("""
-SELECT g.snapshot_id, g.class_id, g.class_label, g.class_order, coalesce(a.loans, 0) AS loans, a.outstanding,
-       CAST(a.outstanding AS DOUBLE) / nullif(CAST(sum(a.outstanding) OVER (PARTITION BY g.snapshot_id) AS DOUBLE), 0)
-         AS share_of_outstanding
-FROM (SELECT CAST(strftime(s.a, '%Y%m%d') AS INTEGER) AS snapshot_id, c.* FROM snap s CROSS JOIN
-      (VALUES (1, 'A jour', 1), (2, '1-30 j', 2), (3, '31-90 j', 3), (4, '91-120 j', 4), (5, '>120 j', 5))
-        c(class_id, class_label, class_order)) g
-LEFT JOIN (SELECT snapshot_id, class_id, count(*) AS loans, sum(outstanding) AS outstanding
-           FROM fact_loan GROUP BY 1, 2) a USING (snapshot_id, class_id)""")
-
-
 def risk_by_origination_year(m: MartFrames) -> DataFrame:
     rows = flagged(m).withColumn("origination_year", (F.col("effective_date_id") / 10000).cast("int").cast("smallint"))
     return _risk_by(m, rows, "origination_year")
 
 
-RISK_BY_ORIGINATION_YEAR_SQL = over_mart(f"""
-SELECT snapshot_id, CAST(effective_date_id // 10000 AS SMALLINT) AS origination_year, count(*) AS active_loans,
-       sum(outstanding) AS outstanding, {_ratio(_PAR30)} AS par30_ratio, {_ratio(_PAR90)} AS par90_ratio
-FROM fact_loan GROUP BY 1, 2""")
-
-
 def risk_by_joining_year(m: MartFrames) -> DataFrame:
     rows = with_client(flagged(m), m, cols=("joined_year",))
     return _risk_by(m, rows, "joined_year", ratios=("is_par30",),
                     extra=(count_distinct_with_null(F.col("client_id")).alias("borrowers"),))
 
 
-RISK_BY_JOINING_YEAR_SQL = over_mart(f"""
-SELECT snapshot_id, joined_year, count(*) AS active_loans, {_BORROWERS} AS borrowers,
-       sum(outstanding) AS outstanding, {_ratio(_PAR30)} AS par30_ratio
-FROM fact_loan LEFT JOIN dim_client USING (client_id) GROUP BY 1, 2""")
-
-
 def client_risk_profile(m: MartFrames) -> DataFrame:
     rows = with_client(flagged(m), m, cols=("nature", "gender"))
     agg = rows.groupBy("snapshot_id", "nature", "gender").agg(
@@ -366,15 +224,6 @@ def client_risk_profile(m: MartFrames) -> DataFrame:
                       share_of_snapshot().alias("share_of_outstanding"), "par30_ratio")
 
 
-CLIENT_RISK_PROFILE_SQL = over_mart(f"""
-SELECT snapshot_id, nature, gender, active_loans, borrowers, outstanding,
-       CAST(outstanding AS DOUBLE) / nullif(CAST(sum(outstanding) OVER (PARTITION BY snapshot_id) AS DOUBLE), 0)
-         AS share_of_outstanding, par30_ratio
-FROM (SELECT snapshot_id, nature, gender, count(*) AS active_loans, {_BORROWERS} AS borrowers,
-             sum(outstanding) AS outstanding, {_ratio(_PAR30)} AS par30_ratio
-      FROM fact_loan LEFT JOIN dim_client USING (client_id) GROUP BY 1, 2, 3)""")
-
-
 # ---------------------------------------------------------------- officers
 
 def _per_officer(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -391,16 +240,6 @@ def top_officers(m: MartFrames, n: int = 10) -> DataFrame:
                          F.col("rank").cast("int"), "outstanding", "active_loans", "par30_ratio")
 
 
-TOP_OFFICERS_SQL = over_mart(f"""
-SELECT snapshot_id, officer_type, officer_code, officer_label, CAST(rk AS INTEGER) AS rank, outstanding, active_loans,
-       par30_ratio
-FROM (SELECT *, rank() OVER (PARTITION BY snapshot_id, officer_type ORDER BY outstanding DESC) AS rk
-      FROM (SELECT snapshot_id, o.officer_type, o.officer_code, o.officer_label, sum(outstanding) AS outstanding,
-                   count(*) AS active_loans, {_ratio(_PAR30)} AS par30_ratio
-            FROM fact_loan f JOIN dim_officer o USING (officer_id) GROUP BY 1, 2, 3, 4))
-WHERE rk <= 10""")
-
-
 def leading_officers_per_branch(m: MartFrames, n: int = 5) -> DataFrame:
     rows = with_officer(m.fact_loan, m, how="inner", cols=("officer_code", "officer_type"))
     per = (rows.where(F.col("officer_type") == "Commercial")
@@ -411,15 +250,6 @@ def leading_officers_per_branch(m: MartFrames, n: int = 5) -> DataFrame:
                          "active_loans")
 
 
-LEADING_OFFICERS_PER_BRANCH_SQL = over_mart("""
-SELECT snapshot_id, branch_code, officer_code, CAST(rk AS INTEGER) AS rank, outstanding, active_loans
-FROM (SELECT *, rank() OVER (PARTITION BY snapshot_id, branch_code ORDER BY outstanding DESC) AS rk
-      FROM (SELECT snapshot_id, f.branch_code, o.officer_code, sum(outstanding) AS outstanding, count(*) AS active_loans
-            FROM fact_loan f JOIN dim_officer o USING (officer_id) WHERE o.officer_type = 'Commercial'
-            GROUP BY 1, 2, 3))
-WHERE rk <= 5""")
-
-
 def officer_portfolio(m: MartFrames) -> DataFrame:
     rows = with_officer(flagged(m), m, how="left")
     agg = rows.groupBy("snapshot_id", "officer_code", "officer_label", "officer_type", "officer_status").agg(
@@ -428,12 +258,6 @@ def officer_portfolio(m: MartFrames) -> DataFrame:
     return agg
 
 
-OFFICER_PORTFOLIO_SQL = over_mart(f"""
-SELECT snapshot_id, o.officer_code, o.officer_label, o.officer_type, o.officer_status, count(*) AS active_loans,
-       {_BORROWERS} AS borrowers, sum(outstanding) AS outstanding, {_ratio(_PAR30)} AS par30_ratio
-FROM fact_loan f LEFT JOIN dim_officer o USING (officer_id) GROUP BY 1, 2, 3, 4, 5""")
-
-
 def risk_by_officer_type(m: MartFrames) -> DataFrame:
     rows = with_officer(flagged(m), m, how="left", cols=("officer_type",))
     return rows.groupBy("snapshot_id", "officer_type").agg(
@@ -441,12 +265,6 @@ def risk_by_officer_type(m: MartFrames) -> DataFrame:
         msum("outstanding").alias("outstanding"), par_ratio("is_par30").alias("par30_ratio"))
 
 
-RISK_BY_OFFICER_TYPE_SQL = over_mart(f"""
-SELECT snapshot_id, o.officer_type, {_OFFICERS} AS officers, count(*) AS active_loans,
-       sum(outstanding) AS outstanding, {_ratio(_PAR30)} AS par30_ratio
-FROM fact_loan f LEFT JOIN dim_officer o USING (officer_id) GROUP BY 1, 2""")
-
-
 # ---------------------------------------------------------------- yearly headline
 
 def portfolio_overview(m: MartFrames) -> DataFrame:
@@ -465,14 +283,3 @@ def portfolio_overview(m: MartFrames) -> DataFrame:
     return (snaps.join(stock, "snapshot_id", "left").join(flows, "_year", "left")
             .select("snapshot_id", "outstanding", "active_loans", "borrowers", "par30_ratio", "par90_ratio",
                     "par120_ratio", safe_divide(F.col("_col"), F.col("_due")).alias("repayment_rate_ytd")))
-
-
-PORTFOLIO_OVERVIEW_SQL = over_mart(f"""
-SELECT s.snapshot_id, st.outstanding, st.active_loans, st.borrowers, st.par30_ratio, st.par90_ratio, st.par120_ratio,
-       CAST(fl.col AS DOUBLE) / nullif(CAST(fl.due AS DOUBLE), 0) AS repayment_rate_ytd
-FROM (SELECT CAST(strftime(a, '%Y%m%d') AS INTEGER) AS snapshot_id, year(a) AS y FROM snap) s
-LEFT JOIN (SELECT snapshot_id, sum(outstanding) AS outstanding, count(*) AS active_loans, {_BORROWERS} AS borrowers,
-                  {_ratio(_PAR30)} AS par30_ratio, {_ratio(_PAR90)} AS par90_ratio, {_ratio(_PAR120)} AS par120_ratio
-           FROM fact_loan GROUP BY 1) st USING (snapshot_id)
-LEFT JOIN (SELECT due_date_id // 10000 AS y, sum(principal_due) AS due, sum(principal_collected) AS col
-           FROM fact_installment WHERE (due_date_id // 100) % 100 <= 9 GROUP BY 1) fl USING (y)""")

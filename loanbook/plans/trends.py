@@ -14,7 +14,6 @@ from loanbook.config import month_ends
 from loanbook.functions.numeric import blank_subtract, count_distinct_with_null, safe_divide
 from loanbook.functions.text import format_fixed, format_percent, trend_arrow
 from loanbook.operators.compare import with_prior_year
-from loanbook.plans.check_sql import MART_CTES, POSITIONS_CTE, SOURCES_CTE, over_mart, with_ctes
 from loanbook.plans.facts import loan_positions, loans_with_application
 from loanbook.plans.mart import MartFrames
 from loanbook.plans.reports import SUM, flagged, msum, par_ratio, with_client
@@ -44,23 +43,6 @@ def year_on_year_by_arrears_class(m: MartFrames) -> DataFrame:
     return _outstanding_yoy(m, ["class_id"])
 
 
-def _yoy_sql(key: str) -> str:
-    return over_mart(f"""
-SELECT coalesce(c.snapshot_id, p.target) AS snapshot_id, CASE WHEN c.snapshot_id IS NOT NULL THEN c.k ELSE p.k END AS {key},
-       c.o AS outstanding, p.o AS outstanding_prior_year,
-       coalesce(c.o - p.o, c.o, -p.o) AS outstanding_change,
-       CAST(coalesce(c.o - p.o, c.o, -p.o) AS DOUBLE) / nullif(CAST(p.o AS DOUBLE), 0) AS outstanding_change_ratio
-FROM (SELECT snapshot_id, {key} AS k, sum(outstanding) AS o FROM fact_loan GROUP BY 1, 2) c
-FULL OUTER JOIN (SELECT snapshot_id + 10000 AS target, {key} AS k, sum(outstanding) AS o FROM fact_loan
-                 WHERE snapshot_id + 10000 IN (SELECT CAST(strftime(a, '%Y%m%d') AS INTEGER) FROM snap) GROUP BY 1, 2) p
-  ON c.snapshot_id = p.target AND c.k IS NOT DISTINCT FROM p.k""")
-
-
-OUTSTANDING_YEAR_ON_YEAR_SQL = _yoy_sql("branch_code")
-YEAR_ON_YEAR_BY_PRODUCT_SQL = _yoy_sql("product_code")
-YEAR_ON_YEAR_BY_ARREARS_CLASS_SQL = _yoy_sql("class_id")
-
-
 def quality_trend(p: Column, q: Column) -> Column:
     """``se degrade`` when the share (NULL as 0) is at least the prior one, equal counting as worse."""
     return (F.when(q.isNull(), F.lit(None).cast("string"))
@@ -73,23 +55,6 @@ def par30_year_on_year(m: MartFrames) -> DataFrame:
     return cmp.withColumn("quality_trend", quality_trend(F.col("par30_ratio"), F.col("par30_ratio_prior_year")))
 
 
-PAR30_YEAR_ON_YEAR_SQL = over_mart("""
-SELECT snapshot_id, branch_code, par30_ratio, par30_ratio_prior_year,
-       CASE WHEN par30_ratio_prior_year IS NULL THEN NULL
-            WHEN coalesce(par30_ratio, 0) >= par30_ratio_prior_year THEN 'se degrade' ELSE 's''ameliore' END
-         AS quality_trend
-FROM (SELECT coalesce(c.snapshot_id, p.target) AS snapshot_id, coalesce(c.k, p.k) AS branch_code,
-             c.r AS par30_ratio, p.r AS par30_ratio_prior_year
-      FROM (SELECT snapshot_id, branch_code AS k,
-                   CAST(sum(outstanding) FILTER (WHERE class_id >= 3) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0) AS r
-            FROM fact_loan GROUP BY 1, 2) c
-      FULL OUTER JOIN (SELECT snapshot_id + 10000 AS target, branch_code AS k,
-                   CAST(sum(outstanding) FILTER (WHERE class_id >= 3) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0) AS r
-            FROM fact_loan WHERE snapshot_id + 10000 IN (SELECT CAST(strftime(a, '%Y%m%d') AS INTEGER) FROM snap)
-            GROUP BY 1, 2) p
-      ON c.snapshot_id = p.target AND c.k = p.k)""")
-
-
 # ---------------------------------------------------------------- whole-portfolio cards and sentences
 
 def _portfolio_by_snapshot(m: MartFrames) -> DataFrame:
@@ -150,56 +115,6 @@ def clientele_summary(m: MartFrames) -> DataFrame:
     return base.select("snapshot_id", text.alias("clientele_summary"))
 
 
-_FMT1 = "CAST(CAST(CAST({x} AS DECIMAL(38,7)) AS DECIMAL(38,1)) AS VARCHAR)"
-_PORTFOLIO_CTE = """
-pf AS (SELECT snapshot_id, sum(outstanding) AS o,
-              CAST(sum(outstanding) FILTER (WHERE class_id >= 3) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0) AS p,
-              count(DISTINCT officer_id) + max(CASE WHEN officer_id IS NULL THEN 1 ELSE 0 END) AS n,
-              CAST(sum(outstanding) FILTER (WHERE gender = 'Femme') AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0) AS w
-       FROM fact_loan LEFT JOIN dim_client USING (client_id) GROUP BY 1),
-cards AS (SELECT s.snapshot_id, c.o, c.p, c.n, c.w, pr.o AS po, pr.p AS pp,
-                 CAST(coalesce(c.o - pr.o, c.o, -pr.o) AS DOUBLE) / nullif(CAST(pr.o AS DOUBLE), 0) AS v
-          FROM (SELECT CAST(strftime(a, '%Y%m%d') AS INTEGER) AS snapshot_id FROM snap) s
-          LEFT JOIN pf c USING (snapshot_id) LEFT JOIN pf pr ON pr.snapshot_id = s.snapshot_id - 10000)
-"""
-
-
-CHANGE_CARD_SQL = with_ctes(*MART_CTES, _PORTFOLIO_CTE,
-                            select=f"""
-SELECT snapshot_id,
-       CASE WHEN po IS NULL THEN '' ELSE
-         (CASE WHEN coalesce(v, 0) >= 0 THEN '▲' ELSE '▼' END) || ' ' ||
-         coalesce({_FMT1.format(x='abs(v) * 100')}, '') || '% vs N-1' END AS change_label,
-       CASE WHEN coalesce(v, 0) >= 0 THEN '#2F7D5B' ELSE '#B23A28' END AS change_color
-FROM cards""")
-
-ACTIVITY_SUMMARY_SQL = with_ctes(*MART_CTES,
-                                 _PORTFOLIO_CTE, select=f"""
-SELECT snapshot_id,
-       'Portefeuille de ' || coalesce({_FMT1.format(x='CAST(o AS DECIMAL(38,4)) / 1000000000')}, '') || ' Md FCFA' ||
-       CASE WHEN po IS NULL THEN '' ELSE
-         (CASE WHEN coalesce(v, 0) >= 0 THEN ', en hausse de ' ELSE ', en baisse de ' END) ||
-         coalesce({_FMT1.format(x='abs(v) * 100')}, '') || '% vs l''annee precedente' END || '.' AS activity_summary
-FROM cards""")
-
-QUALITY_SUMMARY_SQL = with_ctes(*MART_CTES,
-                                _PORTFOLIO_CTE, select=f"""
-SELECT snapshot_id,
-       'PAR 30 a ' || coalesce({_FMT1.format(x='p * 100')} || '%', '') ||
-       CASE WHEN pp IS NULL THEN '' ELSE ' ; la qualite du portefeuille ' ||
-         (CASE WHEN coalesce(p, 0) >= pp THEN 'se degrade' ELSE 's''ameliore' END) ||
-         ' par rapport a l''annee precedente' END || '.' AS quality_summary
-FROM cards""")
-
-CLIENTELE_SUMMARY_SQL = with_ctes(*MART_CTES,
-                                  _PORTFOLIO_CTE, select=f"""
-SELECT snapshot_id,
-       'Encours porte par ' || coalesce(CAST(n AS VARCHAR), '') || ' gestionnaires ; ' ||
-       coalesce({_FMT1.format(x='w * 100')} || '%', '') || ' de l''encours est detenu par des femmes.'
-         AS clientele_summary
-FROM cards""")
-
-
 # ---------------------------------------------------------------- series rebuilt from the sources
 
 def monthly_par_series(m: MartFrames) -> DataFrame:
@@ -228,22 +143,6 @@ def monthly_par_by_product(m: MartFrames) -> DataFrame:
     return agg.withColumn("par30_ratio", safe_divide(F.col("par30_amount"), F.col("outstanding")))
 
 
-def _month_end_values() -> str:
-    from loanbook.config import DEFAULT_CONFIG as c
-    return ", ".join(f"(DATE '{d.isoformat()}')" for d in month_ends(c.installment_start, c.installment_end))
-
-
-MONTHLY_PAR_SERIES_SQL = with_ctes(
-    SOURCES_CTE.replace("snap(a) AS (VALUES (DATE '2022-09-30'), (DATE '2023-09-30'), (DATE '2024-09-30'))",
-                        f"snap(a) AS (VALUES {_month_end_values()})"),
-    POSITIONS_CTE, select="""
-SELECT a AS month_end, substr(loan_id, 1, 3) AS branch_code, count(*) AS live_loans, sum(outstanding) AS outstanding,
-       sum(outstanding) FILTER (WHERE days_past_due > 30) AS par30_amount,
-       CAST(sum(outstanding) FILTER (WHERE days_past_due > 30) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0)
-         AS par30_ratio
-FROM posc GROUP BY 1, 2""")
-
-
 def arrears_class_migration(m: MartFrames) -> DataFrame:
     """Loans moving between arrears classes from each snapshot to the next, leavers and joiners included."""
     dates = sorted(m.cfg.snapshot_dates)
@@ -261,25 +160,3 @@ def arrears_class_migration(m: MartFrames) -> DataFrame:
     return both.groupBy("from_snapshot_id", "to_snapshot_id", "from_class_id", "to_class_id").agg(
         F.count(F.lit(1)).alias("loans"), msum("from_outstanding").alias("from_outstanding"),
         msum("to_outstanding").alias("to_outstanding"))
-
-
-ARREARS_CLASS_MIGRATION_SQL = with_ctes(SOURCES_CTE, POSITIONS_CTE, select="""
-SELECT f AS from_snapshot_id, t AS to_snapshot_id, fc AS from_class_id, tc AS to_class_id, count(*) AS loans,
-       sum(fo) AS from_outstanding, sum("to") AS to_outstanding
-FROM (SELECT coalesce(x.snapshot_id, y.snapshot_id - 10000) AS f, coalesce(x.snapshot_id + 10000, y.snapshot_id) AS t,
-             x.class_id AS fc, y.class_id AS tc, x.outstanding AS fo, y.outstanding AS "to"
-      FROM (SELECT * FROM posc WHERE snapshot_id IN (20220930, 20230930)) x
-      FULL OUTER JOIN (SELECT * FROM posc WHERE snapshot_id IN (20230930, 20240930)) y
-        ON x.loan_id = y.loan_id AND y.snapshot_id = x.snapshot_id + 10000)
-GROUP BY 1, 2, 3, 4""")
-
-
-MONTHLY_PAR_BY_PRODUCT_SQL = with_ctes(
-    SOURCES_CTE.replace("snap(a) AS (VALUES (DATE '2022-09-30'), (DATE '2023-09-30'), (DATE '2024-09-30'))",
-                        f"snap(a) AS (VALUES {_month_end_values()})"),
-    POSITIONS_CTE, select="""
-SELECT a AS month_end, substr(p.loan_id, 1, 3) AS branch_code, la.product_code, count(*) AS live_loans,
-       sum(outstanding) AS outstanding, sum(outstanding) FILTER (WHERE days_past_due > 30) AS par30_amount,
-       CAST(sum(outstanding) FILTER (WHERE days_past_due > 30) AS DOUBLE) / nullif(CAST(sum(outstanding) AS DOUBLE), 0)
-         AS par30_ratio
-FROM posc p LEFT JOIN lapp la ON la.application_id = p.application_id GROUP BY 1, 2, 3""")

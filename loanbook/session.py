@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -22,6 +21,7 @@ def local_session(app_name: str = "loanbook", cores: str | int = "*", shuffle_pa
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
@@ -36,13 +36,14 @@ def local_session(app_name: str = "loanbook", cores: str | int = "*", shuffle_pa
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    When the session names none, the warehouse folder of the session is used
-    instead, and registered as the checkpoint folder, so that checkpoints and
-    work tables always land in a location every executor can reach.
+    A local session that names none uses its warehouse folder instead. On a cluster the setting is
+    required, since a folder of one machine would lose checkpoints to the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_loanbook_checkpoints"
         sc.setCheckpointDir(current)
@@ -73,7 +74,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    return os.path.abspath(path)

@@ -171,3 +171,18 @@ def test_positions_with_one_hot_loan(spark):
         ldf, sdf, pdf, dates, live_statuses=("DC", "SD"), tolerance=Decimal(1), class_bounds=(0, 30, 90, 120)
     ).collect()}
     assert got == _brute_positions(loans, sched, pays, dates)
+
+
+def test_top_n_keeps_a_group_without_a_key(spark):
+    df = spark.createDataFrame([(None, 3), (None, 2), (None, 1), ("a", 1)], "k string, v int")
+    assert {(r.k, r.v) for r in top_n_with_ties(df, ["k"], "v", 2).collect()} == {(None, 3), (None, 2), ("a", 1)}
+
+
+def test_latest_version_ignores_the_change_of_clocks(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT 'a' AS k, v, cast(t AS timestamp_ntz) AS t FROM VALUES (1, '2024-03-10 02:45:00'), (2, '2024-03-10 03:15:00') AS x(v, t)")
+        assert latest_per_key(df, "k", desc_nulls_last(F.col("t")), ["v"]).first().v == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
