@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.config import MartConfig
@@ -19,8 +19,9 @@ from loanbook.functions.dates import date_key
 from loanbook.operators.joins import lookup
 from loanbook.operators.keys import dense_key
 from loanbook.operators.latest import asc_nulls_last, desc_nulls_last, latest_per_key
-from loanbook.operators.positions import SUM_TYPE, installment_balances_at, live_grid, positions_at
+from loanbook.operators.positions import installment_balances_at, live_grid, positions_at
 from loanbook.plans.dimensions import conform_mart
+from loanbook.schemas import MART_SCHEMAS
 
 
 def latest_application(application: DataFrame) -> DataFrame:
@@ -77,37 +78,54 @@ def loan_position_as_of(src: dict[str, DataFrame], as_of: date, cfg: MartConfig)
     return pos.select("loan_id", "outstanding", "oldest_unpaid_due", "days_past_due", "class_id")
 
 
+def _typed(table: str, df: DataFrame) -> DataFrame:
+    """The columns of a mart table that ``df`` has, in their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in MART_SCHEMAS[table].fields if f.name in df.columns])
+
+
+def loan_rows(src: dict[str, DataFrame], cfg: MartConfig, product: bool = False, dim_officer: DataFrame | None = None,
+              dim_client: DataFrame | None = None) -> DataFrame:
+    """One row per snapshot date and live loan, with only the wanted product code, officer and client keys.
+
+    Positions need nothing from the applications, which are looked up afterwards and only where wanted.
+    """
+    enriched = product or dim_officer is not None or dim_client is not None
+    pos = loan_positions(src, cfg.snapshot_dates, cfg,
+                         keep=("effective_date", "loan_amount", *(["application_id"] if enriched else [])))
+    if enriched:
+        pos = loans_with_application(pos, src["application"], dim_officer, dim_client)
+    return _typed("fact_loan", pos.withColumn("effective_date_id", date_key(F.col("effective_date")))
+                  .withColumn("branch_code", F.substring("loan_id", 1, 3)))
+
+
 def fact_loan(src: dict[str, DataFrame], dim_officer: DataFrame, dim_client: DataFrame,
               cfg: MartConfig) -> DataFrame:
     """Periodic snapshot: one row per snapshot date and live loan."""
-    loans = loans_with_application(src["loan"], src["application"], dim_officer, dim_client)
-    keep = ("effective_date", "loan_amount", "officer_id", "product_code", "client_id")
-    pos = loan_positions(src, cfg.snapshot_dates, cfg, keep=keep, loan=loans)
-    out = pos.select(
-        "snapshot_id", "loan_id", date_key(F.col("effective_date")).alias("effective_date_id"),
-        F.substring("loan_id", 1, 3).alias("branch_code"), "officer_id", "product_code", "class_id",
-        "client_id", "loan_amount", "outstanding", "days_past_due")
-    return conform_mart("fact_loan", out)
-
-
-def installment_rows(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig) -> DataFrame:
-    """Rows of the instalment flow before they are numbered."""
+    return conform_mart("fact_loan", loan_rows(src, cfg, True, dim_officer, dim_client))
+
+
+def installment_rows(src: dict[str, DataFrame], dim_officer: DataFrame | None, cfg: MartConfig) -> DataFrame:
+    """Rows of the instalment flow before they are numbered; without officers, also without product codes."""
     start, end = cfg.installment_start, cfg.installment_end
     in_period = F.col("due_date").between(F.lit(start), F.lit(end))
     due = (src["schedule"].where(in_period)
            .groupBy("loan_id", "due_date").agg(F.sum("principal").alias("principal_due")))
     collected = (src["repayment"].where(in_period & (F.col("paid_date") <= F.lit(end)))
                  .groupBy("loan_id", "due_date").agg(F.sum("principal_paid").alias("principal_collected")))
-    loans = loans_with_application(src["loan"].where(F.col("status").isin(*cfg.flow_statuses)),
-                                   src["application"], dim_officer, None)
+    loans = src["loan"].where(F.col("status").isin(*cfg.flow_statuses))
+    codes = []
+    if dim_officer is not None:
+        loans = loans_with_application(loans, src["application"], dim_officer, None)
+        codes = ["officer_id", "product_code"]
     rows = (
         due.join(collected, ["loan_id", "due_date"], "left")
-        .join(loans.select("loan_id", "officer_id", "product_code"), "loan_id", "inner")
+        .join(loans.select("loan_id", *codes), "loan_id", "inner")
         .select("loan_id", date_key(F.col("due_date")).alias("due_date_id"),
-                F.substring("loan_id", 1, 3).alias("branch_code"), "officer_id", "product_code",
+                F.substring("loan_id", 1, 3).alias("branch_code"), *codes,
                 "principal_due", F.coalesce(F.col("principal_collected"), F.lit(0)).alias("principal_collected"))
     )
-    return rows
+    return _typed("fact_installment", rows)
 
 
 def fact_installment(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig) -> DataFrame:
@@ -140,12 +158,3 @@ def fact_disbursement(src: dict[str, DataFrame], dim_officer: DataFrame, dim_cli
         F.col("loan_amount").alias("disbursed_amount"), F.col("status").alias("final_status"),
         (F.col("status") == F.lit(cfg.loss_status)).alias("is_loss"))
     return conform_mart("fact_disbursement", out)
-
-
-def money_sum(c: str) -> F.Column:
-    return F.sum(c).cast(SUM_TYPE)
-
-
-def snapshot_dates_df(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
-    return spark.createDataFrame([(int(d.strftime("%Y%m%d")), d) for d in sorted(set(dates))],
-                                 "snapshot_id int, snapshot_date date")

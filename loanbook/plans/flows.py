@@ -59,20 +59,20 @@ def _collections(rows: DataFrame, by: list[Column | str], suffix: str = "") -> D
 
 
 def collections_by_month(m: MartFrames) -> DataFrame:
-    return _collections(m.fact_installment, [due_year_month().alias("year_month"), "branch_code"])
+    return _collections(m.installment_rows(), [due_year_month().alias("year_month"), "branch_code"])
 
 
 def collection_trend(m: MartFrames) -> DataFrame:
-    return _collections(m.fact_installment, [due_year_month().alias("year_month")])
+    return _collections(m.installment_rows(), [due_year_month().alias("year_month")])
 
 
 def collections_ytd(m: MartFrames) -> DataFrame:
-    rows = m.fact_installment.where(due_month() <= m.cfg.fiscal_last_month)
+    rows = m.installment_rows().where(due_month() <= m.cfg.fiscal_last_month)
     return _collections(rows, [due_year().alias("year"), "branch_code"], suffix="_ytd")
 
 
 def collections_by_officer(m: MartFrames) -> DataFrame:
-    rows = with_officer(m.fact_installment.where(due_month() <= m.cfg.fiscal_last_month), m, cols=("officer_code",))
+    rows = with_officer(m.installment_rows(officer=True).where(due_month() <= m.cfg.fiscal_last_month), m, cols=("officer_code",))
     return _collections(rows, [due_year().alias("year"), "officer_code"], suffix="_ytd")
 
 
@@ -89,7 +89,7 @@ def vintage_by_officer(m: MartFrames) -> DataFrame:
     grid = cohorts.join(F.broadcast(snaps), F.col("snapshot_year") >= F.col("cohort_year"), "inner")
     classes = m.dim_arrears_class.select("class_id", "is_par30")
     live = (fd.select("loan_id", *key)
-            .join(m.fact_loan.select("snapshot_id", "loan_id", "outstanding", "class_id"), "loan_id", "inner")
+            .join(m.loan_rows().select("snapshot_id", "loan_id", "outstanding", "class_id"), "loan_id", "inner")
             .join(F.broadcast(classes), "class_id", "left")
             .where((F.col("snapshot_id") / 10000).cast("int") >= F.col("cohort_year"))
             .groupBy(*key, "snapshot_id")

@@ -90,6 +90,23 @@ class MartFrames:
         return self._pick("fact_disbursement", lambda: FX.fact_disbursement(
             self.src, self.dim_officer, self.dim_client, self.dim_snapshot, self.cfg))
 
+    def loan_rows(self, *keys: str) -> DataFrame:
+        """The rows of fact_loan with at least the named ones of officer_id, client_id and product_code.
+
+        Reports that need no keys so avoid numbering the dimensions behind them.
+        """
+        if "fact_loan" in self._stored or "fact_loan" in self.__dict__:
+            return self.fact_loan
+        return FX.loan_rows(self.src, self.cfg, "product_code" in keys,
+                            self.dim_officer if "officer_id" in keys else None,
+                            self.dim_client if "client_id" in keys else None)
+
+    def installment_rows(self, officer: bool = False) -> DataFrame:
+        """The rows of fact_installment without their number; officer and product only where wanted."""
+        if "fact_installment" in self._stored or "fact_installment" in self.__dict__:
+            return self.fact_installment
+        return FX.installment_rows(self.src, self.dim_officer if officer else None, self.cfg)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

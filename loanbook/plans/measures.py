@@ -25,11 +25,13 @@ per group of the ``by`` columns:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.config import MartConfig
 from loanbook.functions.numeric import blank_subtract, count_distinct_with_null, safe_divide
 from loanbook.functions.text import format_fixed, format_percent, trend_arrow
 from loanbook.operators.joins import lookup
@@ -65,9 +67,6 @@ BASE: dict[str, tuple[str, object, bool]] = {
     "initial_principal": ("loan", lambda: F.sum("loan_amount").cast(SUM), True),
     "active_loans": ("loan", lambda: F.count(F.lit(1)), True),
     "borrowers": ("loan", lambda: count_distinct_with_null(F.col("client_id")), True),
-    "par30_amount": ("loan", lambda: F.sum(F.when(F.col("class_id") >= 3, F.col("outstanding"))).cast(SUM), True),
-    "par90_amount": ("loan", lambda: F.sum(F.when(F.col("class_id") >= 4, F.col("outstanding"))).cast(SUM), True),
-    "par120_amount": ("loan", lambda: F.sum(F.when(F.col("class_id") >= 5, F.col("outstanding"))).cast(SUM), True),
     "officers": ("loan", lambda: count_distinct_with_null(F.col("officer_id")), True),
     "disbursed_amount": ("disbursement", lambda: F.sum("disbursed_amount").cast(SUM), True),
     "loans_originated": ("disbursement", lambda: F.count(F.lit(1)), True),
@@ -77,14 +76,16 @@ BASE: dict[str, tuple[str, object, bool]] = {
     "principal_collected": ("installment", lambda: F.sum("principal_collected").cast(SUM), False),
 }
 
-# Measures that replace the filter on one column: (fact, replaced column, row predicate, aggregate, guarded).
-REPLACING: dict[str, tuple[str, str, Column, object, bool]] = {
-    "_women_outstanding": ("loan", "gender", lambda: F.col("gender") == "Femme",
-                           lambda: F.sum("outstanding").cast(SUM), True),
-    "principal_due_ytd": ("installment", "month", lambda: F.col("month") <= 9,
-                          lambda: F.sum("principal_due").cast(SUM), False),
-    "principal_collected_ytd": ("installment", "month", lambda: F.col("month") <= 9,
-                                lambda: F.sum("principal_collected").cast(SUM), False),
+# Measures that replace the filter on one column: (fact, replaced column, row predicate, summed column, guarded).
+REPLACING: dict[str, tuple[str, str, Callable[[MartConfig], Column], str, bool]] = {
+    "par30_amount": ("loan", "is_par30", lambda cfg: F.col("is_par30"), "outstanding", True),
+    "par90_amount": ("loan", "is_par90", lambda cfg: F.col("is_par90"), "outstanding", True),
+    "par120_amount": ("loan", "is_par120", lambda cfg: F.col("is_par120"), "outstanding", True),
+    "_women_outstanding": ("loan", "gender", lambda cfg: F.col("gender") == "Femme", "outstanding", True),
+    "principal_due_ytd": ("installment", "month", lambda cfg: F.col("month") <= cfg.fiscal_last_month,
+                          "principal_due", False),
+    "principal_collected_ytd": ("installment", "month", lambda cfg: F.col("month") <= cfg.fiscal_last_month,
+                                "principal_collected", False),
 }
 
 # Derived measures and the measures they are computed from.
@@ -126,7 +127,7 @@ MEASURE_NAMES: tuple[str, ...] = (
 
 def _star(m: MartFrames, fact: str, columns: set[str]) -> DataFrame:
     """The fact joined to the dimensions that provide ``columns`` and reach it."""
-    df = {"loan": m.fact_loan, "installment": m.fact_installment, "disbursement": m.fact_disbursement}[fact]
+    df = {"loan": m.fact_loan, "installment": m.installment_rows(officer=True), "disbursement": m.fact_disbursement}[fact]
     dims = {COLUMN_DIMENSION[c] for c in columns if c in COLUMN_DIMENSION} & set(REACH[fact])
     if "snapshot" in dims:
         df = df.join(F.broadcast(m.dim_snapshot), "snapshot_id", "left")
@@ -161,7 +162,7 @@ def _materialised_stars(m: MartFrames, need: list[str], cols: set[str]) -> dict[
         facts.add("loan")
     extra = {REPLACING[n][1] for n in need if n in REPLACING}
     if any(n in PRIOR_YEAR for n in need):
-        extra.add("snapshot_year")
+        extra |= {"snapshot_year", "is_par30"}
     out = {}
     for fact in facts:
         star = _star(m, fact, cols | extra)
@@ -200,26 +201,58 @@ def _closure(names: Sequence[str]) -> list[str]:
     return need
 
 
-def _join_all(parts: list[DataFrame], by: list[str]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        common = [c for c in by if c in out.columns and c in p.columns]
-        if common:
-            right = p.select(*[F.col(c).alias(f"_r_{c}") for c in common],
-                             *[c for c in p.columns if c not in common])
-            cond = None
-            for c in common:
-                e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-                cond = e if cond is None else cond & e
-            merged = out.join(right, cond, "full_outer")
-            out = merged.select(*[F.coalesce(F.col(c), F.col(f"_r_{c}")).alias(c) for c in common],
-                                *[c for c in out.columns if c not in common],
-                                *[c for c in p.columns if c not in common])
+def _same_groups(left: str, right: str, keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in keys])
+
+
+def _merge(a: DataFrame, b: DataFrame, by: list[str]) -> DataFrame:
+    """All groups of two aggregates that both have every column of ``by``."""
+    joined = a.alias("a").join(b.alias("b"), _same_groups("a", "b", by), "full_outer")
+    return joined.select(*[F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in by],
+                         *[f"a.{c}" for c in a.columns if c not in by], *[f"b.{c}" for c in b.columns if c not in by])
+
+
+def _repeated_groups(m: MartFrames, part: DataFrame, keys: list[str], by: list[str],
+                     filters: Mapping[str, Sequence]) -> DataFrame:
+    """The groups of ``part`` repeated on every value of the ``by`` columns that it lacks."""
+    rows = part.select(*keys).distinct() if keys else part.select()
+    for dimension in dict.fromkeys(COLUMN_DIMENSION[c] for c in by if c not in keys):
+        columns = [c for c in by if COLUMN_DIMENSION[c] == dimension]
+        values = m.table(f"dim_{dimension}")
+        if dimension == "officer":
+            values = values.withColumnRenamed("branch_code", "officer_branch_code")
+        for c, allowed in filters.items():
+            if COLUMN_DIMENSION[c] == dimension:
+                values = values.where(F.col(c).isin(*allowed))
+        values = values.select(*columns).distinct()
+        shared = [c for c in columns if c in keys]
+        if shared:
+            rows = (rows.alias("a").join(values.alias("b"), _same_groups("a", "b", shared))
+                    .select("a.*", *[f"b.{c}" for c in columns if c not in keys]))
         else:
-            # No requested column reaches one of the two facts, so its aggregate is a single row:
-            # its values repeat on every group of the other.
-            single, many = (p, out) if not [c for c in by if c in p.columns] else (out, p)
-            out = many.join(F.broadcast(single), how="inner")
+            rows = rows.crossJoin(values)
+    return rows.select(*by)
+
+
+def _join_all(m: MartFrames, parts: list[tuple[DataFrame, list[str], bool]], by: list[str],
+              filters: Mapping[str, Sequence]) -> DataFrame:
+    """Join aggregates, each with the ``by`` columns that it has and whether its groups make result rows.
+
+    An aggregate that lacks some columns repeats on every value of them.
+    """
+    if not by:
+        return reduce(lambda a, b: a.crossJoin(b), [p for p, _, _ in parts])
+    whole = [p for p, keys, _ in parts if keys == by]
+    narrow = [(p, keys) for p, keys, _ in parts if keys != by]
+    whole += [_repeated_groups(m, p, keys, by, filters) for p, keys, makes_rows in parts if keys != by and makes_rows]
+    out = reduce(lambda a, b: _merge(a, b, by), whole)
+    for part, keys in narrow:
+        values = [c for c in part.columns if c not in keys]
+        if keys:
+            out = (out.alias("a").join(part.alias("b"), _same_groups("a", "b", keys), "left")
+                   .select("a.*", *[f"b.{c}" for c in values]))
+        else:
+            out = out.crossJoin(part)
     return out
 
 
@@ -245,7 +278,7 @@ def evaluate(m: MartFrames, measures: Sequence[str], by: Sequence[str] = (),
         raise ValueError(f"unknown measure(s): {bad}")
     need = _closure(measures)
     cols = set(by) | set(filters)
-    parts: list[DataFrame] = []
+    parts: list[tuple[DataFrame, list[str], bool]] = []
     guarded: set[str] = set()
     stars = _materialised_stars(m, need, cols)
 
@@ -257,20 +290,20 @@ def evaluate(m: MartFrames, measures: Sequence[str], by: Sequence[str] = (),
         folded = [n for n in replacing if REPLACING[n][1] not in by and REPLACING[n][1] not in filters]
         aggs = [BASE[n][1]().alias(n) for n in base]
         for n in folded:
-            _, col, pred, agg, guard = REPLACING[n]
-            value = {"_women_outstanding": "outstanding", "principal_due_ytd": "principal_due",
-                     "principal_collected_ytd": "principal_collected"}[n]
-            aggs.append(F.sum(F.when(pred(), F.col(value))).cast(SUM).alias(n))
+            _, _, holds, value, _ = REPLACING[n]
+            aggs.append(F.sum(F.when(holds(m.cfg), F.col(value))).cast(SUM).alias(n))
         if aggs:
             rows = _apply_filters(stars[fact], fact, filters)
             keys = [c for c in by if _reaches(fact, c)]
-            parts.append(rows.groupBy(*keys).agg(*aggs))
+            parts.append((rows.groupBy(*keys).agg(*aggs), keys, True))
             guarded |= {n for n in base if BASE[n][2]} | {n for n in folded if REPLACING[n][4]}
         for n in [x for x in replacing if x not in folded]:
-            _, col, pred, agg, guard = REPLACING[n]
+            _, col, holds, value, guard = REPLACING[n]
             rows = _apply_filters(stars[fact], fact, filters, skip=col)
             keys = [c for c in by if _reaches(fact, c) and c != col]
-            parts.append(rows.where(pred()).groupBy(*keys).agg(agg().alias(n)))
+            total = rows.where(holds(m.cfg)).groupBy(*keys).agg(F.sum(value).cast(SUM).alias(n))
+            # The values of a replaced column that have data come from the fact's other measures, if any.
+            parts.append((total, keys, not aggs))
             if guard:
                 guarded.add(n)
     if "_top10_outstanding" in need:
@@ -279,12 +312,13 @@ def evaluate(m: MartFrames, measures: Sequence[str], by: Sequence[str] = (),
         grouped = keys or ["_all"]
         rows = rows.withColumn("_all", F.lit(1))
         thr = nth_largest(rows, grouped, "outstanding", 10)
-        top = (rows.join(thr, grouped, "left").where(F.col("outstanding") >= F.col("_threshold"))
+        top = (rows.alias("a").join(thr.alias("b"), _same_groups("a", "b", grouped))
+               .where(F.col("outstanding") >= F.col("_threshold")).select("a.*")
                .groupBy(*keys).agg(F.sum("outstanding").cast(SUM).alias("_top10_outstanding")))
-        parts.append(top)
+        parts.append((top, keys, False))
         guarded.add("_top10_outstanding")
 
-    out = _join_all(parts, by) if parts else m.spark.range(1).select()
+    out = _join_all(m, parts, by, filters) if parts else m.spark.range(1).select()
 
     if guarded:
         keys, counts = _guard_counts(m, by, filters)
@@ -310,7 +344,7 @@ def _with_prior(m: MartFrames, out: DataFrame, by: list[str], filters: Mapping[s
     keys = [c for c in other if _reaches("loan", c)]
     per_year = rows.groupBy("snapshot_year", *keys).agg(
         F.sum("outstanding").cast(SUM).alias("outstanding_prior_year"),
-        safe_divide(F.sum(F.when(F.col("class_id") >= 3, F.col("outstanding"))), F.sum("outstanding"))
+        safe_divide(F.sum(F.when(F.col("is_par30"), F.col("outstanding"))), F.sum("outstanding"))
         .alias("par30_ratio_prior_year"),
         F.countDistinct("snapshot_id").alias("_n"))
     # Two snapshots in one year are not one prior value.

@@ -26,11 +26,11 @@ def msum(c: Column | str) -> Column:
     return F.sum(c).cast(SUM)
 
 
-def flagged(m: MartFrames) -> DataFrame:
-    """Snapshot fact rows with the PAR flags of their arrears class."""
+def flagged(m: MartFrames, *keys: str) -> DataFrame:
+    """Snapshot fact rows, with the named keys, and the PAR flags of their arrears class."""
     classes = m.dim_arrears_class.select("class_id", "is_par30", "is_par90", "is_par120")
     # Five rows generated from the class bounds: broadcast by construction.
-    return m.fact_loan.join(F.broadcast(classes), "class_id", "left")
+    return m.loan_rows(*keys).join(F.broadcast(classes), "class_id", "left")
 
 
 def par_sum(flag: str) -> Column:
@@ -80,7 +80,7 @@ def par_by_branch_from_sources(m: MartFrames) -> DataFrame:
 # ---------------------------------------------------------------- size and risk
 
 def portfolio_size(m: MartFrames) -> DataFrame:
-    agg = m.fact_loan.groupBy("snapshot_id", "branch_code").agg(
+    agg = m.loan_rows("client_id").groupBy("snapshot_id", "branch_code").agg(
         msum("outstanding").alias("outstanding"), msum("loan_amount").alias("initial_principal"),
         F.count(F.lit(1)).alias("active_loans"), count_distinct_with_null(F.col("client_id")).alias("borrowers"))
     return agg.withColumn("avg_outstanding_per_loan", safe_divide(F.col("outstanding"), F.col("active_loans")))
@@ -106,13 +106,13 @@ def healthy_portfolio(m: MartFrames) -> DataFrame:
 
 
 def officer_load(m: MartFrames) -> DataFrame:
-    agg = m.fact_loan.groupBy("snapshot_id", "branch_code").agg(
+    agg = m.loan_rows("officer_id").groupBy("snapshot_id", "branch_code").agg(
         count_distinct_with_null(F.col("officer_id")).alias("officers"), msum("outstanding").alias("outstanding"))
     return agg.withColumn("avg_outstanding_per_officer", safe_divide(F.col("outstanding"), F.col("officers")))
 
 
 def women_share(m: MartFrames) -> DataFrame:
-    rows = with_client(m.fact_loan, m, cols=("gender",))
+    rows = with_client(m.loan_rows("client_id"), m, cols=("gender",))
     agg = rows.groupBy("snapshot_id", "branch_code").agg(
         msum(F.when(F.col("gender") == "Femme", F.col("outstanding"))).alias("women_outstanding"),
         msum("outstanding").alias("outstanding"))
@@ -122,7 +122,7 @@ def women_share(m: MartFrames) -> DataFrame:
 def women_share_by_gender(m: MartFrames) -> DataFrame:
     """Women's share sliced by gender: the gender filter is replaced, so every row divides the
     snapshot's whole women's balance by the row's own balance."""
-    rows = with_client(m.fact_loan, m, cols=("gender",))
+    rows = with_client(m.loan_rows("client_id"), m, cols=("gender",))
     by_gender = rows.groupBy("snapshot_id", "gender").agg(msum("outstanding").alias("outstanding"))
     women = (rows.where(F.col("gender") == "Femme").groupBy("snapshot_id")
              .agg(msum("outstanding").alias("women_outstanding")))
@@ -132,7 +132,7 @@ def women_share_by_gender(m: MartFrames) -> DataFrame:
 
 def ten_largest_loans_share(m: MartFrames, n: int = 10) -> DataFrame:
     """Share of each branch's outstanding held by its n largest loans, boundary ties kept."""
-    fl = m.fact_loan
+    fl = m.loan_rows()
     by = ["snapshot_id", "branch_code"]
     threshold = nth_largest(fl, by, "outstanding", n)
     marked = fl.join(threshold, by, "left").withColumn("_top", F.col("outstanding") >= F.col("_threshold"))
@@ -149,7 +149,7 @@ def approx_borrowers(m: MartFrames) -> DataFrame:
     The sketch counts up to several thousand borrowers exactly and larger groups within about 1%.
     Loans without a client count as one borrower.
     """
-    return m.fact_loan.groupBy("snapshot_id", "branch_code").agg(
+    return m.loan_rows("client_id").groupBy("snapshot_id", "branch_code").agg(
         (F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("client_id", 14)), F.lit(0))
          + F.max(F.col("client_id").isNull().cast("int"))).cast("double").alias("borrowers_estimate"),
         F.count(F.lit(1)).alias("active_loans"))
@@ -157,7 +157,7 @@ def approx_borrowers(m: MartFrames) -> DataFrame:
 
 def measures_with_totals(m: MartFrames) -> DataFrame:
     """Stock measures per snapshot and branch, plus one total row per snapshot, recomputed from rows."""
-    rows = flagged(m)
+    rows = flagged(m, "client_id")
     agg = (rows.groupingSets([["snapshot_id", "branch_code"], ["snapshot_id"]], "snapshot_id", "branch_code")
            .agg(F.grouping("branch_code").alias("_g"), msum("outstanding").alias("outstanding"),
                 F.count(F.lit(1)).alias("active_loans"),
@@ -175,12 +175,12 @@ def _risk_by(m: MartFrames, rows: DataFrame, key: str, ratios=("is_par30", "is_p
 
 
 def risk_by_segment(m: MartFrames) -> DataFrame:
-    rows = flagged(m).join(m.dim_product.select("product_code", "segment"), "product_code", "left")
+    rows = flagged(m, "product_code").join(m.dim_product.select("product_code", "segment"), "product_code", "left")
     return _risk_by(m, rows, "segment").withColumn("share_of_outstanding", share_of_snapshot())
 
 
 def risk_by_product(m: MartFrames) -> DataFrame:
-    return _risk_by(m, flagged(m), "product_code", ratios=("is_par30", "is_par90", "is_par120"))
+    return _risk_by(m, flagged(m, "product_code"), "product_code", ratios=("is_par30", "is_par90", "is_par120"))
 
 
 def risk_by_arrears_class(m: MartFrames) -> DataFrame:
@@ -190,7 +190,7 @@ def risk_by_arrears_class(m: MartFrames) -> DataFrame:
     snapshots = [int(d.strftime("%Y%m%d")) for d in sorted(m.cfg.snapshot_dates)]
     class_ids = [r[0] for r in _class_rows(m)]
     grid = spark.createDataFrame(list(cartesian(snapshots, class_ids)), "snapshot_id int, class_id tinyint")
-    agg = m.fact_loan.groupBy("snapshot_id", "class_id").agg(F.count(F.lit(1)).alias("_loans"),
+    agg = m.loan_rows().groupBy("snapshot_id", "class_id").agg(F.count(F.lit(1)).alias("_loans"),
                                                              msum("outstanding").alias("outstanding"))
     out = (grid.join(agg, ["snapshot_id", "class_id"], "left").join(F.broadcast(classes), "class_id", "left")
            .withColumn("loans", F.coalesce(F.col("_loans"), F.lit(0)).cast("long"))
@@ -210,13 +210,13 @@ def risk_by_origination_year(m: MartFrames) -> DataFrame:
 
 
 def risk_by_joining_year(m: MartFrames) -> DataFrame:
-    rows = with_client(flagged(m), m, cols=("joined_year",))
+    rows = with_client(flagged(m, "client_id"), m, cols=("joined_year",))
     return _risk_by(m, rows, "joined_year", ratios=("is_par30",),
                     extra=(count_distinct_with_null(F.col("client_id")).alias("borrowers"),))
 
 
 def client_risk_profile(m: MartFrames) -> DataFrame:
-    rows = with_client(flagged(m), m, cols=("nature", "gender"))
+    rows = with_client(flagged(m, "client_id"), m, cols=("nature", "gender"))
     agg = rows.groupBy("snapshot_id", "nature", "gender").agg(
         F.count(F.lit(1)).alias("active_loans"), count_distinct_with_null(F.col("client_id")).alias("borrowers"),
         msum("outstanding").alias("outstanding"), par_ratio("is_par30").alias("par30_ratio"))
@@ -233,7 +233,7 @@ def _per_officer(rows: DataFrame, by: list[str]) -> DataFrame:
 
 def top_officers(m: MartFrames, n: int = 10) -> DataFrame:
     """Officers ranked by outstanding per snapshot, recovery desk ranked apart; ties at the boundary kept."""
-    rows = with_officer(flagged(m), m, how="inner", cols=("officer_code", "officer_label", "officer_type"))
+    rows = with_officer(flagged(m, "officer_id"), m, how="inner", cols=("officer_code", "officer_label", "officer_type"))
     per = _per_officer(rows, ["snapshot_id", "officer_type", "officer_code", "officer_label"])
     ranked = top_n_with_ties(per, ["snapshot_id", "officer_type"], "outstanding", n)
     return ranked.select("snapshot_id", "officer_type", "officer_code", "officer_label",
@@ -241,7 +241,7 @@ def top_officers(m: MartFrames, n: int = 10) -> DataFrame:
 
 
 def leading_officers_per_branch(m: MartFrames, n: int = 5) -> DataFrame:
-    rows = with_officer(m.fact_loan, m, how="inner", cols=("officer_code", "officer_type"))
+    rows = with_officer(m.loan_rows("officer_id"), m, how="inner", cols=("officer_code", "officer_type"))
     per = (rows.where(F.col("officer_type") == "Commercial")
            .groupBy("snapshot_id", "branch_code", "officer_code")
            .agg(msum("outstanding").alias("outstanding"), F.count(F.lit(1)).alias("active_loans")))
@@ -251,7 +251,7 @@ def leading_officers_per_branch(m: MartFrames, n: int = 5) -> DataFrame:
 
 
 def officer_portfolio(m: MartFrames) -> DataFrame:
-    rows = with_officer(flagged(m), m, how="left")
+    rows = with_officer(flagged(m, "officer_id", "client_id"), m, how="left")
     agg = rows.groupBy("snapshot_id", "officer_code", "officer_label", "officer_type", "officer_status").agg(
         F.count(F.lit(1)).alias("active_loans"), count_distinct_with_null(F.col("client_id")).alias("borrowers"),
         msum("outstanding").alias("outstanding"), par_ratio("is_par30").alias("par30_ratio"))
@@ -259,7 +259,7 @@ def officer_portfolio(m: MartFrames) -> DataFrame:
 
 
 def risk_by_officer_type(m: MartFrames) -> DataFrame:
-    rows = with_officer(flagged(m), m, how="left", cols=("officer_type",))
+    rows = with_officer(flagged(m, "officer_id"), m, how="left", cols=("officer_type",))
     return rows.groupBy("snapshot_id", "officer_type").agg(
         count_distinct_with_null(F.col("officer_id")).alias("officers"), F.count(F.lit(1)).alias("active_loans"),
         msum("outstanding").alias("outstanding"), par_ratio("is_par30").alias("par30_ratio"))
@@ -269,12 +269,12 @@ def risk_by_officer_type(m: MartFrames) -> DataFrame:
 
 def portfolio_overview(m: MartFrames) -> DataFrame:
     """Size, PAR and year-to-month repayment rate per snapshot year."""
-    stock = flagged(m).groupBy("snapshot_id").agg(
+    stock = flagged(m, "client_id").groupBy("snapshot_id").agg(
         msum("outstanding").alias("outstanding"), F.count(F.lit(1)).alias("active_loans"),
         count_distinct_with_null(F.col("client_id")).alias("borrowers"),
         par_ratio("is_par30").alias("par30_ratio"), par_ratio("is_par90").alias("par90_ratio"),
         par_ratio("is_par120").alias("par120_ratio"))
-    fi = m.fact_installment
+    fi = m.installment_rows()
     month = (F.col("due_date_id") / 100).cast("int") % 100
     flows = (fi.where(month <= m.cfg.fiscal_last_month)
              .groupBy((F.col("due_date_id") / 10000).cast("int").alias("_year"))

@@ -23,7 +23,7 @@ RED = "#B23A28"
 
 
 def _outstanding_yoy(m: MartFrames, by: list[str]) -> DataFrame:
-    agg = m.fact_loan.groupBy("snapshot_id", *by).agg(msum("outstanding").alias("outstanding"))
+    agg = m.loan_rows(*by).groupBy("snapshot_id", *by).agg(msum("outstanding").alias("outstanding"))
     cmp = with_prior_year(agg, m.dim_snapshot, by, ["outstanding"])
     change = blank_subtract(F.col("outstanding"), F.col("outstanding_prior_year")).cast(SUM)
     return (cmp.withColumn("outstanding_change", change)
@@ -59,7 +59,7 @@ def par30_year_on_year(m: MartFrames) -> DataFrame:
 
 def _portfolio_by_snapshot(m: MartFrames) -> DataFrame:
     """Whole-portfolio stock measures at every snapshot of the snapshot dimension, with prior year."""
-    rows = with_client(flagged(m), m, cols=("gender",))
+    rows = with_client(flagged(m, "officer_id", "client_id"), m, cols=("gender",))
     agg = rows.groupBy("snapshot_id").agg(
         msum("outstanding").alias("outstanding"), par_ratio("is_par30").alias("par30_ratio"),
         count_distinct_with_null(F.col("officer_id")).alias("officers"),

@@ -136,3 +136,37 @@ def test_risk_breakdown_and_year_on_year(book):
     assert by_class[(20240930, 5)] == Decimal("201.01")
     yoy = {(r.snapshot_id, r.branch_code): r.outstanding_change_ratio for r in year_on_year(book, "branch_code").collect()}
     assert yoy[(20240930, "A01")] == 1.0 and yoy[(20240930, "A02")] == -1.0
+
+
+def test_measures_repeat_on_axes_that_do_not_reach_their_fact(book):
+    due = {r.snapshot_id: r.principal_due for r in evaluate(book, ["principal_due"], by=["snapshot_id"]).collect()}
+    assert due == {s: Decimal(2700) for s in (20220930, 20230930, 20240930)}
+    rates = {r.gender: r.repayment_rate for r in evaluate(book, ["repayment_rate"], by=["gender"]).collect()}
+    assert set(rates) >= {"Femme", "Homme"} and len(set(rates.values())) == 1
+    both = evaluate(book, ["outstanding", "principal_due"], by=["snapshot_id", "branch_code"]).collect()
+    assert len({(r.snapshot_id, r.branch_code) for r in both}) == len(both) == 9
+    assert len({r.principal_due for r in both if r.branch_code == "A01"}) == 1
+
+
+def test_par_replaces_a_filter_on_its_own_flag(book):
+    at = {"snapshot_id": [20240930]}
+    hidden = evaluate(book, ["par30_amount"], filters={**at, "is_par30": [False]}).collect()
+    assert [r.par30_amount for r in hidden] == [Decimal("701.01")]
+    split = {r.is_par30: r.par30_amount for r in evaluate(book, ["outstanding", "par30_amount"], by=["is_par30"], filters=at).collect()}
+    assert split == {False: Decimal("701.01"), True: Decimal("701.01")}
+
+
+def test_par_follows_the_configured_classes(spark):
+    book = MartFrames(spark, source_tables(spark), DEFAULT_CONFIG.with_changes(class_bounds=(0, 15, 30, 90, 120)))
+    row = evaluate(book, ["par30_amount"], filters={"snapshot_id": [20240930]}).collect()[0]
+    assert row.par30_amount == Decimal("701.01")
+
+
+def test_top_loans_of_a_group_without_a_name(book):
+    rows = evaluate(book, ["top10_loan_share"], by=["officer_code"], filters={"snapshot_id": [20240930]}).collect()
+    assert {r.officer_code: r.top10_loan_share for r in rows}[None] == 1.0
+
+
+def test_year_to_date_repeats_on_every_month(book):
+    rows = evaluate(book, ["principal_due_ytd"], by=["month"], filters={"year": [2023]}).collect()
+    assert {r.month: r.principal_due_ytd for r in rows} == {m: Decimal(400) for m in range(1, 13)}

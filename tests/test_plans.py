@@ -34,3 +34,11 @@ def test_instalment_period_filter_reaches_the_scan(spark, source):
     text = _plan(installment_rows(m.src, m.dim_officer, m.cfg))
     assert "GreaterThanOrEqual(due_date,2021-01-01), LessThanOrEqual(due_date,2024-09-30)" in text
     assert "PushedFilters: [IsNotNull(due_date), IsNotNull(paid_date)" in text
+
+
+def test_reports_build_no_keys_that_they_do_not_read(spark, source):
+    from loanbook.plans import flows, reports
+    m = jobs.mart(spark, source)
+    for report in (reports.portfolio_at_risk, reports.ten_largest_loans_share, flows.collections_by_month):
+        assert "application.parquet" not in _plan(report(m))
+    assert not {"dim_officer", "dim_client", "fact_loan", "fact_installment"} & set(m.__dict__)
