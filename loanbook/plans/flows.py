@@ -113,8 +113,10 @@ def officer_vintage_curves(m: MartFrames) -> DataFrame:
     quarter. At every month end of the instalment period on or after the
     cohort's quarter, the cohort's live loans are valued with the snapshot
     rules; ``months_on_book`` counts months from the disbursement month.
-    ``par30_to_disbursed`` is the outstanding more than 30 days late over the
-    cohort's amount lent; ``lost_amount`` is what the cohort has written off.
+    At the last ages only part of a cohort is that old: ``reached_amount`` is
+    what was lent to its loans, live or not, that reach the age within the period,
+    and ``par30_to_disbursed`` divides the outstanding more than 30 days late by
+    it. ``lost_amount`` is what the cohort has written off.
     """
     cfg = m.cfg
     dates = month_ends(cfg.installment_start, cfg.installment_end)
@@ -132,9 +134,17 @@ def officer_vintage_curves(m: MartFrames) -> DataFrame:
     live = (pos.groupBy(*key, mob.alias("months_on_book"))
             .agg(F.count(F.lit(1)).alias("live_loans"), msum("outstanding").alias("outstanding"),
                  msum(F.when(F.col("days_past_due") > 30, F.col("outstanding"))).alias("par30_outstanding")))
-    cond = live["cohort"] == totals["cohort"]
-    cond = cond & live["officer_code"].eqNullSafe(totals["officer_code"])
-    return (live.join(totals, cond, "inner")
-            .select(live["officer_code"], live["cohort"], "months_on_book", "loans", "disbursed_amount",
+    started = F.trunc("effective_date", "month")
+    age_at = lambda day: F.months_between(F.trunc(F.lit(day), "month"), "started").cast("int")
+    ages = F.sequence(F.greatest(age_at(dates[0]), F.lit(0)), age_at(dates[-1]))
+    reached = (loans.groupBy(*key, started.alias("started")).agg(msum("loan_amount").alias("amount"))
+               .where(F.col("started") <= F.lit(dates[-1]))
+               .select(*key, "amount", F.explode(ages).alias("months_on_book"))
+               .groupBy(*key, "months_on_book").agg(msum("amount").alias("reached_amount")))
+    same = ((F.col("v.cohort") == F.col("t.cohort")) & F.col("v.officer_code").eqNullSafe(F.col("t.officer_code")))
+    same_age = ((F.col("v.cohort") == F.col("r.cohort")) & F.col("v.officer_code").eqNullSafe(F.col("r.officer_code"))
+                & (F.col("v.months_on_book") == F.col("r.months_on_book")))
+    return (live.alias("v").join(totals.alias("t"), same).join(reached.alias("r"), same_age)
+            .select("v.officer_code", "v.cohort", "v.months_on_book", "loans", "disbursed_amount", "reached_amount",
                     "live_loans", "outstanding", "par30_outstanding", "lost_amount",
-                    safe_divide(F.col("par30_outstanding"), F.col("disbursed_amount")).alias("par30_to_disbursed")))
+                    safe_divide(F.col("par30_outstanding"), F.col("reached_amount")).alias("par30_to_disbursed")))

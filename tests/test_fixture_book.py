@@ -170,3 +170,10 @@ def test_top_loans_of_a_group_without_a_name(book):
 def test_year_to_date_repeats_on_every_month(book):
     rows = evaluate(book, ["principal_due_ytd"], by=["month"], filters={"year": [2023]}).collect()
     assert {r.month: r.principal_due_ytd for r in rows} == {m: Decimal(400) for m in range(1, 13)}
+
+
+def test_vintage_rates_divide_by_the_loans_that_reach_the_age(book):
+    from loanbook.plans.flows import officer_vintage_curves
+    rows = officer_vintage_curves(book).where("officer_code = 'O2' and cohort = '2024-Q1' and months_on_book >= 7").collect()
+    got = {r.months_on_book: (r.reached_amount, r.par30_outstanding, round(r.par30_to_disbursed, 6)) for r in rows}
+    assert got == {7: (Decimal(1500), Decimal("201.01"), 0.134007), 8: (Decimal(1000), Decimal("201.01"), 0.20101)}

@@ -88,3 +88,14 @@ def test_load_if_empty_fills_only_an_empty_table(spark, source, work_dir):
     assert load_if_empty(calendar, "dim_calendar", target) is True
     assert load_if_empty(calendar.limit(3), "dim_calendar", target) is False
     assert read_table(spark, target, "dim_calendar").count() == 4018
+
+
+def test_dimension_load_blocks_on_a_text_that_is_too_long(spark, source, work_dir):
+    from loanbook.config import DEFAULT_CONFIG
+    code = read_sources(spark, source, ["branch"])["branch"].first().branch_code
+    target = f"{work_dir}/mart-{uuid.uuid4().hex}"
+    with pytest.raises(AuditFailure, match="width"):
+        loads.load_dimensions(spark, source, target, DEFAULT_CONFIG.with_changes(branch_labels=((code, "x" * 150),)))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, target, "dim_branch")
+    assert {r.table_name for r in loads.load_dimensions(spark, source, target).collect()} >= {"dim_branch", "fact_loan"}
