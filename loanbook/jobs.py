@@ -8,19 +8,22 @@ the mart take their target from :func:`mart_target`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import facts as FX
-from loanbook.plans import flows, loads, losses, measures, quality, reports, trends
+from loanbook.plans import flows, hindsight, loads, losses, measures, quality, reports, trends
 from loanbook.plans.mart import MartFrames
 from loanbook.session import new_run_dir
 from loanbook.sources.raw import read_sources as _read_sources
 from loanbook.sources.raw import source_row_counts
 
 POSITION_TEST_DATE = date(2023, 12, 31)
+COMPLETENESS_DATES = (*DEFAULT_CONFIG.snapshot_dates, date(2024, 12, 31))
+COMPLETENESS_LAGS = (0, 30, 60, 90, 180)
 
 
 def mart(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> MartFrames:
@@ -163,6 +166,17 @@ monthly_par_series = _report(trends.monthly_par_series)
 monthly_par_by_product = _report(trends.monthly_par_by_product)
 arrears_class_migration = _report(trends.arrears_class_migration)
 
+par_with_status_history = _report(hindsight.par_with_status_history)
+provision_backtest = _report(hindsight.provision_backtest)
+write_off_reconciliation = _report(hindsight.write_off_reconciliation)
+risk_by_granting_officer = _report(hindsight.risk_by_granting_officer)
+measures_across_facts = _report(hindsight.measures_across_facts)
+
+
+def snapshot_completeness(spark: SparkSession, source_dir: str, dates: Sequence[date] = COMPLETENESS_DATES,
+                          lags: Sequence[int] = COMPLETENESS_LAGS) -> DataFrame:
+    """How far outstanding and PAR 30 known some days after a date are from today's figures for it."""
+    return hindsight.snapshot_completeness(mart(spark, source_dir), dates, lags)
 
 
 # ---------------------------------------------------------------- audits

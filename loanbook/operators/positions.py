@@ -172,8 +172,19 @@ def positions_at(loan: DataFrame, schedule: DataFrame, repayment: DataFrame, dat
                  keep: Sequence[str] = (), materialise: bool = True) -> DataFrame:
     """Position of every live loan at every date of ``dates``.
 
+    See :func:`live_grid` for the loans and :func:`positions_of` for the columns; ``keep`` names
+    columns of ``loan`` to add.
+    """
+    return positions_of(live_grid(loan, dates, live_statuses, keep), schedule, repayment, dates, tolerance=tolerance,
+                        class_bounds=class_bounds, materialise=materialise)
+
+
+def positions_of(grid: DataFrame, schedule: DataFrame, repayment: DataFrame, dates: Sequence[date],
+                 *, tolerance: Decimal, class_bounds: Sequence[int], materialise: bool = True) -> DataFrame:
+    """Position of every (loan, date index) of ``grid``, whose rows are unique.
+
     Returns ``as_of, snapshot_id, loan_id, outstanding, oldest_unpaid_due,
-    days_past_due, class_id`` plus the ``keep`` columns of ``loan``.
+    days_past_due, class_id`` plus the other columns of ``grid``.
     ``outstanding`` is all scheduled principal (future lines included) minus
     all principal paid by ``as_of``; a missing side is 0 and there is no floor.
     ``days_past_due`` runs from the oldest due date whose remaining balance is
@@ -188,7 +199,7 @@ def positions_at(loan: DataFrame, schedule: DataFrame, repayment: DataFrame, dat
     date drop out at the joins with the grid, after aggregation.
     """
     ds = _sorted_dates(dates)
-    grid = live_grid(loan, ds, live_statuses, keep)
+    keep = [c for c in grid.columns if c not in ("loan_id", "date_idx")]
     events = ledger_events(schedule, repayment, ds)
     if materialise:
         events = reliable_checkpoint(events)
@@ -212,7 +223,7 @@ def positions_at(loan: DataFrame, schedule: DataFrame, repayment: DataFrame, dat
         "as_of",
         date_key(F.col("as_of")).alias("snapshot_id"),
         "loan_id",
-        *[c for c in keep if c != "loan_id"],
+        *keep,
         "outstanding",
         "oldest_unpaid_due",
         "days_past_due",

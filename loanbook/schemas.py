@@ -77,9 +77,28 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("member_code", T.StringType()),
         T.StructField("validated_at", T.TimestampNTZType()),
     ]),
+    "loan_status_history": T.StructType([
+        T.StructField("change_id", T.LongType()),
+        T.StructField("loan_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("changed_on", T.DateType()),
+        T.StructField("reason", T.StringType()),
+    ]),
+    "write_off": T.StructType([
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("loan_id", T.StringType()),
+        T.StructField("write_off_date", T.DateType()),
+        T.StructField("written_off_amount", MONEY),
+    ]),
+    "provision_rate": T.StructType([
+        T.StructField("class_id", T.LongType()),
+        T.StructField("rate", MONEY),
+    ]),
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
+# Registers that only the reports on losses read; the mart is built from the other sources.
+LOSS_REGISTERS: tuple[str, ...] = ("loan_status_history", "write_off", "provision_rate")
+SOURCE_TABLES: tuple[str, ...] = tuple(t for t in SOURCE_SCHEMAS if t not in LOSS_REGISTERS)
 
 # Code columns that are trimmed and upper-cased on read.
 UPPER_CODES: dict[str, tuple[str, ...]] = {
@@ -92,12 +111,15 @@ UPPER_CODES: dict[str, tuple[str, ...]] = {
     "member_group": ("member_code",),
     "loan": ("application_id", "status"),
     "application": ("application_id", "officer_code", "product_code", "member_code"),
+    "loan_status_history": ("status",),
 }
 # Identifier columns that are trimmed only (loan ids keep their case).
 TRIMMED_IDS: dict[str, tuple[str, ...]] = {
     "loan": ("loan_id",),
     "schedule": ("loan_id",),
     "repayment": ("loan_id",),
+    "loan_status_history": ("loan_id",),
+    "write_off": ("loan_id",),
 }
 
 # ---------------------------------------------------------------- mart
