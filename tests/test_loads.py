@@ -99,3 +99,22 @@ def test_dimension_load_blocks_on_a_text_that_is_too_long(spark, source, work_di
     with pytest.raises(SchemaMismatch):
         read_table(spark, target, "dim_branch")
     assert {r.table_name for r in loads.load_dimensions(spark, source, target).collect()} >= {"dim_branch", "fact_loan"}
+
+
+def test_adding_a_snapshot_keeps_the_others_and_can_be_repeated(spark, source, work_dir):
+    from datetime import date
+    target = f"{work_dir}/mart-{uuid.uuid4().hex}"
+    loads.full_reload(spark, source, target).collect()
+    kept = {t: _rows(read_table(spark, target, t)) for t in ("dim_client", "fact_loan", "fact_disbursement")}
+    first = _rows(loads.add_snapshot(spark, source, target, date(2025, 3, 31)))
+    assert [r[0] for r in first] == [20220930, 20230930, 20240930, 20250331]
+    assert first[3][2] > 0 and first[3][5] == first[2][3] and first[2][5] == first[1][3] and first[0][5] is None
+    for t, rows in kept.items():
+        now = read_table(spark, target, t)
+        assert _rows(now.where("snapshot_id < 20250331") if t.startswith("fact") else now) == rows, t
+    assert read_table(spark, target, "fact_installment").agg(F.max("due_date_id")).first()[0] > 20240930
+    assert _rows(loads.add_snapshot(spark, source, target, date(2025, 3, 31))) == first
+    with pytest.raises(ValueError, match="2025-03-31"):
+        loads.load_facts(spark, source, target)
+    with pytest.raises(ValueError, match="earlier"):
+        loads.add_snapshot(spark, source, target, date(2024, 12, 31))
