@@ -116,12 +116,10 @@ def components(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(roots)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
-    """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked, directly or through others.
+def _grouped(docs: DataFrame, shingle_words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their fingerprint instead of text, and the root and component_id of each fingerprint.
 
-    Returns fingerprint (a signed long) and component_id, the smallest doc_id of the group, with all columns but text.
-    Texts without words, null ones included, have the fingerprint 0 and are linked like any other.
-    Repeated rows stay; a null doc_id never becomes a component_id unless its group has no other.
+    The root, the smallest fingerprint of a group, tells groups apart. A component_id need not: ids can be null or repeated.
     """
     workers_import_this(docs.sparkSession)
     others = [c for c in docs.columns if c != "text"]
@@ -131,8 +129,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: in
     rooted = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "named-fingerprints")
-    return rows.join(named, "fingerprint").select(*others, "fingerprint", "component_id")
+    return rows, stored(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "named-fingerprints")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
+    """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked, directly or through others.
+
+    Returns fingerprint (a signed long) and component_id, the smallest doc_id of the group, with all columns but text.
+    Texts without words, null ones included, have the fingerprint 0 and are linked like any other.
+    Repeated rows stay; a null doc_id never becomes a component_id unless its group has no other.
+    """
+    rows, named = _grouped(docs, shingle_words, most_bits)
+    others = [c for c in docs.columns if c != "text"]
+    return rows.join(named.drop("root"), "fingerprint").select(*others, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
@@ -142,9 +151,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int
     """
     same = unused_name(docs, "text_hash")
     hashed = docs.withColumn(same, F.xxhash64("text"))
-    groups = near_duplicate_groups(hashed.select("doc_id", "text", F.col(same).alias("text_hash")), shingle_words, most_bits)
+    rows, named = _grouped(hashed.select("doc_id", "text", F.col(same).alias("text_hash")), shingle_words, most_bits)
+    groups = rows.join(named, "fingerprint")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
-    chosen = groups.groupBy("component_id").agg(first.alias("first")).select("first.id", "first.hash")
+    chosen = groups.groupBy("root").agg(first.alias("first")).select("first.id", "first.hash")
     rows = groups.groupBy("doc_id", "text_hash").count().withColumnRenamed("doc_id", "row_id").withColumnRenamed("text_hash", "row_hash")
     kept = stored(chosen.join(rows, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("hash") == F.col("row_hash")))
                   .select("id", "hash", (F.col("count") > 1).alias("repeated")), "kept-documents")
