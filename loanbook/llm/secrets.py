@@ -22,8 +22,8 @@ from loanbook.llm.tables import unused_name
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
-#: Runs of at least 20 token characters with a letter and a digit among the first 20.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,19}[0-9])(?=[0-9+/_=-]{0,19}[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Runs of at least 20 token characters with a letter and a digit anywhere in them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 #: Character classes from narrow to wide, each with the bits a character that a random window exceeds.
 CLASSES = (("^[0-9a-fA-F]+$", 2.9), ("^[A-Za-z0-9]+$", 3.6), ("^[A-Za-z0-9+/_=-]+$", 3.7))
 #: Strings that look random but give nothing away: examples, UUIDs, runs of the alphabet or of digits, paths.
