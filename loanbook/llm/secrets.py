@@ -2,7 +2,7 @@
 
 Three patterns find assignments of secrets, cloud access keys and long hexadecimal strings. Beyond
 them, every candidate string, a long run of token characters with both letters and digits, is
-scanned with a sliding window. The Shannon entropy of the window is kept up to date from the
+rid of its words and scanned with a sliding window. The Shannon entropy of the window is kept up to date from the
 counts of the character that enters and the one that leaves, and compared with a threshold for the
 string's character class. An allow-list keeps known harmless strings out.
 
@@ -26,12 +26,12 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 #: Character classes from narrow to wide, each with the bits a character that a random window exceeds.
 CLASSES = (("^[0-9a-fA-F]+$", 2.9), ("^[A-Za-z0-9]+$", 3.6), ("^[A-Za-z0-9+/_=-]+$", 3.7))
-#: Strings that look random but give nothing away: examples, UUIDs, runs of the alphabet or of digits, paths.
-ALLOWED = (
-    "(?i)example|sample|placeholder|dummy|xxxx",
-    "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    "(?i)abcdefgh|01234567|12345678",
-    "^/|(/[a-z_-]+){3}",
+#: Strings that look random but give nothing away: examples, runs of the alphabet or of digits.
+ALLOWED = ("(?i)example|sample|placeholder|dummy|xxxx", "(?i)abcdefgh|01234567|12345678")
+#: Parts of a string that are no secret, whatever stands beside them: UUIDs, words of paths and names, the sign after a name.
+PLAIN_PARTS = (
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|(?:[A-Z]{3,15}|[A-Za-z][a-z]{2,14})(?:[A-Z][a-z]{1,14}){0,3}[0-9]{0,4})(?![A-Za-z0-9])|=+(?=[^=])"
 )
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -80,14 +80,21 @@ def window_entropy(value: Column, width: int) -> Column:
 
 
 def random_looking(value: Column, width: int = 20, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Whether a candidate string passes its class's entropy threshold and no allow-list pattern."""
-    threshold = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        threshold = F.when(F.rlike(value, F.lit(pattern)), F.lit(bits)).otherwise(threshold)
+    """Whether a candidate string has a random part and matches no allow-list pattern.
+
+    What is left between its plain parts is random if it has a letter and a digit and passes its class's entropy threshold.
+    """
+    def random(part: Column) -> Column:
+        threshold = F.lit(None).cast("double")
+        for pattern, bits in reversed(CLASSES):
+            threshold = F.when(F.rlike(part, F.lit(pattern)), F.lit(bits)).otherwise(threshold)
+        return F.rlike(part, F.lit("[0-9]")) & F.rlike(part, F.lit("[A-Za-z]")) & (window_entropy(part, width) >= threshold)
+
     harmless = F.lit(False)
     for pattern in allowed:
         harmless = harmless | F.rlike(value, F.lit(pattern))
-    return ~harmless & (window_entropy(value, width) >= threshold)
+    parts = F.regexp_extract_all(F.regexp_replace(value, F.lit(PLAIN_PARTS), F.lit(" ")), F.lit(f"[^ ]{{{width},}}"), F.lit(0))
+    return ~harmless & F.exists(parts, random)
 
 
 def secret_spans(text: Column) -> Column:
