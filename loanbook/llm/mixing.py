@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-The corpus is dealt into shards by a seeded hash. In each shard, blocks of equal numbers of words
-are allocated to the sources by highest quotients ``votes / (2k - 1)``, a source's votes being its
-target's share of its words there. A source then fills its integer quota from its own documents
-in seeded order: whole passes first, then blocks from the front of the line.
+Blocks of equal numbers of words are allocated to the sources by highest quotients
+``votes / (2k - 1)``, a source's votes being its target. A source then fills its integer quota from
+its own documents in seeded order: whole passes first, then words from the front of the line. The
+line is cut into shards by the same seeded hash, and each shard starts where those before it end, so
+that a source gets its quota however thinly its documents are spread.
 
 Only quotients that can decide a seat are listed. With ``n`` sources, the divisor
 ``votes / (blocks - n/2)`` hands out no more blocks than there are and ``votes / (blocks + n/2)``
@@ -46,29 +47,23 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
     return weighed.select("source", "source_size", F.least(F.col("weight") * F.lit(level), "cap").alias("target"))
 
 
-def block_quotas(cells: DataFrame, block_words: int) -> DataFrame:
-    """Add quota (blocks) to ``cells`` (shard, source, votes) by Sainte-Laguë's method in each shard."""
-    shard = Window.partitionBy("shard")
-    seats = lambda divisor: F.floor(F.col("votes") / divisor + 0.5)
-    bounds = (
-        cells.withColumn("all_votes", F.sum("votes").over(shard)).withColumn("half", F.count(F.lit(1)).over(shard) / 2)
-        .withColumn("blocks", F.round(F.col("all_votes") / block_words))
-        .withColumn("sure", F.when(F.col("blocks") > F.col("half"), F.greatest(
-            seats(F.col("all_votes") / (F.col("blocks") - F.col("half"))) - 1, F.lit(0))).otherwise(0).cast("long"))
-        .withColumn("most", F.when(F.col("votes") > 0, seats(F.col("all_votes") / (F.col("blocks") + F.col("half"))) + 1)
-                    .otherwise(0).cast("long"))
-        .withColumn("open", F.col("blocks") - F.sum("sure").over(shard))
+def block_quotas(sources: DataFrame, block_words: int) -> DataFrame:
+    """The quota (blocks) of each row of ``sources`` (source, votes) by Sainte-Laguë's method."""
+    votes, n = sources.agg(F.sum("votes"), F.count(F.lit(1))).first()
+    votes, half = votes or 0.0, n / 2
+    blocks = int(votes / block_words + 0.5)
+    seats = lambda divisor: F.floor(F.col("votes") / F.lit(divisor) + 0.5)
+    sure = F.greatest(seats(votes / (blocks - half)) - 1, F.lit(0)) if votes and blocks > half else F.lit(0)
+    most = F.when(F.col("votes") > 0, seats(votes / (blocks + half)) + 1).otherwise(0) if votes else F.lit(0)
+    bounds = sources.select("source", "votes", sure.cast("long").alias("sure"), most.cast("long").alias("most"))
+    left = blocks - (bounds.agg(F.sum("sure")).first()[0] or 0)
+    seated = (
+        bounds.where(F.col("most") > F.col("sure")).withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, F.col("most"))))
+        .select("source", "seat", F.col("source").isNull().alias("no_name"), (-F.col("votes") / (2 * F.col("seat") - 1)).alias("order"))
     )
-    ranked = Window.partitionBy("shard").orderBy(F.desc("quotient"), F.asc_nulls_last("source"))
-    won = (
-        bounds.where(F.col("most") > F.col("sure"))
-        .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, F.col("most"))))
-        .withColumn("quotient", F.col("votes") / (2 * F.col("seat") - 1))
-        .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= F.col("open"))
-        .select("shard", "source", F.lit(1).alias("blocks"))
-    )
-    return (bounds.select("shard", "source", F.col("sure").alias("blocks")).unionByName(won)
-            .groupBy("shard", "source").agg(F.sum("blocks").alias("quota")))
+    won = dense_key(seated, ["order", "no_name", "source", "seat"], "place", "long").where(F.col("place") <= left)
+    return (bounds.select("source", F.col("sure").alias("blocks")).unionByName(won.select("source", F.lit(1).cast("long").alias("blocks")))
+            .groupBy("source").agg(F.sum("blocks").alias("quota")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
@@ -87,22 +82,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     shards = -(-(rows.agg(F.sum("size")).first()[0] or 1) // shard_words)
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(shards)))
 
-    cells = rows.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
-    cells = (cells.alias("c").join(sources.alias("s"), F.col("c.source").eqNullSafe(F.col("s.source")))
-             .select("shard", "c.source", "cell_size", "source_size", "target",
-                     F.coalesce(F.try_divide(F.col("target") * F.col("cell_size"), "source_size"), F.lit(0.0)).alias("votes")))
-    cells = stored(cells, "mix-cells")
-    quotas = block_quotas(cells.select("shard", "source", "votes"), block_words)
-    same = lambda a, b: (F.col(f"{a}.shard") == F.col(f"{b}.shard")) & F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
-    quotas = (cells.alias("c").join(quotas.alias("q"), same("c", "q"))
-              .select("c.shard", "c.source", "source_size", "target", "cell_size",
-                      F.least(F.col("quota") * block_words, F.floor(F.col("cell_size") * most)).alias("words")))
+    quotas = block_quotas(sources.select("source", F.coalesce("target", F.lit(0.0)).alias("votes")), block_words)
+    quotas = (sources.alias("s").join(quotas.alias("q"), F.col("s.source").eqNullSafe(F.col("q.source")))
+              .select("s.source", "source_size", "target",
+                      F.least(F.col("quota") * block_words, F.floor(F.col("source_size") * most)).alias("words")))
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (rows.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
+             .withColumn("ahead", F.coalesce(F.sum("cell_size").over(earlier), F.lit(0))))
+    cells = stored(cells.alias("c").join(quotas.alias("q"), F.col("c.source").eqNullSafe(F.col("q.source")))
+                   .select("shard", "c.source", "ahead", "source_size", "target", "words"), "mix-cells")
 
     line = Window.partitionBy("r.shard", "r.source").orderBy("line", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("size").over(line), F.lit(0))
-    passes = F.coalesce(F.floor(F.try_divide("words", "cell_size")), F.lit(0))
-    rest = F.col("words") - passes * F.col("cell_size")
-    return (rows.alias("r").join(quotas.alias("q"), same("r", "q"))
+    before = F.col("ahead") + F.coalesce(F.sum("size").over(line), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide("words", "source_size")), F.lit(0))
+    rest = F.col("words") - passes * F.col("source_size")
+    same = (F.col("r.shard") == F.col("c.shard")) & F.col("r.source").eqNullSafe(F.col("c.source"))
+    return (rows.alias("r").join(cells.alias("c"), same)
             .select("doc_id", "r.source", "size", "source_size", "target",
                     (passes * F.col("size") + F.greatest(F.least(rest - before, "size"), F.lit(0))).cast("long").alias("taken")))
 
