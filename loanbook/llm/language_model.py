@@ -5,11 +5,10 @@ word alone, and of any word at all. The mixture weights depend on how frequent t
 are learned by expectation-maximisation on held-out counts: every occurrence is judged with itself
 deleted from the counts.
 
-Pairs are counted for the most frequent words, those above ``1 / CLASSES`` of all words, of which
-there can be no more than that many. All other words act as one class in pairs, within which a word
-has its own share. So the pair table has a fixed bound, and the counts of single words, whose number
-grows with the corpus, stay in Spark: common ones (above ``1 / COMMON``) are sent to the tasks,
-and occurrences of rare ones are counted where they meet by their hash. No rare word can be a hot key.
+All words and all pairs are counted, and their numbers grow with the corpus. Common ones (above
+``1 / COMMON`` of all) are sent to the tasks, which judge occurrences of common pairs on the spot.
+The others are counted where they meet: by their word if that is rare, else by the pair, so that no
+key is hot. The count of a rare context is the one found for the word before.
 """
 
 from __future__ import annotations
@@ -27,10 +26,10 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.tables import stored, workers_import_this
 
-CLASSES = 1024
 COMMON = 1 << 18
 _END = b"\n"
-_TEXT_AT_ONCE = 8 << 20
+_TEXT_AT_ONCE = 2 << 20
+_BUCKETS = 64
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,7 +46,7 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         sizes.append(len(line) - before)
     coded = pa.array(line, pa.large_binary()).dictionary_encode()
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
-    return hashes, coded.indices.to_numpy(), np.array(sizes)
+    return hashes, coded.indices.to_numpy().astype(np.int64), np.array(sizes)
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -73,168 +72,167 @@ def _end_hash() -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(_END)).view(np.int64))
 
 
+def _before(line: np.ndarray) -> np.ndarray:
+    """The token before each token; before the first text comes an end token, like the last one of ``line``."""
+    return np.concatenate([line[-1:], line[:-1]])
+
+
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return context * np.int64(-7046029254386353131) ^ word
+
+
+def _bucket(count: np.ndarray) -> np.ndarray:
+    """The whole part of log2 of a count; 0 for 0."""
+    return np.frexp(np.maximum(count, 1).astype(float))[1] - 1
+
+
 @dataclass
 class Interpolated:
-    """Counts and weights of a model. Class 0 stands for all words without a class of their own."""
+    """Counts and weights of a model."""
 
     tokens: int
     types: int
-    classes: np.ndarray  # hashes of the words with their own class, ascending
-    common: np.ndarray  # hashes of the common words, ascending
+    words: np.ndarray  # hashes of the common words, ascending
     counts: np.ndarray  # and their counts
-    pair_share: np.ndarray  # share of each class after each class
-    other: int  # tokens of class 0
-    weights: np.ndarray  # for each context class: pair, single word, any word
-
-    def rate(self) -> np.ndarray:
-        """What one count of a word without a class is worth after each class."""
-        return self.weights[:, 0] * self.pair_share[:, 0] / max(self.other, 1) + self.weights[:, 1] / max(self.tokens, 1)
-
-    def floor(self) -> np.ndarray:
-        return self.weights[:, 2] / (self.types + 1)
+    pairs: np.ndarray  # keys of the common pairs, ascending
+    pair_counts: np.ndarray  # and their counts
+    weights: np.ndarray  # for each bucket of context counts: pair, single word, any word
 
 
-def frequent_words(docs: DataFrame, rows: int = 2000, characters: int = 4000) -> np.ndarray:
-    """Hashes of words likely above ``1 / CLASSES`` of all, and of the end token, from about ``rows`` passages.
-
-    The passages are those of texts whose hash is in the lowest part of its range, copies once.
-    """
-    order = F.xxhash64("text")
-    start = F.pmod(order, F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    part = min(1.0, rows / max(docs.count(), 1))
-    limit = int(-(1 << 63) + part * ((1 << 64) - 1025))
-    sample = docs.where(F.col("text").isNotNull() & (order <= limit)).groupBy(order.alias("order")).agg(
-        F.min(F.col("text").substr(start, F.lit(characters))).alias("passage"))
-    hashes, index, _ = _tokens([r["passage"] for r in sample.collect()])
-    counts = np.bincount(index, minlength=len(hashes))
-    own = hashes[counts * CLASSES >= counts.sum()]
-    return np.unique(np.append(own, _end_hash()))
-
-
-def count_words(docs: DataFrame, classes: np.ndarray) -> DataFrame:
-    """Counts of words (pair false, key: hash) and of pairs of classes (pair true, key: context * 2048 + class)."""
-    own = np.arange(1, len(classes) + 1)
-
+def count_words(docs: DataFrame) -> DataFrame:
+    """Counts n of all words (context null) and of all pairs of a word and its context, by their hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in _parts(b)):
             hashes, index, _ = _tokens(batch.column("text").to_pylist())
             single = np.bincount(index, minlength=len(hashes))
-            line = _lookup(classes, own, hashes, 0)[index]
-            context = np.concatenate([_lookup(classes, own, np.array([_end_hash()]), 0), line[:-1]])
-            pairs, n = np.unique(context * 2048 + line, return_counts=True)
+            pairs, n = np.unique(_before(index) * len(hashes) + index, return_counts=True)
+            context = pa.concat_arrays([pa.nulls(len(hashes), pa.int64()), pa.array(hashes[pairs // len(hashes)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(hashes) + len(pairs)) >= len(hashes)), pa.array(np.concatenate([hashes, pairs])),
-                 pa.array(np.concatenate([single, n]))], ["pair", "key", "n"])
-
-    return docs.select("text").mapInArrow(count, "pair boolean, key long, n long").groupBy("pair", "key").agg(F.sum("n").alias("n"))
+                [context, pa.array(np.concatenate([hashes, hashes[pairs % len(hashes)]])), pa.array(np.concatenate([single, n]))],
+                ["context", "word", "n"])
 
+    return docs.select("text").mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
-def learn_weights(pairs: np.ndarray, rare: np.ndarray, tokens: int, types: int, rounds: int = 30) -> np.ndarray:
-    """Mixture weights for each context class, shared by contexts of about the same frequency.
 
-    ``pairs[context, class]`` are counts and ``rare[k]`` is the number of tokens of class 0 whose word
-    has a count of about 2 ** k. An occurrence is deleted from all counts that judge it.
-    """
-    context = pairs.sum(1)
-    single = pairs.sum(0)
-    bucket = np.floor(np.log2(np.maximum(context, 1))).astype(int)
-    weights = np.full((len(pairs), 3), 1 / 3)
-    anyone = 1 / (types + 1)
-    for b in np.unique(bucket):
-        rows = np.nonzero(bucket == b)[0]
-        n = pairs[rows]
-        h, w = np.nonzero(n[:, 1:])
-        seen = n[h, w + 1].astype(float)
-        pair = [(seen - 1) / np.maximum(context[rows][h] - 1, 1)]
-        word = [(single[w + 1] - 1) / max(tokens - 1, 1)]
-        times = [seen]
-        for k, share in enumerate(rare / max(rare.sum(), 1)):
-            left = 2.0 ** k - 1
-            pair.append(np.maximum(n[:, 0] - 1, 0) / np.maximum(context[rows] - 1, 1) * left / max(single[0] - 1, 1))
-            word.append(np.full(len(rows), left / max(tokens - 1, 1)))
-            times.append(n[:, 0] * share)
-        estimates = np.stack([np.concatenate(pair), np.concatenate(word), np.full(sum(map(len, pair)), anyone)], axis=1)
-        times = np.concatenate(times)
+def learn_weights(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, times: np.ndarray, types: int, rounds: int = 30) -> np.ndarray:
+    """Mixture weights for each bucket of contexts, from the estimates of occurrences that are deleted from the counts."""
+    weights = np.full((_BUCKETS, 3), 1 / 3)
+    everything = np.stack([pair, word, np.full(len(pair), 1 / (types + 1))], axis=1)
+    for b in np.unique(bucket)[::-1]:
+        estimates, n = everything[bucket == b], times[bucket == b]
         mixed = np.full(3, 1 / 3)
-        for _ in range(rounds if times.sum() else 0):
+        for _ in range(rounds):
             parts = estimates * mixed
-            parts *= (times / parts.sum(1))[:, None]
-            mixed = (parts.sum(0) + 1e-3) / (times.sum() + 3e-3)
-        weights[rows] = mixed
+            parts *= (n / parts.sum(1))[:, None]
+            mixed = (parts.sum(0) + 1e-3) / (n.sum() + 3e-3)
+        weights[b] = weights[0] = mixed
+    # A context seen once or never says nothing about the word after it.
+    weights[0, 0] = 0
+    weights[0] /= weights[0].sum()
     return weights
 
 
 def fit(docs: DataFrame) -> Interpolated:
     """Count all of ``docs`` (text) and learn the mixture weights. A null text is an empty one."""
     workers_import_this(docs.sparkSession)
-    classes = frequent_words(docs)
-    counts = stored(count_words(docs, classes), "word-counts")
-    words = counts.where("not pair")
+    # Pairs that occur once are left to be counted with the rare ones.
+    counts = stored(count_words(docs).where("context is null or n > 1"), "word-counts")
+    words = counts.where("context is null")
     tokens, types = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    common = words.where(F.col("n") * COMMON >= tokens).toPandas().sort_values("key")
-    cells = counts.where("pair").toPandas()
-    pairs = np.zeros((len(classes) + 1,) * 2)
-    pairs[cells["key"] // 2048, cells["key"] % 2048] = cells["n"]
-    own = F.array(*[F.lit(int(c)) for c in classes])
-    rare = dict(words.where(~F.array_contains(own, F.col("key"))).groupBy(F.floor(F.log2("n")).alias("k")).agg(F.sum("n")).collect())
-    by_size = np.array([rare.get(k, 0) for k in range(max(rare, default=0) + 1)], float)
-    return Interpolated(
-        tokens, types, classes, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
-        pairs / np.maximum(pairs.sum(1, keepdims=True), 1), int(pairs[:, 0].sum()), learn_weights(pairs, by_size, tokens, types))
-
-
-def score_documents(docs: DataFrame, learned: Column, model: Interpolated) -> DataFrame:
-    """Score each row of ``docs`` (doc_id, text); ``learned`` tells whether the model was fitted on the row.
-
-    Returns doc_id, n_tokens, n_known, base_score (log10 probability under add-one single-word counts)
-    and score (under the model). An empty or null text is the end token alone.
+    frequent = F.col("n") * COMMON >= tokens
+    common = words.where(frequent | (F.col("word") == _end_hash())).select("word", "n").toPandas().sort_values("word")
+    model = Interpolated(tokens, types, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
+                         np.array([], np.int64), np.array([], np.int64), np.full((_BUCKETS, 3), 1 / 3))
+    pairs = counts.where(F.col("context").isNotNull() & frequent).toPandas()
+    context, word, n = (pairs[c].to_numpy(np.int64) for c in ("context", "word", "n"))
+    keys = _pair_keys(context, word)
+    order = np.argsort(keys)
+    model.pairs, model.pair_counts = keys[order], n[order]
+    before, single = (_lookup(model.words, model.counts, w, 0) for w in (context, word))
+
+    # Rare occurrences with nearly equal estimates are taken together.
+    rare = counted_occurrences(docs, F.lit(True), model).where("at >= 0").select(
+        _bucket_of("before").alias("bucket"), ((F.col("together") - 1) / F.greatest(F.col("before") - 1, F.lit(1))).alias("pair"),
+        ((F.col("single") - 1) / max(tokens - 1, 1)).alias("word"))
+    near = [F.round(F.log2(c) * 4).alias(f"near_{c}") for c in ("pair", "word")]
+    rare = rare.groupBy("bucket", *near).agg(F.avg("pair").alias("pair"), F.avg("word").alias("word"), F.count(F.lit(1)).alias("n")).toPandas()
+    both = lambda one, column: np.concatenate([one, rare[column].to_numpy(float)])
+    model.weights = learn_weights(both(_bucket(before), "bucket").astype(int), both((n - 1) / np.maximum(before - 1, 1), "pair"),
+                                  both((single - 1) / max(tokens - 1, 1), "word"), both(n, "n"), types)
+    return model
+
+
+def _bucket_of(count: str) -> Column:
+    return F.length(F.bin(F.greatest(F.col(count), F.lit(1)))) - 1
+
+
+def counted_occurrences(docs: DataFrame, learned: Column, model: Interpolated) -> DataFrame:
+    """A line for each row of ``docs`` (doc_id, text) and one for each occurrence of a pair that is not common.
+
+    Lines of occurrences have at, their place in the text, and the counts in the rows where ``learned``
+    holds: before (of the context), single (of the word) and together (of the pair). Lines of rows have
+    at -1 and doc, the results of the row's common pairs. The column row tells what belongs together.
     """
-    workers_import_this(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    summary = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    fields = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("base_score", pa.float64()), ("score", pa.float64())])
+    fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
-        rate, floor, own = m.rate(), m.floor(), np.arange(1, len(m.classes) + 1)
         row = TaskContext.get().partitionId() << 40
         for batch in (part for b in batches for part in _parts(b)):
             hashes, index, sizes = _tokens(batch.column("text").to_pylist())
             starts = np.cumsum(sizes) - sizes
-            count, kind = _lookup(m.common, m.counts, hashes, -1)[index], _lookup(m.classes, own, hashes, 0)[index]
-            context = np.concatenate([_lookup(m.classes, own, np.array([_end_hash()]), 0), kind[:-1]])
-            known = count >= 0
-            pair = m.weights[context, 0] * m.pair_share[context, kind] + m.weights[context, 1] * count / max(m.tokens, 1)
-            chance = np.where(kind > 0, pair, count * rate[context]) + floor[context]
-            base = np.where(known, np.log10(np.maximum(count, 0) + 1.0), 0) - np.log10(m.tokens + m.types + 1.0)
-            full = np.where(known, np.log10(np.where(known, chance, 1)), 0)
+            line, single = hashes[index], _lookup(m.words, m.counts, hashes, -1)[index]
+            before, keys = _before(single), _pair_keys(_before(line), line)
+            together = _lookup(m.pairs, m.pair_counts, keys, -1)
+            common = together >= 0
+            weights = m.weights[_bucket(before)]
+            chance = (weights[:, 0] * together / np.maximum(before, 1) + weights[:, 1] * single / max(m.tokens, 1)
+                      + weights[:, 2] / (m.types + 1))
+            base = np.where(common, np.log10(np.maximum(single, 0) + 1.0), 0) - np.log10(m.tokens + m.types + 1.0)
+            full = np.log10(np.where(common, chance, 1))
             rows = row + np.arange(len(sizes))
             row += len(sizes)
-            docs_part = pa.StructArray.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(np.add.reduceat((known & (count > 0)).astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(full, starts))], fields=list(fields))
-            rare = np.nonzero(~known)[0]
+            doc = pa.StructArray.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes), *(pa.array(np.add.reduceat(x, starts)) for x in (common.astype(np.int64), base, full))],
+                fields=[pa.field(*f) for f in fields])
+            rare = np.nonzero(~common)[0]
             of = np.repeat(np.arange(len(sizes)), sizes)[rare]
             train = np.array(batch.column("learned").to_pylist(), bool)[of]
+            none = np.full(len(rows), -1)
+            columns = [(rows, rows[of]), (none, rare - starts[of]), (rows, np.where(single[rare] < 0, line[rare], keys[rare])), (rows, keys[rare]),
+                       (none, before[rare]), (none, single[rare]), (none * 0, train.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([rows, rows[of]])), pa.array(np.concatenate([rows, hashes[index[rare]]])),
-                 pa.array(np.concatenate([np.full(len(rows), -1), context[rare] * 2 + train]).astype(np.int32)),
-                 pa.concat_arrays([docs_part, pa.nulls(len(rare), docs_part.type)])], ["row", "word", "context", "doc"])
-
-    lines = docs.select(F.col("doc_id").cast("long"), "text", learned.alias("learned")).mapInArrow(
-        score, f"row long, word long, context int, doc struct<{summary.replace(' ', ':').replace(',:', ',')}>")
-    token = F.col("context") >= 0
-    count = F.sum(F.when(token, F.col("context") % 2).otherwise(0)).over(Window.partitionBy("word"))
-    after = F.shiftright("context", 1)
-    table = lambda values: F.get(F.array(*[F.lit(float(x)) for x in values]), after)
-    counted = lines.withColumn("count", count).select(
-        "row", "doc", F.when(token & (F.col("count") > 0), 1).otherwise(0).alias("known"),
-        F.when(token, F.log10(F.col("count") + 1.0)).otherwise(0.0).alias("base"),
-        F.when(token, F.log10(F.col("count") * table(model.rate()) + table(model.floor()))).otherwise(0.0).alias("full"))
-    totals = counted.groupBy("row").agg(
-        *[F.max(f"doc.{c}").alias(c) for c in ("doc_id", "n_tokens", "n_known")],
-        *[F.max(f"doc.{c}").alias(c) for c in ("base_score", "score")],
-        F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("full").alias("full"))
+                [*(pa.array(np.concatenate(c)) for c in columns), pa.concat_arrays([doc, pa.nulls(len(rare), doc.type)])],
+                ["row", "at", "key", "pair", "before", "single", "train", "doc"])
+
+    lines = docs.select(F.col("doc_id").cast("long") if "doc_id" in docs.columns else F.lit(None).cast("long").alias("doc_id"),
+                        "text", learned.alias("learned")).mapInArrow(
+        count, "row long, at long, key long, pair long, before long, single long, train long, "
+               "doc struct<doc_id:long,n_tokens:long,n_known:long,base_score:double,score:double>")
+    found = (lines.repartition("key").sortWithinPartitions("key", "pair")
+             .withColumn("of_key", F.sum("train").over(Window.partitionBy("key")))
+             .withColumn("together", F.sum("train").over(Window.partitionBy("key", "pair")))
+             .select("row", "at", "before", F.when(F.col("single") < 0, F.col("of_key")).otherwise(F.col("single")).alias("single"), "together", "doc"))
+    last = F.coalesce(F.lag("single").over(Window.partitionBy("row").orderBy("at")), F.lit(0))
+    return found.withColumn("before", F.when(F.col("before") < 0, last).otherwise(F.col("before")))
+
+
+def score_documents(docs: DataFrame, learned: Column, model: Interpolated) -> DataFrame:
+    """Score each row of ``docs`` (doc_id, text); ``learned`` tells whether the model was fitted on the row.
+
+    Returns doc_id, n_tokens, n_known, base_score (log10 probability under add-one single-word counts)
+    and score (under the model). An empty or null text is the end token alone.
+    """
+    workers_import_this(docs.sparkSession)
+    weight = lambda i: F.get(F.array(*[F.lit(float(w)) for w in model.weights[:, i]]), _bucket_of("before"))
+    chance = (weight(0) * F.col("together") / F.greatest(F.col("before"), F.lit(1)) + weight(1) * F.col("single") / max(model.tokens, 1)
+              + weight(2) / (model.types + 1))
+    token = F.col("at") >= 0
+    totals = counted_occurrences(docs, learned, model).groupBy("row").agg(
+        *[F.max(f"doc.{c}").alias(c) for c in ("doc_id", "n_tokens", "n_known", "base_score", "score")],
+        F.sum(F.when(token & (F.col("single") > 0), 1).otherwise(0)).alias("known"),
+        F.sum(F.when(token, F.log10(F.col("single") + 1.0)).otherwise(0.0)).alias("base"),
+        F.sum(F.when(token, F.log10(chance)).otherwise(0.0)).alias("full"))
     return totals.select("doc_id", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
                          (F.col("base_score") + F.col("base")).alias("base_score"), (F.col("score") + F.col("full")).alias("score"))
