@@ -23,11 +23,12 @@ from loanbook.llm.tables import stored, words
 
 #: The statistics of a text that are compared, each with the least spread that counts as normal.
 #: The floors keep groups where a statistic is almost always zero from rejecting harmless traces of it.
+#: They are low enough for each statistic to reject a text by itself.
 STATISTICS = {
     "word_length": ("ln(word_chars / n_words)", 0.1),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
     "repeated_lines": ("sqrt(n_dup_lines / n_words)", 0.05),
-    "repeated_words": ("n_repeat_words / n_words", 0.1),
+    "repeated_words": ("n_repeat_words / n_words", 0.05),
 }
 
 
