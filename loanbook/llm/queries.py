@@ -1,4 +1,4 @@
-"""One job for each text operator, over the whole ``documents`` table of a folder."""
+"""One job for each text operator, over a whole table of a folder."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import language_id, language_model, mixing, packing, quality, secrets, sharding, sketches, toxicity
+from loanbook.llm.collocations import collocations
 from loanbook.llm.near_duplicates import near_duplicate_groups
 from loanbook.llm.tables import crc32_bucket, read_table
+from loanbook.llm.web_pages import extract_text
 
 SEQUENCE_TOKENS = 4096
 SHARDS = 24
@@ -88,3 +90,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = language_model.score_documents(docs, ~held_out("doc_id"), model)
     return out.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known",
                       F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def leading_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words most belong together."""
+    return collocations(read_table(spark, folder, "documents"), most=2000, most_words=3, least=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +68,15 @@ def unused_name(df: DataFrame, name: str) -> str:
 def hash_share(order: Column, share: Column) -> Column:
     """Whether a 64-bit hash lies in the lowest ``share`` (0 to 1) of its range: a repeatable random sample."""
     return order.cast("double") <= share * float(1 << 64) - float(1 << 63)
+
+
+def text_slices(batch: pa.RecordBatch, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about ``most`` bytes in the column text, or of a single row."""
+    start, size = 0, 0
+    for i, length in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+        size += length or 0
+        if size > most:
+            yield batch.slice(start, i + 1 - start)
+            start, size = i + 1, 0
+    if start < batch.num_rows:
+        yield batch.slice(start)
