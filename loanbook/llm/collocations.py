@@ -3,8 +3,8 @@
 A phrase can only be frequent if its parts are. So words are counted first, then pairs of frequent
 words, and so on; the phrases whose parts all passed are the candidates. They go into a double-array
 trie that every task receives. There, all places of a text advance by one word at a time, and the states
-that are still alive are the candidates found, which are counted by state. Candidates beyond the size
-of the trie, the least widespread ones, are counted by grouping their occurrences in the same pass.
+that are still alive are the candidates found, which are counted by state. The trie has a fixed size and takes the
+most widespread candidates. The others, each rare, are counted in the same pass by grouping their occurrences.
 """
 
 from __future__ import annotations
@@ -218,12 +218,14 @@ def count_phrases(docs: DataFrame, most_words: int, least: int, trie_phrases: in
             langs, phrases = list(found.langs), [""] * len(found.langs)
             for size, key, passed in found.candidates(frequent.value, most_words):
                 places = np.nonzero(passed)[0]
-                places = places[np.unique(key[places], return_index=True)[1]]
+                _, first, n = np.unique(key[places], return_index=True, return_counts=True)
+                places = places[first[n > 1]]
                 langs += [found.langs[i] for i in found.lang[places]]
                 phrases += [found.text(at, size) for at in places]
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"])
 
-    # A phrase is found wherever a longer one is that begins with it, so a least spread keeps all beginnings.
+    # The trie is for phrases that repeat within some part of the texts. A phrase repeats wherever a longer one
+    # does that begins with it, so a least spread keeps all beginnings.
     spread = stored(docs.mapInArrow(candidates, "lang string, phrase string").groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("parts")), "phrases")
     kept, limit = 0, 0
     for parts, n in sorted(spread.groupBy("parts").count().collect(), reverse=True):
@@ -274,7 +276,7 @@ def _with_count(df: DataFrame, counts: DataFrame, part: str, name: str, hot: Col
         "key", "key_lang", "hot_n", "other_n")
 
 
-def collocations(docs: DataFrame, most: int = 2000, most_words: int = 3, least: int = 10, trie_phrases: int = 1 << 20) -> DataFrame:
+def collocations(docs: DataFrame, most: int = 2000, most_words: int = 3, least: int = 10, trie_phrases: int = 1 << 18) -> DataFrame:
     """The ``most`` best phrases of two to ``most_words`` words in each language of ``docs`` (lang, text).
 
     Words are lower-cased (A to Z) and phrases end at punctuation and line ends. A phrase that occurs ``least``
