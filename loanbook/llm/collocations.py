@@ -3,8 +3,9 @@
 A phrase can only be frequent if its parts are. So words are counted first, then pairs of frequent
 words, and so on; the phrases whose parts all passed are the candidates. They go into a double-array
 trie that every task receives. There, all places of a text advance by one word at a time, and the states
-that are still alive are the candidates found, which are counted by state. The trie has a fixed size and takes the
-most widespread candidates. The others, each rare, are counted in the same pass by grouping their occurrences.
+that are still alive are the candidates found, which are counted by state. The trie has a fixed size and takes
+candidates that single parts of the texts already make frequent, the most widespread first. The others, each
+rare, are counted in the same pass by grouping their occurrences.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", b"\xff" * 10)
 _BREAK = b"\xff"
 _BITS = 1 << 27
 _BITS_AT_ONCE = 1 << 19
+_TEXT_AT_ONCE = 4 << 20
 #: How many places of a trie's array are tried for a family of children before it goes to the end.
 _TRIES = 512
 _COUNTS = "lang string, phrase string, n long"
@@ -74,7 +77,7 @@ class Words:
         for size, (key, whole) in enumerate(self.phrases(most_words), 1):
             passed = whole if parts is None else whole & parts[:-1] & parts[1:]
             parts = passed & _is_set(frequent, key) if size < most_words else passed
-            yield size, key, parts if size < most_words else passed
+            yield size, key, parts
 
 
 def _is_set(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -102,27 +105,52 @@ def _bit_table(keys: DataFrame, bits: int = _BITS) -> np.ndarray:
     return table
 
 
-def frequent_parts(docs: DataFrame, most_words: int, least: int) -> np.ndarray:
+def _distinct(key: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of ``places`` for each distinct key there, and how many there are."""
+    _, first, n = np.unique(key[places], return_index=True, return_counts=True)
+    return places[first], n
+
+
+def first_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
+    """Counts of the words of each part of the texts (key, n), and the phrases that a single part makes frequent (lang, phrase)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (s for b in batches for s in text_slices(b, _TEXT_AT_ONCE)):
+            found = Words(part)
+            langs, phrases = list(found.langs), [""] * len(found.langs)
+            for size, (key, whole) in enumerate(found.phrases(most_words), 1):
+                places, n = _distinct(key, np.nonzero(whole)[0])
+                if size == 1:
+                    keys, times = key[places].view(np.int64), n
+                places = places[n >= least]
+                langs += [found.langs[i] for i in found.lang[places]]
+                phrases += [found.text(at, size) for at in places]
+            columns = [(pa.array(keys), pa.nulls(len(langs), pa.int64())), (pa.array(times), pa.nulls(len(langs), pa.int64())),
+                       (pa.nulls(len(keys), pa.string()), pa.array(langs, pa.string())), (pa.nulls(len(keys), pa.string()), pa.array(phrases, pa.string()))]
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["key", "n", "lang", "phrase"])
+
+    return stored(docs.mapInArrow(count, "key long, n long, lang string, phrase string"), "word-counts")
+
+
+def frequent_parts(docs: DataFrame, words: DataFrame, most_words: int, least: int) -> np.ndarray:
     """A bit table of all phrases of fewer than ``most_words`` words that occur ``least`` times or more in a language.
 
-    Longer phrases are only counted where both parts that are one word shorter were frequent.
+    ``words`` has the counts of single words (key, n). Longer phrases are only counted where their parts were frequent.
     """
     frequent = np.zeros(_BITS // 8, np.uint8)
+    counts = words
     for size in range(1, most_words):
-        sent = docs.sparkSession.sparkContext.broadcast(frequent)
-
-        def count(batches: Iterator[pa.RecordBatch], size: int = size) -> Iterator[pa.RecordBatch]:
-            for part in (s for b in batches for s in text_slices(b, 8 << 20)):
-                found = Words(part)
-                parts = None
-                for length, (key, whole) in enumerate(found.phrases(size), 1):
-                    whole = whole if parts is None else whole & parts[:-1] & parts[1:]
-                    parts = whole & _is_set(sent.value, key) if length < size else whole
-                keys, n = np.unique(key[parts], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-        counts = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        frequent = frequent | _bit_table(counts.where(F.col("n") >= least).select("key"))
+        if size > 1:
+            sent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+            def count(batches: Iterator[pa.RecordBatch], size: int = size, sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+                for part in (s for b in batches for s in text_slices(b, _TEXT_AT_ONCE)):
+                    *_, (_, key, passed) = Words(part).candidates(sent.value, size)
+                    keys, n = np.unique(key[passed], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+            counts = docs.mapInArrow(count, "key long, n long")
+        sums = counts.groupBy("key").agg(F.sum("n").alias("n"))
+        frequent = frequent | _bit_table(sums.where(F.col("n") >= least).select("key"))
     return frequent
 
 
@@ -149,7 +177,8 @@ class Trie:
             on = np.nonzero(codes[:, level] >= 0)[0]
             state[on] = self._add(state[on], codes[on, level])
         self.phrases = phrases
-        self.states = state  # of each phrase
+        self.number = np.zeros(len(self.check), np.int32)  # of each state's phrase, from 1
+        self.number[state] = np.arange(1, len(phrases) + 1)
 
     def _add(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Give every distinct child of ``parents`` a slot, large families first, and return the children's states."""
@@ -210,23 +239,10 @@ def count_phrases(docs: DataFrame, most_words: int, least: int, trie_phrases: in
     ``docs`` has text and lang, which is not null.
     """
     context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(frequent_parts(docs, most_words, least))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for b in batches for s in text_slices(b, 8 << 20)):
-            found = Words(part)
-            langs, phrases = list(found.langs), [""] * len(found.langs)
-            for size, key, passed in found.candidates(frequent.value, most_words):
-                places = np.nonzero(passed)[0]
-                _, first, n = np.unique(key[places], return_index=True, return_counts=True)
-                places = places[first[n > 1]]
-                langs += [found.langs[i] for i in found.lang[places]]
-                phrases += [found.text(at, size) for at in places]
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"])
-
-    # The trie is for phrases that repeat within some part of the texts. A phrase repeats wherever a longer one
-    # does that begins with it, so a least spread keeps all beginnings.
-    spread = stored(docs.mapInArrow(candidates, "lang string, phrase string").groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("parts")), "phrases")
+    first = first_counts(docs, most_words, least)
+    frequent = context.broadcast(frequent_parts(docs, first.where("key is not null").select("key", "n"), most_words, least))
+    # Where a part of the texts makes a phrase frequent it also does so for its beginnings, so a least spread keeps all of them.
+    spread = stored(first.where("phrase is not null").groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("parts")), "phrases")
     kept, limit = 0, 0
     for parts, n in sorted(spread.groupBy("parts").count().collect(), reverse=True):
         kept += n
@@ -237,26 +253,24 @@ def count_phrases(docs: DataFrame, most_words: int, least: int, trie_phrases: in
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = trie.value
-        totals = np.zeros(len(t.check), np.int64)
-        for part in (s for b in batches for s in text_slices(b, 8 << 20)):
+        totals = np.zeros(len(t.phrases) + 1, np.int64)
+        for part in (s for b in batches for s in text_slices(b, _TEXT_AT_ONCE)):
             found = Words(part)
             word, lang = t.codes(found)
             start = t.step(np.ones(len(lang), np.int64), lang)
-            totals += np.bincount(start[found.is_word], minlength=len(totals))
+            totals += np.bincount(t.number[start[found.is_word]], minlength=len(totals))
             state = start
             for size, key, passed in found.candidates(frequent.value, most_words):
                 state = t.step(state[:len(key)], word[size - 1:])
-                totals += np.bincount(state, minlength=len(totals))
-                rest = np.nonzero(passed & (state == 0))[0]
-                if len(rest):
-                    _, first, n = np.unique(key[rest], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([found.langs[i] for i in found.lang[rest[first]]], pa.string()),
-                                                      pa.array([found.text(at, size) for at in rest[first]], pa.string()), pa.array(n)], ["lang", "phrase", "n"])
+                totals += np.bincount(t.number[state], minlength=len(totals))
+                rest, n = _distinct(key, np.nonzero(passed & (state == 0))[0])
+                yield pa.RecordBatch.from_arrays([pa.array([found.langs[i] for i in found.lang[rest]], pa.string()),
+                                                  pa.array([found.text(at, size) for at in rest], pa.string()), pa.array(n)], ["lang", "phrase", "n"])
             if limit and len(none := np.nonzero(found.is_word & (start == 0))[0]):
                 langs, n = np.unique(found.lang[none], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([found.langs[i] for i in langs], pa.string()), pa.array([""] * len(n), pa.string()), pa.array(n)],
                                                  ["lang", "phrase", "n"])
-        n = totals[t.states]
+        n = totals[1:]
         seen = np.nonzero(n)[0]
         for at in range(0, len(seen), 1 << 16):
             some = seen[at:at + (1 << 16)]

@@ -56,7 +56,7 @@ def test_trie_finds_its_phrases_and_no_others():
     phrases = [("en", "")] + [("en", f"w{i}") for i in range(300)] + [("en", f"w{i} w{i * j % 300}") for i in range(40) for j in range(1, 1 + i)]
     phrases = sorted(set(phrases))
     trie = Trie(phrases)
-    assert len(set(trie.states)) == len(phrases)
+    assert sorted(trie.number[trie.number > 0]) == list(range(1, len(phrases) + 1))
     start = trie.step(np.array([1]), np.array([trie.langs[b"en"]]))
     alive = sum(int(np.count_nonzero(trie.step(trie.step(np.repeat(start, 300), np.full(300, a)), np.arange(300)))) for a in range(300))
     assert alive == sum(" " in p for _, p in phrases)
