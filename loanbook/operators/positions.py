@@ -180,7 +180,8 @@ def positions_at(loan: DataFrame, schedule: DataFrame, repayment: DataFrame, dat
 
 
 def positions_of(grid: DataFrame, schedule: DataFrame, repayment: DataFrame, dates: Sequence[date],
-                 *, tolerance: Decimal, class_bounds: Sequence[int], materialise: bool = True) -> DataFrame:
+                 *, tolerance: Decimal, class_bounds: Sequence[int], materialise: bool = True,
+                 events: DataFrame | None = None) -> DataFrame:
     """Position of every (loan, date index) of ``grid``, whose rows are unique.
 
     Returns ``as_of, snapshot_id, loan_id, outstanding, oldest_unpaid_due,
@@ -196,13 +197,15 @@ def positions_of(grid: DataFrame, schedule: DataFrame, repayment: DataFrame, dat
     checkpointed, so the loan totals, the payments per date and the
     instalment balances all read the reduced rows rather than the raw tables,
     and a lost executor does not rescan them. Ledger rows of loans live at no
-    date drop out at the joins with the grid, after aggregation.
+    date drop out at the joins with the grid, after aggregation. ``events``
+    passes that aggregate in where the caller already has it.
     """
     ds = _sorted_dates(dates)
     keep = [c for c in grid.columns if c not in ("loan_id", "date_idx")]
-    events = ledger_events(schedule, repayment, ds)
-    if materialise:
-        events = reliable_checkpoint(events)
+    if events is None:
+        events = ledger_events(schedule, repayment, ds)
+        if materialise:
+            events = reliable_checkpoint(events)
     sched_total = (events.where(F.col("_s").isNotNull()).groupBy("loan_id")
                    .agg(F.sum("_s").alias("_sched_total")))
     paid = paid_to_date_from_events(events, grid)
