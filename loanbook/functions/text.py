@@ -16,8 +16,7 @@ ARROW_DOWN = "▼"
 
 def format_fixed(x: Column, decimals: int = 1) -> Column:
     """``x`` printed with exactly ``decimals`` decimals; empty text when NULL."""
-    scaled = x.cast(f"decimal(38,{max(decimals, 0) + 6})").cast(f"decimal(38,{decimals})")
-    return F.coalesce(scaled.cast("string"), F.lit(""))
+    return F.coalesce(x.cast(f"decimal(38,{decimals})").cast("string"), F.lit(""))
 
 
 def format_percent(ratio: Column, decimals: int = 1, sign: str = "%") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import facts as FX
-from loanbook.plans import flows, hindsight, loads, losses, measures, quality, reports, trends
+from loanbook.plans import arrears, flows, hindsight, loads, losses, measures, quality, reports, summaries, trends
 from loanbook.plans.mart import MartFrames
 from loanbook.session import new_run_dir
 from loanbook.sources.raw import read_sources as _read_sources
@@ -179,6 +179,16 @@ def snapshot_completeness(spark: SparkSession, source_dir: str, dates: Sequence[
     return hindsight.snapshot_completeness(mart(spark, source_dir), dates, lags)
 
 
+arrears_oldest_first = _report(arrears.arrears_oldest_first)
+time_to_default = _report(arrears.time_to_default)
+
+
+def borrowers_by_gender_from_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the summary of all snapshots, then report live loans, borrowers and PAR 30 by gender and nature from it alone."""
+    cells = summaries.store_summary(mart(spark, source_dir), new_run_dir(spark, "summary"))
+    return summaries.summarise(cells, ["snapshot_id", "gender", "nature"])
+
+
 # ---------------------------------------------------------------- audits
 
 def audit_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:

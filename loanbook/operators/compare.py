@@ -1,10 +1,10 @@
 """Year-on-year comparison of aggregated measures.
 
 A measure at the snapshot of year ``y`` is compared with the same measure at
-the snapshot of year ``y - 1``, keeping every other grouping column. The
-aggregate is small (one row per snapshot and group), so the comparison is a
-full outer join of the aggregate with itself shifted by one year, on
-NULL-safe group keys: groups that appear or vanish keep their row.
+the snapshot of year ``y - 1``, keeping every other grouping column. Each row of
+the aggregate is sent to its own snapshot and, as its prior value, to the next
+year's; one grouping then puts both side by side. The aggregate is computed once,
+and groups that appear or vanish keep their row.
 """
 
 from __future__ import annotations
@@ -36,23 +36,13 @@ def with_prior_year(agg: DataFrame, snapshots: DataFrame, by: Sequence[str], mea
         .select(F.col("c.snapshot_id").alias("snapshot_id"),
                 F.when(F.col("p._n") == 1, F.col("p._sid")).alias("_prior_sid"))
     )
-    cur = agg.join(F.broadcast(years.select("snapshot_id")), "snapshot_id", "inner")
-    prev = (
-        agg.join(F.broadcast(prior_map.where(F.col("_prior_sid").isNotNull())
-                             .select(F.col("_prior_sid").alias("snapshot_id"),
-                                     F.col("snapshot_id").alias("_target"))),
-                 "snapshot_id", "inner")
-        .select(F.col("_target").alias("snapshot_id"), *by,
-                *[F.col(m).alias(m + suffix) for m in measures])
-    )
-    cond = F.col("c.snapshot_id") == F.col("p.snapshot_id")
-    for b in by:
-        cond = cond & F.col(f"c.{b}").eqNullSafe(F.col(f"p.{b}"))
-    joined = cur.alias("c").join(prev.alias("p"), cond, "full_outer")
-    return joined.select(
-        F.coalesce(F.col("c.snapshot_id"), F.col("p.snapshot_id")).alias("snapshot_id"),
-        *[F.when(F.col("c.snapshot_id").isNotNull(), F.col(f"c.{b}")).otherwise(F.col(f"p.{b}")).alias(b)
-          for b in by],
-        *[F.col(f"c.{m}").alias(m) for m in measures],
-        *[F.col(f"p.{m}{suffix}").alias(m + suffix) for m in measures],
-    )
+    sent = (years.select("snapshot_id", F.col("snapshot_id").alias("_target"), F.lit(False).alias("_prior"))
+            .unionByName(prior_map.where(F.col("_prior_sid").isNotNull())
+                         .select(F.col("_prior_sid").alias("snapshot_id"), F.col("snapshot_id").alias("_target"),
+                                 F.lit(True).alias("_prior"))))
+    # Two rows at most for each snapshot of a short list: broadcast by construction.
+    rows = agg.join(F.broadcast(sent), "snapshot_id", "inner").drop("snapshot_id")
+    # There is one row of each kind in a group, so max only picks it.
+    return rows.groupBy(F.col("_target").alias("snapshot_id"), *by).agg(
+        *[F.max(F.when(~F.col("_prior"), F.col(m))).alias(m) for m in measures],
+        *[F.max(F.when(F.col("_prior"), F.col(m))).alias(m + suffix) for m in measures])

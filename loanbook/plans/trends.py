@@ -57,18 +57,19 @@ def par30_year_on_year(m: MartFrames) -> DataFrame:
 
 # ---------------------------------------------------------------- whole-portfolio cards and sentences
 
-def _portfolio_by_snapshot(m: MartFrames) -> DataFrame:
-    """Whole-portfolio stock measures at every snapshot of the snapshot dimension, with prior year."""
-    rows = with_client(flagged(m, "officer_id", "client_id"), m, cols=("gender",))
-    agg = rows.groupBy("snapshot_id").agg(
-        msum("outstanding").alias("outstanding"), par_ratio("is_par30").alias("par30_ratio"),
-        count_distinct_with_null(F.col("officer_id")).alias("officers"),
-        safe_divide(msum(F.when(F.col("gender") == "Femme", F.col("outstanding"))), msum("outstanding"))
-        .alias("women_share"))
-    cmp = with_prior_year(agg, m.dim_snapshot, [], ["outstanding", "par30_ratio"])
-    snaps = m.dim_snapshot.select("snapshot_id")
-    return (snaps.join(cmp, "snapshot_id", "left")
-            .join(agg.select("snapshot_id", "officers", "women_share"), "snapshot_id", "left"))
+def _portfolio_by_snapshot(m: MartFrames, clientele: bool = False) -> DataFrame:
+    """Outstanding and PAR 30 of the whole portfolio at every snapshot of the snapshot dimension, with the prior year's.
+
+    ``clientele`` adds the number of officers and the share held by women, which need the keys behind them.
+    """
+    measures = {"outstanding": msum("outstanding"), "par30_ratio": par_ratio("is_par30")}
+    rows = flagged(m)
+    if clientele:
+        rows = with_client(flagged(m, "officer_id", "client_id"), m, cols=("gender",))
+        held = F.when(F.col("gender") == "Femme", F.col("outstanding"))
+        measures |= {"officers": count_distinct_with_null(F.col("officer_id")), "women_share": safe_divide(msum(held), msum("outstanding"))}
+    agg = rows.groupBy("snapshot_id").agg(*[c.alias(name) for name, c in measures.items()])
+    return m.dim_snapshot.select("snapshot_id").join(with_prior_year(agg, m.dim_snapshot, [], list(measures)), "snapshot_id", "left")
 
 
 def _change_ratio() -> Column:
@@ -108,7 +109,7 @@ def quality_summary(m: MartFrames) -> DataFrame:
 
 
 def clientele_summary(m: MartFrames) -> DataFrame:
-    base = _portfolio_by_snapshot(m)
+    base = _portfolio_by_snapshot(m, clientele=True)
     n = F.coalesce(F.col("officers").cast("string"), F.lit(""))
     text = F.concat(F.lit("Encours porte par "), n, F.lit(" gestionnaires ; "), format_percent(F.col("women_share")),
                     F.lit(" de l'encours est detenu par des femmes."))
@@ -148,15 +149,12 @@ def arrears_class_migration(m: MartFrames) -> DataFrame:
     dates = sorted(m.cfg.snapshot_dates)
     pos = loan_positions(m.src, dates, m.cfg, keep=()).select("snapshot_id", "loan_id", "class_id", "outstanding")
     ids = [int(d.strftime("%Y%m%d")) for d in dates]
-    pairs = m.spark.createDataFrame(list(zip(ids[:-1], ids[1:])), "from_snapshot_id int, to_snapshot_id int")
-    # One row per consecutive pair of configured dates: broadcast by construction.
-    frm = pos.join(F.broadcast(pairs), pos["snapshot_id"] == pairs["from_snapshot_id"], "inner").select(
-        "from_snapshot_id", "to_snapshot_id", "loan_id", F.col("class_id").alias("from_class_id"),
-        F.col("outstanding").alias("from_outstanding"))
-    to = pos.join(F.broadcast(pairs), pos["snapshot_id"] == pairs["to_snapshot_id"], "inner").select(
-        "from_snapshot_id", "to_snapshot_id", "loan_id", F.col("class_id").alias("to_class_id"),
-        F.col("outstanding").alias("to_outstanding"))
-    both = frm.join(to, ["from_snapshot_id", "to_snapshot_id", "loan_id"], "full_outer")
+    # Every position is the start of one pair of snapshots and the end of another, at most.
+    sent = [(i, *pair, i == pair[0]) for pair in zip(ids[:-1], ids[1:]) for i in pair]
+    pairs = m.spark.createDataFrame(sent, "snapshot_id int, from_snapshot_id int, to_snapshot_id int, is_start boolean")
+    side = lambda start, c: F.max(F.when(F.col("is_start") == start, F.col(c)))
+    both = pos.join(F.broadcast(pairs), "snapshot_id").groupBy("from_snapshot_id", "to_snapshot_id", "loan_id").agg(
+        *[side(start, c).alias(f"{name}_{c}") for start, name in ((True, "from"), (False, "to")) for c in ("class_id", "outstanding")])
     return both.groupBy("from_snapshot_id", "to_snapshot_id", "from_class_id", "to_class_id").agg(
         F.count(F.lit(1)).alias("loans"), msum("from_outstanding").alias("from_outstanding"),
         msum("to_outstanding").alias("to_outstanding"))

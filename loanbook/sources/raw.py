@@ -22,25 +22,32 @@ class SchemaMismatch(ValueError):
     """A source or mart table does not match its declared schema."""
 
 
-def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
+_INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
+
+def _lossless(actual: T.DataType, declared: T.DataType) -> bool:
+    """Whether every value of type ``actual`` can be cast to ``declared`` without changing it."""
     if isinstance(declared, (T.TimestampNTZType, T.TimestampType)):
         return isinstance(actual, (T.TimestampNTZType, T.TimestampType))
+    digits = _INTEGER_DIGITS.get(type(actual))
     if isinstance(declared, T.DecimalType):
-        return isinstance(actual, (T.DecimalType, T.IntegerType, T.LongType, T.ShortType, T.ByteType))
-    if isinstance(declared, T.LongType):
-        return isinstance(actual, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-    if isinstance(declared, T.IntegerType):
-        return isinstance(actual, (T.IntegerType, T.ShortType, T.ByteType))
+        scale = 0
+        if isinstance(actual, T.DecimalType):
+            digits, scale = actual.precision - actual.scale, actual.scale
+        return digits is not None and digits <= declared.precision - declared.scale and scale <= declared.scale
+    if type(declared) in _INTEGER_DIGITS:
+        return digits is not None and digits <= _INTEGER_DIGITS[type(declared)]
     return type(actual) is type(declared)
 
 
-def check_schema(table: str, actual: T.StructType, declared: T.StructType) -> None:
+def check_schema(table: str, actual: T.StructType, declared: T.StructType, exact: bool = False) -> None:
+    """Fail on a missing column, or one whose values could change when cast (with ``exact``: one of another type)."""
     fields = {f.name.lower(): f for f in actual.fields}
     for f in declared.fields:
         got = fields.get(f.name.lower())
         if got is None:
             raise SchemaMismatch(f"table {table}: missing column {f.name}")
-        if not _compatible(got.dataType, f.dataType):
+        if not (got.dataType == f.dataType if exact else _lossless(got.dataType, f.dataType)):
             raise SchemaMismatch(
                 f"table {table}: column {f.name} has type {got.dataType.simpleString()}, "
                 f"expected {f.dataType.simpleString()}")

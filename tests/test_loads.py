@@ -101,6 +101,32 @@ def test_dimension_load_blocks_on_a_text_that_is_too_long(spark, source, work_di
     assert {r.table_name for r in loads.load_dimensions(spark, source, target).collect()} >= {"dim_branch", "fact_loan"}
 
 
+def test_full_reload_blocks_on_a_dimension_text_that_is_too_long_and_keeps_the_mart(spark, source, work_dir):
+    from loanbook.config import DEFAULT_CONFIG
+    target = f"{work_dir}/mart-{uuid.uuid4().hex}"
+    loads.full_reload(spark, source, target).collect()
+    before = {t: _rows(read_table(spark, target, t)) for t in ("dim_branch", "fact_loan")}
+    code = before["dim_branch"][0][0]
+    with pytest.raises(AuditFailure, match="dim_branch.*width"):
+        loads.full_reload(spark, source, target, DEFAULT_CONFIG.with_changes(branch_labels=((code, "x" * 150),)))
+    assert before == {t: _rows(read_table(spark, target, t)) for t in before}
+
+
+def test_only_types_that_keep_every_value_pass(spark, work_dir):
+    from loanbook.schemas import MART_SCHEMAS
+    from loanbook.sources.raw import check_schema, conform
+    rows = lambda kind: spark.sql(f"SELECT 'L' loan_id, 'A' application_id, 'DC' status, date'2024-01-01' effective_date, "
+                                  f"date'2024-01-01' settled_date, CAST(1 AS {kind}) loan_amount")
+    for kind in ("decimal(19,4)", "decimal(15,2)", "int"):
+        assert conform("loan", rows(kind)).count() == 1
+    for kind in ("decimal(19,6)", "decimal(19,2)", "bigint", "double", "string"):
+        with pytest.raises(SchemaMismatch, match="loan.*loan_amount"):
+            conform("loan", rows(kind))
+    stored = spark.createDataFrame([], MART_SCHEMAS["fact_loan"]).withColumn("outstanding", F.lit(None).cast("decimal(18,4)")).schema
+    with pytest.raises(SchemaMismatch, match="outstanding"):
+        check_schema("fact_loan", stored, MART_SCHEMAS["fact_loan"], exact=True)
+
+
 def test_adding_a_snapshot_keeps_the_others_and_can_be_repeated(spark, source, work_dir):
     from datetime import date
     target = f"{work_dir}/mart-{uuid.uuid4().hex}"

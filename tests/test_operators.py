@@ -186,3 +186,10 @@ def test_latest_version_ignores_the_change_of_clocks(spark):
         assert latest_per_key(df, "k", desc_nulls_last(F.col("t")), ["v"]).first().v == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_in_texts_are_rounded_once(spark):
+    from loanbook.functions.text import format_fixed, format_percent
+    row = spark.range(1).select(*[format_fixed(F.lit(x)) for x in (24.24999999, 24.25, -24.25, None)],
+                                format_percent(F.lit(0.1234999999)), format_percent(F.lit(0.1235))).first()
+    assert tuple(row) == ("24.2", "24.3", "-24.3", "", "12.3%", "12.4%")

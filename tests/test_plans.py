@@ -42,3 +42,12 @@ def test_reports_build_no_keys_that_they_do_not_read(spark, source):
     for report in (reports.portfolio_at_risk, reports.ten_largest_loans_share, flows.collections_by_month):
         assert "application.parquet" not in _plan(report(m))
     assert not {"dim_officer", "dim_client", "fact_loan", "fact_installment"} & set(m.__dict__)
+
+
+def test_comparisons_compute_positions_once(spark, source):
+    from loanbook.plans import reports, trends
+    m = jobs.mart(spark, source)
+    ledger_reads = lambda report: _plan(report(m)).count("Scan ExistingRDD[loan_id")
+    once = ledger_reads(reports.portfolio_at_risk)
+    for report in (trends.change_card, trends.quality_summary, trends.outstanding_year_on_year, trends.arrears_class_migration):
+        assert 0 < ledger_reads(report) <= once, report.__name__
