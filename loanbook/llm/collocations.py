@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,7 @@ _BREAK = b"\xff"
 _BITS = 1 << 27
 _BITS_AT_ONCE = 1 << 19
 _TEXT_AT_ONCE = 4 << 20
+_PARTS = 64
 #: How many places of a trie's array are tried for a family of children before it goes to the end.
 _TRIES = 512
 _COUNTS = "lang string, phrase string, n long"
@@ -47,6 +49,7 @@ class Words:
             sizes.append(len(line) - before)
         coded = pa.array(line, pa.large_binary()).dictionary_encode()
         langs = batch.column("lang").dictionary_encode()
+        self.coded, self.lang_names = coded.dictionary.cast(pa.binary()), langs.dictionary
         self.words = coded.dictionary.to_pylist()
         self.index = coded.indices.to_numpy().astype(np.int64)
         self.hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64)
@@ -65,8 +68,10 @@ class Words:
             whole = whole[:len(key)] & self.is_word[n:]
             yield key, whole
 
-    def text(self, start: int, size: int) -> str:
-        return b" ".join(self.words[i] for i in self.index[start:start + size]).decode()
+    def texts(self, places: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
+        """The languages and the texts of the phrases of ``size`` words at ``places``."""
+        words = [self.coded.take(pa.array(self.index[places + i])) for i in range(size)]
+        return self.lang_names.take(pa.array(self.lang[places])), pc.binary_join_element_wise(*words, b" ").cast(pa.string())
 
     def candidates(self, frequent: np.ndarray, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each number of words: that number, the hashes, and at which places the phrase's parts are all frequent.
@@ -116,16 +121,15 @@ def first_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in text_slices(b, _TEXT_AT_ONCE)):
             found = Words(part)
-            langs, phrases = list(found.langs), [""] * len(found.langs)
+            texts = [(found.lang_names, pa.array([""] * len(found.langs), pa.string()))]
             for size, (key, whole) in enumerate(found.phrases(most_words), 1):
                 places, n = _distinct(key, np.nonzero(whole)[0])
                 if size == 1:
                     keys, times = key[places].view(np.int64), n
-                places = places[n >= least]
-                langs += [found.langs[i] for i in found.lang[places]]
-                phrases += [found.text(at, size) for at in places]
+                texts.append(found.texts(places[n >= least], size))
+            langs, phrases = (pa.concat_arrays(c) for c in zip(*texts))
             columns = [(pa.array(keys), pa.nulls(len(langs), pa.int64())), (pa.array(times), pa.nulls(len(langs), pa.int64())),
-                       (pa.nulls(len(keys), pa.string()), pa.array(langs, pa.string())), (pa.nulls(len(keys), pa.string()), pa.array(phrases, pa.string()))]
+                       (pa.nulls(len(keys), pa.string()), langs), (pa.nulls(len(keys), pa.string()), phrases)]
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["key", "n", "lang", "phrase"])
 
     return stored(docs.mapInArrow(count, "key long, n long, lang string, phrase string"), "word-counts")
@@ -264,8 +268,7 @@ def count_phrases(docs: DataFrame, most_words: int, least: int, trie_phrases: in
                 state = t.step(state[:len(key)], word[size - 1:])
                 totals += np.bincount(t.number[state], minlength=len(totals))
                 rest, n = _distinct(key, np.nonzero(passed & (state == 0))[0])
-                yield pa.RecordBatch.from_arrays([pa.array([found.langs[i] for i in found.lang[rest]], pa.string()),
-                                                  pa.array([found.text(at, size) for at in rest], pa.string()), pa.array(n)], ["lang", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays([*found.texts(rest, size), pa.array(n)], ["lang", "phrase", "n"])
             if limit and len(none := np.nonzero(found.is_word & (start == 0))[0]):
                 langs, n = np.unique(found.lang[none], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([found.langs[i] for i in langs], pa.string()), pa.array([""] * len(n), pa.string()), pa.array(n)],
@@ -328,7 +331,10 @@ def collocations(docs: DataFrame, most: int = 2000, most_words: int = 3, least:
     longer = reduce(DataFrame.unionByName, map(inside, range(2, most_words)), phrases.where("false"))
     longest = longer.groupBy("lang", "phrase").agg(F.max("a").alias("inside"))
     kept = scored.join(longest, ["lang", "phrase"], "left").where(F.col("inside").isNull() | (2 * F.col("inside") < F.col("cut.a")))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # The best of each language are among the best of its parts, so no task ranks all phrases of a language.
+    ranked = kept
+    for part in ([F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))], []):
+        best = Window.partitionBy("lang", *part).orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return ranked.join(whole.select("lang", "n"), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "cut.a", "cut.l", "cut.r", "n", "cut.score")
