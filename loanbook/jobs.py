@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import facts as FX
-from loanbook.plans import arrears, flows, hindsight, loads, losses, measures, quality, reports, summaries, trends
+from loanbook.plans import arrears, flows, hindsight, loads, losses, measures, quality, reports, retention, summaries, trends
 from loanbook.plans.mart import MartFrames
 from loanbook.session import new_run_dir
 from loanbook.sources.raw import read_sources as _read_sources
@@ -181,6 +181,8 @@ def snapshot_completeness(spark: SparkSession, source_dir: str, dates: Sequence[
 
 arrears_oldest_first = _report(arrears.arrears_oldest_first)
 time_to_default = _report(arrears.time_to_default)
+borrower_retention = _report(retention.borrower_retention)
+reconcile_collections = _report(flows.reconcile_collections)
 
 
 def borrowers_by_gender_from_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -148,3 +148,29 @@ def officer_vintage_curves(m: MartFrames) -> DataFrame:
             .select("v.officer_code", "v.cohort", "v.months_on_book", "loans", "disbursed_amount", "reached_amount",
                     "live_loans", "outstanding", "par30_outstanding", "lost_amount",
                     safe_divide(F.col("par30_outstanding"), F.col("reached_amount")).alias("par30_to_disbursed")))
+
+
+def reconcile_collections(m: MartFrames) -> DataFrame:
+    """Every payment of the ledger by branch and outcome: counted in the instalment fact, or the first reason why not.
+
+    repeated_postings are rows beyond the first of their receipt; the ledger holds them as they came. Postings
+    are summed per loan and due date before they meet loans and schedules.
+    """
+    cfg = m.cfg
+    end = F.lit(cfg.installment_end)
+    receipts = m.source("repayment").groupBy("receipt_id", "loan_id", "due_date", (F.col("paid_date") > end).alias("is_late")).agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("principal_paid").alias("principal"))
+    repeated = F.col("postings") - 1
+    sums = receipts.groupBy("loan_id", "due_date", "is_late").agg(
+        F.sum("postings").alias("postings"), msum("principal").alias("principal"), F.sum(repeated).alias("repeated_postings"),
+        F.sum(F.col("principal") / F.col("postings") * repeated).cast("decimal(29,4)").alias("repeated_principal"))
+    loans = m.source("loan").select("loan_id", F.lit(True).alias("is_known"), F.col("status").isin(*cfg.flow_statuses).alias("in_scope"))
+    lines = m.source("schedule").select("loan_id", "due_date", F.lit(True).alias("is_scheduled")).distinct()
+    outcome = (F.when(F.col("is_known").isNull(), "unknown_loan").when(~F.coalesce("in_scope", F.lit(False)), "out_of_scope")
+               .when(F.col("is_late"), "after_cutoff").when(F.col("due_date").isNull(), "no_due_date")
+               .when(~F.col("due_date").between(F.lit(cfg.installment_start), end), "outside_period")
+               .when(F.col("is_scheduled").isNull(), "unscheduled").otherwise("counted"))
+    return sums.join(loans, "loan_id", "left").join(lines, ["loan_id", "due_date"], "left").groupBy(
+        F.substring("loan_id", 1, 3).alias("branch_code"), outcome.alias("outcome")).agg(
+        F.sum("postings").alias("postings"), msum("principal").alias("principal"), F.sum("repeated_postings").alias("repeated_postings"),
+        msum("repeated_principal").alias("repeated_principal"))
