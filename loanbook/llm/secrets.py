@@ -28,28 +28,41 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-
 CLASSES = (("^[0-9a-fA-F]+$", 2.9), ("^[A-Za-z0-9]+$", 3.6), ("^[A-Za-z0-9+/_=-]+$", 3.7))
 #: Strings that look random but give nothing away: examples, runs of the alphabet or of digits.
 ALLOWED = ("(?i)example|sample|placeholder|dummy|xxxx", "(?i)abcdefgh|01234567|12345678")
-#: Parts of a string that are no secret, whatever stands beside them: UUIDs, words of paths and names, the sign after a name.
+#: Parts of a string that are no secret, whatever stands beside them: UUIDs, words of paths and names, numbers, the sign after a name.
 PLAIN_PARTS = (
     r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Z]{3,15}|[A-Za-z][a-z]{2,14})(?:[A-Z][a-z]{1,14}){0,3}[0-9]{0,4})(?![A-Za-z0-9])|=+(?=[^=])"
+    r"|(?:[A-Z]{3,15}|[A-Za-z][a-z]{2,14})(?:[A-Z][a-z]{1,14}){0,3}[0-9]{0,4}|[0-9]{6,})(?![A-Za-z0-9])|=+(?=[^=])"
 )
 KINDS = ("assign", "access", "hex", "entropy")
 
 
+_SPANS = "array<struct<start:int,kind:int,end:int>>"
+_AT_ONCE = 256
+
+
 def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
-    """The matches of ``pattern`` that pass ``keep``, as (start, kind, end) in code points."""
+    """The matches of ``pattern`` that pass ``keep``, as (start, kind, end) in code points.
+
+    Findings are gathered in small blocks, so that adding one does not copy all before it.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern)
+    none = F.array().cast(_SPANS)
+
+    def place(acc: Column, x: Column) -> Column:
+        start = acc["at"] + F.length(x["gap"])
+        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
+        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+        full = F.size(acc["block"]) >= _AT_ONCE
+        block = F.when(full, none).otherwise(acc["block"])
+        return F.struct(end.alias("at"), F.when(x["hit"].isNotNull() & keep(x["hit"]), F.concat(block, span)).otherwise(block).alias("block"),
+                        F.when(full, F.concat(acc["blocks"], F.array(acc["block"]))).otherwise(acc["blocks"]).alias("blocks"))
+
     placed = F.aggregate(
         F.arrays_zip(between.alias("gap"), found.alias("hit")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))).alias("at"),
-            F.when(x["hit"].isNotNull() & keep(x["hit"]), F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
-                (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"))))).otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(F.rlike(text, F.lit(pattern)), placed).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
+        F.struct(F.lit(0).alias("at"), none.alias("block"), F.array().cast(f"array<{_SPANS}>").alias("blocks")), place,
+        lambda acc: F.flatten(F.concat(acc["blocks"], F.array(acc["block"]))))
+    return F.when(F.rlike(text, F.lit(pattern)), placed).otherwise(none)
 
 
 def window_entropy(value: Column, width: int) -> Column:
@@ -66,35 +79,37 @@ def window_entropy(value: Column, width: int) -> Column:
 
     first = value.substr(F.lit(1), F.lit(width))
     start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda acc, c: acc + weight(count(first, c)))
-    steps = F.when(F.length(value) > width, F.sequence(F.lit(1), F.length(value) - width)).otherwise(F.array().cast("array<int>"))
-
-    def step(acc: Column, i: Column) -> Column:
-        left, entered = value.substr(i, F.lit(1)), value.substr(i + width, F.lit(1))
-        window, rest = value.substr(i, F.lit(width)), value.substr(i + 1, F.lit(width - 1))
+    def step(acc: Column, entered: Column) -> Column:
+        window, rest = acc["window"], acc["window"].substr(2, width - 1)
+        left = window.substr(1, 1)
         now = (acc["now"] - weight(count(window, left)) + weight(count(rest, left))
                - weight(count(rest, entered)) + weight(count(rest, entered) + 1))
-        return F.struct(now.alias("now"), F.least(acc["least"], now).alias("least"))
+        return F.struct(F.concat(rest, entered).alias("window"), now.alias("now"), F.least(acc["least"], now).alias("least"))
 
-    least = F.aggregate(steps, F.struct(start.alias("now"), start.alias("least")), step, lambda acc: acc["least"])
+    # The string is split into characters once; each step sees only the window and the character that enters it.
+    entering = F.slice(F.split(value, ""), F.lit(width + 1), F.length(value) - width)
+    least = F.aggregate(entering, F.struct(first.alias("window"), start.alias("now"), start.alias("least")), step, lambda acc: acc["least"])
     return F.log2(F.lit(float(width))) - least / width
 
 
 def random_looking(value: Column, width: int = 20, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Whether a candidate string has a random part and matches no allow-list pattern.
+    """Whether a candidate string has a random part.
 
-    What is left between its plain parts is random if it has a letter and a digit and passes its class's entropy threshold.
+    What is left between its plain parts is random if it has a letter and a digit, passes its class's entropy threshold
+    and matches no allow-list pattern. Harmless words beside a secret do not hide it.
     """
     def random(part: Column) -> Column:
         threshold = F.lit(None).cast("double")
         for pattern, bits in reversed(CLASSES):
             threshold = F.when(F.rlike(part, F.lit(pattern)), F.lit(bits)).otherwise(threshold)
-        return F.rlike(part, F.lit("[0-9]")) & F.rlike(part, F.lit("[A-Za-z]")) & (window_entropy(part, width) >= threshold)
+        harmless = F.lit(False)
+        for pattern in allowed:
+            harmless = harmless | F.rlike(part, F.lit(pattern))
+        return (F.rlike(part, F.lit("[0-9]")) & F.rlike(part, F.lit("[A-Za-z]")) & ~harmless
+                & (window_entropy(part, width) >= threshold))
 
-    harmless = F.lit(False)
-    for pattern in allowed:
-        harmless = harmless | F.rlike(value, F.lit(pattern))
     parts = F.regexp_extract_all(F.regexp_replace(value, F.lit(PLAIN_PARTS), F.lit(" ")), F.lit(f"[^ ]{{{width},}}"), F.lit(0))
-    return ~harmless & F.exists(parts, random)
+    return F.exists(parts, random)
 
 
 def secret_spans(text: Column) -> Column:
@@ -118,7 +133,10 @@ def spans_text(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """The findings in each row of ``docs`` (doc_id, text): doc_id, text and spans."""
+    """The findings in each row of ``docs`` (doc_id, text): doc_id, text and spans.
+
+    Repeated rows each have a result, other columns are ignored, and an empty table gives an empty one.
+    """
     return docs.select("doc_id", "text", secret_spans(F.col("text")).alias("spans"))
 
 
