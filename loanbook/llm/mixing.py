@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
 Blocks of equal numbers of words are allocated to the sources by highest quotients
-``votes / (2k - 1)``, a source's votes being its target. A source then fills its integer quota from
-its own documents in seeded order: whole passes first, then words from the front of the line. The
-line is cut into shards by the same seeded hash, and each shard starts where those before it end, so
-that a source gets its quota however thinly its documents are spread.
+``votes / (2k - 1)``, a source's votes being its target. Documents are dealt to shards by a seeded hash,
+and each shard has its part of a source's blocks, in proportion to the source's words there. Parts are
+rounded as running totals, so that they add up to the source's blocks however thinly its documents are
+spread. In each shard a source fills its part in seeded order: whole passes first, then words from the
+front of the line.
 
 Only quotients that can decide a seat are listed. With ``n`` sources, the divisor
 ``votes / (blocks - n/2)`` hands out no more blocks than there are and ``votes / (blocks + n/2)``
@@ -86,16 +87,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     quotas = (sources.alias("s").join(quotas.alias("q"), F.col("s.source").eqNullSafe(F.col("q.source")))
               .select("s.source", "source_size", "target",
                       F.least(F.col("quota") * block_words, F.floor(F.col("source_size") * most)).alias("words")))
-    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (rows.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
-             .withColumn("ahead", F.coalesce(F.sum("cell_size").over(earlier), F.lit(0))))
-    cells = stored(cells.alias("c").join(quotas.alias("q"), F.col("c.source").eqNullSafe(F.col("q.source")))
-                   .select("shard", "c.source", "ahead", "source_size", "target", "words"), "mix-cells")
+    until = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = rows.groupBy("shard", "source").agg(F.sum("size").alias("cell_size")).withColumn("reached", F.sum("cell_size").over(until))
+    cells = cells.alias("c").join(quotas.alias("q"), F.col("c.source").eqNullSafe(F.col("q.source"))).select(
+        "shard", "c.source", "cell_size", "reached", "source_size", "target", F.coalesce("words", F.lit(0)).cast("decimal(19,0)").alias("words"))
+    # Decimals, since these products can pass 64 bits.
+    part = lambda until: F.coalesce(F.expr(f"(words * cast({until} as decimal(19,0))) div nullif(source_size, 0)"), F.lit(0))
+    cells = stored(cells.select("shard", "source", "cell_size", "source_size", "target",
+                                (part("reached") - part("reached - cell_size")).alias("quota")), "mix-cells")
 
     line = Window.partitionBy("r.shard", "r.source").orderBy("line", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("ahead") + F.coalesce(F.sum("size").over(line), F.lit(0))
-    passes = F.coalesce(F.floor(F.try_divide("words", "source_size")), F.lit(0))
-    rest = F.col("words") - passes * F.col("source_size")
+    before = F.coalesce(F.sum("size").over(line), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide("quota", "cell_size")), F.lit(0))
+    rest = F.col("quota") - passes * F.col("cell_size")
     same = (F.col("r.shard") == F.col("c.shard")) & F.col("r.source").eqNullSafe(F.col("c.source"))
     return (rows.alias("r").join(cells.alias("c"), same)
             .select("doc_id", "r.source", "size", "source_size", "target",
