@@ -114,22 +114,31 @@ def robust_estimates(rows: DataFrame, core: float = 0.75, steps: int = 4) -> Dat
 
 
 def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, accepted: float = 0.99999,
-          least_peers: int = 200) -> DataFrame:
+          half_trusted: int = 200) -> DataFrame:
     """Judge each row of ``docs`` (doc_id, text, lang, source) by its text.
 
     Returns doc_id, the statistics of ``text_statistics``, base_failed, distance (squared, null where
     base_failed) and kept. A document is compared with those of its language and source that pass the
-    fixed rules; sources with fewer than ``least_peers`` of them are taken together by language. Null
-    languages and sources are values like any other.
+    fixed rules, and with all of its language. The more documents its source has, the more its own
+    distance counts: half with ``half_trusted`` of them. Null languages and sources are values like any
+    other; repeated rows each have a result and count each time, and an empty table gives an empty one.
     """
     counts = stored(text_statistics(docs.select("doc_id", "text", "lang", "source")).withColumn(
         "base_failed", (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))), "statistics")
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("-"))
     rows = counts.withColumn("own", F.to_json(F.array(name("lang"), name("source")))).withColumn("wider", F.to_json(F.array(name("lang"))))
-    large = rows.where("not base_failed").groupBy("own").count().where(F.col("count") >= least_peers).select("own", F.lit(True).alias("large"))
-    rows = rows.join(stored(large, "large-groups"), "own", "left").withColumn("peers", F.when(F.col("large"), F.col("own")).otherwise(F.col("wider")))
-    rows = stored(rows.select(*counts.columns, "peers", *[F.when(~F.col("base_failed"), F.expr(x)).alias(f"x_{i}") for i, (x, _) in enumerate(STATISTICS.values())]), "vectors")
-    estimates = robust_estimates(rows.where("not base_failed").select("peers", *[f"x_{i}" for i in range(len(STATISTICS))]))
-    judged = rows.join(estimates, "peers", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    vector = [f"x_{i}" for i in range(len(STATISTICS))]
+    rows = stored(rows.select(*counts.columns, "own", "wider", *[
+        F.when(~F.col("base_failed"), F.expr(x)).alias(v) for v, (x, _) in zip(vector, STATISTICS.values())]), "vectors")
+    passed = rows.where("not base_failed").select(F.explode(F.array("own", "wider")).alias("peers"), *vector)
+    estimates = stored(robust_estimates(passed).join(passed.groupBy("peers").agg(F.count(F.lit(1)).alias("n")), "peers"), "peer-estimates")
+
+    def measured(df: DataFrame, peers: str) -> DataFrame:
+        far = df.join(estimates.withColumnRenamed("peers", peers), peers, "left")
+        return far.select(*df.columns, _distance().alias(f"{peers}_distance"), F.col("n").alias(f"{peers}_n"))
+
+    trust = F.col("own_n") / (F.col("own_n") + half_trusted)
+    distance = trust * F.col("own_distance") + (1 - trust) * F.col("wider_distance")
+    judged = measured(measured(rows, "own"), "wider").withColumn("distance", F.when(~F.col("base_failed"), distance))
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square(accepted, len(STATISTICS)))
     return judged.select(*[c for c in counts.columns if c not in ("lang", "source")], "distance", F.coalesce(kept, F.lit(False)).alias("kept"))
