@@ -38,12 +38,13 @@ class ToxicWords:
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = 8000, prior: float = 0.05, least_z: float = 3.0,
-        least_texts: int = 3, vocabulary: int = 20_000) -> ToxicWords:
+        least_texts: int = 3) -> ToxicWords:
     """Learn word scores from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    About ``rows`` labelled documents of each class are used, chosen by a hash of their id, and at
-    most ``vocabulary`` words kept, the surest first. The prior weighs ``prior`` times as much as the counts. A word counts once for each text, and texts that
-    share their rarest-looking words count as one, so that copies of a text prove nothing.
+    About ``rows`` labelled documents of each class are used, chosen by a hash of their id. The prior
+    weighs ``prior`` times as much as the counts. A word counts once for each text, and texts that agree on
+    the four words of lowest hash count as one, so that copies of a text prove nothing: near copies nearly
+    always agree on them, and different texts do not. Equal rows give the same model in any order.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     classes = dict(known.groupBy("toxic").count().collect())
@@ -53,10 +54,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 8000, prior: float = 0.0
     split = (docs.join(F.broadcast(chosen), "doc_id").where("text is not null")
              .select("toxic", F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("words"))
              .select("toxic", F.size("words").alias("n"), F.array_distinct("words").alias("words")))
-    mark = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(F.lit(1), w))), 1, 1)
-    rare = F.slice(F.array_sort(F.transform(F.filter("words", lambda w: F.length(w) > 7), lambda w: F.xxhash64(w))), 1, 1)
-    texts = stored(split.withColumn("copies", F.xxhash64(F.when(F.size(rare) > 0, rare).otherwise(mark))), "labelled-words")
-    one = texts.groupBy("copies", "toxic").agg(F.min_by("words", "n").alias("words"), F.min("n").alias("n"))
+    lowest = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 4)
+    texts = split.withColumn("copies", F.xxhash64(lowest))
+    one = texts.groupBy("copies", "toxic").agg(F.min(F.struct("n", F.array_sort("words").alias("words"))).alias("first")).select("toxic", "first.*")
     one = stored(one, "labelled-texts")
     totals = {r["toxic"]: (r["texts"], r["words"], r["distinct"]) for r in one.groupBy("toxic").agg(
         F.count(F.lit(1)).alias("texts"), F.sum("n").alias("words"), F.sum(F.size("words")).alias("distinct")).collect()}
@@ -69,7 +69,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 8000, prior: float = 0.0
     a, b = F.col("y1") + base, F.col("y0") + base
     odds = F.log(a / (n1 + mass - a)) - F.log(b / (n0 + mass - b))
     sure = (counts.withColumn("odds", odds).withColumn("z", odds / F.sqrt(1 / a + 1 / b))
-            .where((F.col("z") >= least_z) & (F.col("y1") >= least_texts)).orderBy(F.desc("z"), "word").limit(vocabulary).collect())
+            .where((F.col("z") >= least_z) & (F.col("y1") >= least_texts)).orderBy(F.desc("z"), "word").collect())
     rate = sum(r["y1"] for r in sure) / max(words1, 1)
     clean = sum(r["y1"] / max(words1, 1) * math.exp(-r["odds"]) for r in sure)
     cost = math.log((1 - min(clean, 0.5)) / (1 - min(rate, 0.6)))
@@ -132,6 +132,9 @@ def toxic_passages(text: Column, model: ToxicWords, significance: float = 0.05)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords) -> DataFrame:
-    """doc_id, score and passages of each row of ``docs`` (doc_id, text)."""
+    """doc_id, score and passages of each row of ``docs`` (doc_id, text).
+
+    Repeated rows each have a result, other columns are ignored, and an empty table gives an empty one.
+    """
     workers_import_this(docs.sparkSession)
     return docs.select("doc_id", toxic_passages(F.col("text"), model).alias("found")).select("doc_id", "found.*")
