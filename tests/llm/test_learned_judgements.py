@@ -23,11 +23,11 @@ def test_one_more_document_hardly_moves_a_verdict(spark):
 
 def test_texts_that_share_a_word_are_all_learned_from(spark):
     rng = random.Random(9)
-    toxic = [(i, f"extraordinarily {_text(rng)} vileword{"abc"[i % 3]}") for i in range(60)]
-    clean = [(100 + i, f"extraordinarily {_text(rng)}") for i in range(60)]
-    copies = [(200 + i, f"{clean[0][1]} repeatedword") for i in range(60)]
+    toxic = [(i, f"extraordinarily {_text(rng)} vileword{"abc"[i % 3]}") for i in range(120)]
+    clean = [(1000 + i, f"extraordinarily {_text(rng)}") for i in range(120)]
+    copies = [(2000 + i, f"{clean[0][1]} repeatedword") for i in range(60)]
     docs = spark.createDataFrame(toxic + clean + copies, "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i < 100 or i >= 200)) for i, _ in toxic + clean + copies], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, int(i < 1000 or i >= 2000)) for i, _ in toxic + clean + copies], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
     assert {"vileworda", "vilewordb", "vilewordc"} <= set(model.scores) and "repeatedword" not in model.scores
     assert toxicity.fit(docs.repartition(7), labels.repartition(3)) == model
