@@ -32,6 +32,9 @@ STATISTICS = {
 }
 
 
+_FEW_GROUPS = 100_000
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Replace text by n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
@@ -90,21 +93,26 @@ def _distance() -> Column:
     return reduce(add, [y * y for y in solved])
 
 
+def _with_peers(rows: DataFrame, groups: DataFrame, peers: str = "peers", how: str = "inner") -> DataFrame:
+    """``rows`` with what the stored table ``groups`` says of their group, without dealing them by group while groups are few."""
+    return rows.join(F.broadcast(groups) if groups.count() <= _FEW_GROUPS else groups, peers, how)
+
+
 def robust_estimates(rows: DataFrame, core: float = 0.75, steps: int = 4) -> DataFrame:
     """Minimum-covariance-determinant estimates of x_0, x_1 ... for each peers value of ``rows``."""
     n = len(STATISTICS)
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
     medians = stored(rows.groupBy("peers").agg(*[F.percentile_approx(f"x_{i}", 0.5).alias(f"m_{i}") for i in range(n)]), "medians")
-    deviations = rows.join(medians, "peers").groupBy("peers").agg(
+    deviations = _with_peers(rows, medians).groupBy("peers").agg(
         *[F.percentile_approx(F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")), 0.5).alias(f"d_{i}") for i in range(n)])
     start = medians.join(deviations, "peers")
     for i, j in pairs:
         start = start.withColumn(f"c_{i}_{j}", (1.4826 * F.col(f"d_{i}")) ** 2 if i == j else F.lit(0.0))
     estimates = stored(_factored(start, F.lit(1.0)), "estimates")
     for _ in range(steps):
-        measured = rows.join(estimates, "peers").select("peers", *[f"x_{i}" for i in range(n)], _distance().alias("distance"))
+        measured = _with_peers(rows, estimates).select("peers", *[f"x_{i}" for i in range(n)], _distance().alias("distance"))
         limits = stored(measured.groupBy("peers").agg(F.percentile_approx("distance", core).alias("limit")), "limits")
-        near = measured.join(limits, "peers").where(F.col("distance") <= F.col("limit"))
+        near = _with_peers(measured, limits).where(F.col("distance") <= F.col("limit"))
         moments = near.groupBy("peers").agg(
             F.max("limit").alias("limit"), *[F.avg(f"x_{i}").alias(f"m_{i}") for i in range(n)],
             *[F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i, j in pairs])
@@ -134,7 +142,7 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, ac
     estimates = stored(robust_estimates(passed).join(passed.groupBy("peers").agg(F.count(F.lit(1)).alias("n")), "peers"), "peer-estimates")
 
     def measured(df: DataFrame, peers: str) -> DataFrame:
-        far = df.join(estimates.withColumnRenamed("peers", peers), peers, "left")
+        far = _with_peers(df, estimates.withColumnRenamed("peers", peers), peers, "left")
         return far.select(*df.columns, _distance().alias(f"{peers}_distance"), F.col("n").alias(f"{peers}_n"))
 
     trust = F.col("own_n") / (F.col("own_n") + half_trusted)
