@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.config import MartConfig
@@ -21,6 +21,7 @@ from loanbook.operators.latest import asc_nulls_last, desc_nulls_last
 from loanbook.operators.positions import live_grid, positions_of
 from loanbook.plans.facts import latest_application, loan_positions
 from loanbook.plans.mart import MartFrames
+from loanbook.session import reliable_checkpoint
 
 SUM = "decimal(29,4)"
 RUNNING_STATUS = "DC"
@@ -195,6 +196,76 @@ def snapshot_completeness(m: MartFrames, dates: Sequence[date], lags: Sequence[i
 
 # ---------------------------------------------------------------- officer at the time
 
+def granting_officers(application: DataFrame, started: DataFrame) -> DataFrame:
+    """The officer (granting) of the version in force at each application_id and effective_date of ``started``."""
+    order = [*desc_nulls_last(F.col("validated_at")), *[k for c in ("officer_code", "product_code", "member_code")
+                                                        for k in asc_nulls_last(F.col(c))]]
+    ranked = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(order)], "officer_code")
+    # The best version of each day is enough, and bounds what one application brings to the join.
+    versions = (application.where("application_id is not null and validated_at is not null")
+                .groupBy("application_id", F.to_date("validated_at").alias("day")).agg(F.min(ranked).alias("version")))
+    return (started.join(versions, "application_id").where("day <= effective_date")
+            .groupBy("application_id", "effective_date").agg(F.min("version")["officer_code"].alias("granting")))
+
+
+def positions_on_days(days: DataFrame, schedule: DataFrame, repayment: DataFrame, tolerance) -> DataFrame:
+    """Outstanding and days_past_due of each (loan_id, day) of ``days``, which may differ from loan to loan.
+
+    Balances of an instalment hold from one payment day to the next, so only those that are unpaid on a wanted day are matched with it.
+    """
+    wanted = days.select("loan_id").distinct()
+    lines = schedule.join(wanted, "loan_id", "left_semi").groupBy("loan_id", "due_date").agg(F.sum("principal").alias("due"))
+    paid = (repayment.join(wanted, "loan_id", "left_semi").groupBy("loan_id", "due_date", F.col("paid_date").alias("day"))
+            .agg(F.sum("principal_paid").alias("paid")))
+    # What was paid by each day, over the payment days and the wanted days of a loan together.
+    until = Window.partitionBy("loan_id").orderBy("day", "is_wanted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = paid.groupBy("loan_id", "day").agg(F.sum("paid").alias("paid")).withColumn("is_wanted", F.lit(False))
+    totals = (by_day.unionByName(days.select("loan_id", "day", F.lit(True).alias("is_wanted")), allowMissingColumns=True)
+              .withColumn("paid", F.coalesce(F.sum("paid").over(until), F.lit(0))).where("is_wanted").select("loan_id", "day", "paid"))
+
+    changes = lines.select("loan_id", "due_date", F.lit(None).cast("date").alias("day"), "due").unionByName(
+        paid.where("due_date is not null"), allowMissingColumns=True)
+    line = Window.partitionBy("loan_id", "due_date").orderBy(F.col("day").asc_nulls_first())
+    held = changes.select("loan_id", "due_date", F.greatest("day", "due_date").alias("since"), F.lead("day").over(line).alias("next"),
+                          F.sum("due").over(line).alias("due"), F.coalesce(F.sum("paid").over(line), F.lit(0)).alias("paid"))
+    unpaid = held.where((F.col("due") - F.col("paid") > F.lit(tolerance)) & (F.col("next").isNull() | (F.col("since") < F.col("next"))))
+    oldest = (unpaid.join(days, "loan_id").where((F.col("since") <= F.col("day")) & (F.col("next").isNull() | (F.col("day") < F.col("next"))))
+              .groupBy("loan_id", "day").agg(F.min("due_date").alias("oldest")))
+    principal = lines.groupBy("loan_id").agg(F.sum("due").alias("principal"))
+    return (totals.join(principal, "loan_id", "left").join(oldest, ["loan_id", "day"], "left")
+            .select("loan_id", "day", (F.coalesce("principal", F.lit(0)) - F.col("paid")).cast(SUM).alias("outstanding"),
+                    F.coalesce(F.datediff("day", "oldest"), F.lit(0)).alias("days_past_due")))
+
+
+def officer_handovers(m: MartFrames) -> DataFrame:
+    """For each officer: loans granted, loans taken over from others after disbursement, and how many of those were already late.
+
+    Officers who take over mostly late loans work as a recovery desk, whatever they are declared to be. A loan is handed over
+    when a later version of its application names another officer than the version before it.
+    """
+    end, cfg = F.lit(m.cfg.installment_end), m.cfg
+    loans = m.source("loan").where(F.col("status").isin(*cfg.flow_statuses) & (F.col("effective_date") <= end)).select(
+        "loan_id", "application_id", "effective_date")
+    versions = (m.source("application").where(F.col("application_id").isNotNull() & F.col("officer_code").isNotNull() & (F.to_date("validated_at") <= end))
+                .groupBy("application_id", "validated_at").agg(F.min("officer_code").alias("officer_code")))
+    before = F.lag("officer_code").over(Window.partitionBy("application_id").orderBy("validated_at"))
+    moves = versions.withColumn("before", before).where(F.col("before") != F.col("officer_code")).select(
+        "application_id", "officer_code", F.to_date("validated_at").alias("day"))
+    handed = reliable_checkpoint(loans.join(moves, "application_id").where("day > effective_date").select("loan_id", "officer_code", "day"))
+    positions = positions_on_days(handed.select("loan_id", "day").distinct(), m.source("schedule"), m.source("repayment"), cfg.unpaid_tolerance)
+    taken = handed.join(positions, ["loan_id", "day"]).groupBy("officer_code").agg(
+        F.count(F.lit(1)).alias("handovers"), F.sum("outstanding").cast(SUM).alias("handover_outstanding"),
+        F.count_if(F.col("days_past_due") > cfg.par_thresholds[0]).alias("late_handovers"))
+
+    started = loans.where("application_id is not null").groupBy("application_id", "effective_date").agg(F.count(F.lit(1)).alias("loans"))
+    granted = (granting_officers(m.source("application"), started.select("application_id", "effective_date"))
+               .join(started, ["application_id", "effective_date"]).groupBy(F.col("granting").alias("officer_code"))
+               .agg(F.sum("loans").alias("granted_loans")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return (m.dim_officer.select("officer_code", "officer_type").join(granted, "officer_code", "left").join(taken, "officer_code", "left")
+            .select("officer_code", "officer_type", count("granted_loans"), count("handovers"), "handover_outstanding", count("late_handovers")))
+
+
 def risk_by_granting_officer(m: MartFrames) -> DataFrame:
     """Outstanding and PAR 30 per snapshot by the officer of the application version in force at disbursement.
 
@@ -203,15 +274,8 @@ def risk_by_granting_officer(m: MartFrames) -> DataFrame:
     """
     cfg = m.cfg
     positions = loan_positions(m.src, cfg.snapshot_dates, cfg, keep=("application_id", "effective_date"))
-    order = [*desc_nulls_last(F.col("validated_at")), *[k for c in ("officer_code", "product_code", "member_code")
-                                                        for k in asc_nulls_last(F.col(c))]]
-    ranked = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(order)], "officer_code")
-    # The best version of each day is enough, and bounds what one application brings to the join.
-    versions = (m.source("application").where("application_id is not null and validated_at is not null")
-                .groupBy("application_id", F.to_date("validated_at").alias("day")).agg(F.min(ranked).alias("version")))
     started = m.source("loan").where("application_id is not null").select("application_id", "effective_date").distinct()
-    granted = (started.join(versions, "application_id").where("day <= effective_date")
-               .groupBy("application_id", "effective_date").agg(F.min("version")["officer_code"].alias("granting"))
+    granted = (granting_officers(m.source("application"), started)
                .select(F.concat_ws("|", "application_id", "effective_date").alias("grant"), "granting"))
     officers = m.source("officer").where("officer_code is not null").select(F.col("officer_code").alias("code")).distinct()
 
