@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import facts as FX
-from loanbook.plans import arrears, concentration, flows, hindsight, loads, losses, measures, quality, reports, retention, summaries, trends
+from loanbook.plans import arrears, by_loan, concentration, flows, hindsight, loads, losses, measures, quality, reports, retention, summaries, trends
 from loanbook.plans.mart import MartFrames
 from loanbook.session import new_run_dir
 from loanbook.sources.raw import read_sources as _read_sources
@@ -193,6 +193,14 @@ def borrowers_by_gender_from_summary(spark: SparkSession, source_dir: str) -> Da
     return summaries.summarise(cells, ["snapshot_id", "gender", "nature"])
 
 
+def collections_by_arrears_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both facts by loan, then report what loans of each arrears class paid in the year of each snapshot."""
+    folder = new_run_dir(spark, "by-loan")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = by_loan.store_by_loan(mart(spark, source_dir), folder, folder.rsplit("/", 1)[-1].replace("-", "_"), buckets)
+    return by_loan.collections_by_arrears_class(spark, tables)
+
+
 # ---------------------------------------------------------------- audits
 
 def audit_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
