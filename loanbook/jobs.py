@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.config import DEFAULT_CONFIG, MartConfig
 from loanbook.plans import facts as FX
-from loanbook.plans import arrears, by_loan, concentration, flows, hindsight, loads, losses, measures, quality, reports, retention, summaries, trends
+from loanbook.plans import (arrears, by_loan, concentration, flows, hindsight, loads, losses, measures, outlook, quality,
+                            reports, retention, summaries, trends)
 from loanbook.plans.mart import MartFrames
 from loanbook.session import new_run_dir
 from loanbook.sources.raw import read_sources as _read_sources
@@ -185,6 +186,7 @@ borrower_retention = _report(retention.borrower_retention)
 reconcile_collections = _report(flows.reconcile_collections)
 concentration_curve = _report(concentration.concentration_curve)
 officer_handovers = _report(hindsight.officer_handovers)
+late_loan_outlook = _report(outlook.late_loan_outlook)
 
 
 def borrowers_by_gender_from_summary(spark: SparkSession, source_dir: str) -> DataFrame:
