@@ -53,3 +53,17 @@ def dense_key(df: DataFrame, business_key: Sequence[str], key_name: str, key_typ
         numbered.withColumn(key_name, (offset + F.col("_pos") + 1).cast(key_type))
         .drop("_mid", "_part", "_pos")
     )
+
+
+def kept_key(df: DataFrame, business_key: Sequence[str], key_name: str, numbered: DataFrame, above: int = 0) -> DataFrame:
+    """Add ``key_name``: the number that a row's ``business_key`` has in ``numbered``, else a new one.
+
+    New numbers follow the largest in ``numbered``, or ``above`` if that is larger, in business-key order.
+    ``business_key`` must be unique in both tables and never null.
+    """
+    keys = list(business_key)
+    found = reliable_checkpoint(df.join(numbered.select(*keys, key_name), keys, "left"))
+    last = max(above, numbered.agg(F.max(key_name)).first()[0] or 0)
+    new = dense_key(found.where(F.col(key_name).isNull()).drop(key_name), keys, key_name, key_type="bigint")
+    new = new.withColumn(key_name, (F.col(key_name) + last).cast(numbered.schema[key_name].dataType))
+    return found.where(F.col(key_name).isNotNull()).unionByName(new)

@@ -7,7 +7,7 @@ codes and neutral labels.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,15 +69,19 @@ def dim_product(product: DataFrame) -> DataFrame:
     return conform_mart("dim_product", named.withColumn("segment", product_segment(F.col("product_name"))))
 
 
-def dim_officer(officer: DataFrame, branch: DataFrame, recovery_codes: Sequence[str]) -> DataFrame:
-    """Officers labelled ``GEST-nnn`` by code order, with a valid home branch, status and type."""
+def dim_officer(officer: DataFrame, branch: DataFrame, recovery_codes: Sequence[str],
+                number: Callable[..., DataFrame] = dense_key) -> DataFrame:
+    """Officers labelled ``GEST-nnn`` by their number, with a valid home branch, status and type.
+
+    ``number`` gives rows their numbers; by default they follow the codes' order.
+    """
     known = branch.select(F.col("branch_code").alias("_known")).distinct()
     base = (
         officer.where(F.col("officer_code").isNotNull())
         .groupBy("officer_code")
         .agg(F.min("branch_code").alias("branch_code"), F.min("departure_date").alias("departure_date"))
     )
-    keyed = dense_key(base, ["officer_code"], "officer_id")
+    keyed = number(base, ["officer_code"], "officer_id")
     out = (
         keyed.join(known, F.col("branch_code") == F.col("_known"), "left")
         .withColumn("branch_code", F.col("_known"))
@@ -92,11 +96,12 @@ def dim_officer(officer: DataFrame, branch: DataFrame, recovery_codes: Sequence[
 
 
 def dim_client(adherent: DataFrame, individual: DataFrame, company: DataFrame,
-               member_group: DataFrame) -> DataFrame:
+               member_group: DataFrame, number: Callable[..., DataFrame] = dense_key) -> DataFrame:
     """One row per typed member: nature by priority Individu, Entreprise, Groupe, and gender.
 
     The four tables are stacked and grouped once by member code (one shuffle,
-    pre-aggregated map-side), instead of three joins that each shuffle.
+    pre-aggregated map-side), instead of three joins that each shuffle. ``number`` is as in
+    :func:`dim_officer`.
     """
     none_ts = F.lit(None).cast("timestamp_ntz")
     none_s = F.lit(None).cast("string")
@@ -122,7 +127,7 @@ def dim_client(adherent: DataFrame, individual: DataFrame, company: DataFrame,
         .withColumn("joined_date", F.to_date("joined_at"))
         .withColumn("joined_year", F.year("joined_date"))
     )
-    keyed = dense_key(out, ["member_code"], "client_id")
+    keyed = number(out, ["member_code"], "client_id")
     return conform_mart("dim_client", keyed)
 
 

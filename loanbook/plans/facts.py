@@ -8,8 +8,9 @@ row with a NULL key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,11 +129,11 @@ def installment_rows(src: dict[str, DataFrame], dim_officer: DataFrame | None, c
     return _typed("fact_installment", rows)
 
 
-def fact_installment(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig) -> DataFrame:
+def fact_installment(src: dict[str, DataFrame], dim_officer: DataFrame, cfg: MartConfig,
+                     number: Callable[..., DataFrame] = partial(dense_key, key_type="bigint")) -> DataFrame:
     """Instalment flow: principal due and collected per loan and due date in the period."""
     rows = installment_rows(src, dim_officer, cfg)
-    return conform_mart("fact_installment",
-                        dense_key(rows, ["loan_id", "due_date_id"], "installment_id", key_type="bigint"))
+    return conform_mart("fact_installment", number(rows, ["loan_id", "due_date_id"], "installment_id"))
 
 
 def fiscal_windows(dim_snapshot: DataFrame) -> DataFrame:
