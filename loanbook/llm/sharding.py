@@ -56,8 +56,8 @@ def byte_balanced_shards(docs: DataFrame, shards: int, bundles: int = 256) -> Da
     """Put every row of ``docs`` (doc_id, text) into one of ``shards`` shards of nearly equal bytes.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 8), text_crc32, shard and slot, the row's
-    place in its shard, without gaps from 0. Equal texts share a shard; null texts form one group
-    and have the CRC-32 of an empty text. A group larger than a fair share gets a shard to itself.
+    place in its shard, without gaps from 0. Equal texts share a shard, and a null text counts as an
+    empty one. A group larger than a fair share gets a shard to itself.
     Repeated rows and repeated ids are placed like any other row; an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -67,7 +67,7 @@ def byte_balanced_shards(docs: DataFrame, shards: int, bundles: int = 256) -> Da
         "doc_id",
         (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("null")).alias("copies"),
+        F.md5(text).alias("copies"),
     ).withColumn("bundle", F.pmod(F.xxhash64("copies"), F.lit(parts)).cast("int")), "shard-sizes")
 
     total = rows.agg(F.sum("size")).first()[0] or 0
