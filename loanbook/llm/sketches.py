@@ -28,8 +28,8 @@ def with_sketch(df: DataFrame, text: str, name: str, keep_one_in: int = 4, shing
     hashed = df.withColumn(split, words(F.col(text))).withColumn(hashes, F.when(
         F.size(split) > 0, F.transform(runs, lambda i: F.xxhash64(F.slice(split, i, F.lit(shingle_words)))))
         .otherwise(F.array().cast("array<bigint>")))
-    limit = -(1 << 63) + (1 << 64) // keep_one_in
-    low = hashed.withColumn(kept, F.filter(hashes, lambda h: h < limit))
+    highest = -(1 << 63) + (1 << 64) // keep_one_in - 1
+    low = hashed.withColumn(kept, F.filter(hashes, lambda h: h <= highest))
     smallest = F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull())
     return low.withColumn(name, F.array_sort(F.array_distinct(F.when(F.size(kept) == 0, smallest).otherwise(F.col(kept))))).drop(
         split, hashes, kept)
