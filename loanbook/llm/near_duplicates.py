@@ -80,7 +80,8 @@ def links(fingerprints: DataFrame, most_bits: int, blocks: int = 6) -> DataFrame
             one, other = (F.shiftright(F.col(f"{side}.pivots{p}"), 8 * i).bitwiseAND(F.lit(255)) for side in "ab")
             near = near & (F.abs(one - other) <= most_bits)
     apart = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    pairs = keyed.alias("a").join(keyed.alias("b"), (F.col("a.key") == F.col("b.key"))
+    # Spark sees the size of the fingerprints alone, not of the rows that the keys make of them, and would broadcast these.
+    pairs = keyed.alias("a").hint("merge").join(keyed.alias("b"), (F.col("a.key") == F.col("b.key"))
                                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near & (apart <= most_bits))
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
