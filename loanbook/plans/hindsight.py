@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.config import MartConfig
-from loanbook.functions.dates import date_key, date_literal_array
+from loanbook.functions.dates import date_key
 from loanbook.functions.numeric import safe_divide
 from loanbook.operators.joins import lookup
 from loanbook.operators.latest import asc_nulls_last, desc_nulls_last
@@ -143,42 +143,55 @@ def snapshot_completeness(m: MartFrames, dates: Sequence[date], lags: Sequence[i
     """Outstanding and PAR 30 of the whole book at each date, as known ``lags`` days later and as known today.
 
     Every pair of a date and a lag is a view of the ledger: payments made by the date and keyed in
-    by the day the lag ends. The ledger is read once and summed per loan and due date for all views
-    together; only these sums are unfolded into views.
+    by the day the lag ends. The ledger is read once. A payment is described by the shortest lag that
+    shows it at each date, and payments of an instalment with the same description are summed, so that
+    what tasks hold of an instalment does not depend on the number of views.
     """
     ds, cfg = sorted(set(dates)), m.cfg
     views = [(i, lag) for i in range(len(ds)) for lag in (*lags, None)]
+    waits = sorted(set(lags))
 
-    def paid(i: int, lag: int | None):
-        counts = F.col("paid_date") <= F.lit(ds[i])
-        if lag is not None:
-            counts = counts & (F.to_date("entered_at") <= F.lit(ds[i] + timedelta(days=lag)))
-        return F.coalesce(F.sum(F.when(counts, F.col("paid"))), F.lit(0)).cast(SUM)
+    def shown_from(d: date):
+        """The place in ``waits`` of the shortest lag that shows a payment at ``d``; one more for today alone, null for never."""
+        longer = sum((F.when(F.to_date("entered_at") <= F.lit(d + timedelta(days=lag)), 0).otherwise(1) for lag in waits), F.lit(0))
+        return F.when(F.col("paid_date") <= F.lit(d), longer)
 
     none = F.lit(None)
-    ledger = (
-        m.source("schedule").select("loan_id", "due_date", F.col("principal").alias("due"), F.lit(1).alias("scheduled"),
-                                    none.cast("decimal(19,4)").alias("paid"), none.cast("date").alias("paid_date"),
-                                    none.cast("timestamp_ntz").alias("entered_at"))
+    instalments = (
+        m.source("schedule").select("loan_id", "due_date", F.col("principal").alias("due"), none.cast("decimal(19,4)").alias("paid"),
+                                    none.cast("array<int>").alias("shown"))
         .unionByName(m.source("repayment").select(
-            "loan_id", "due_date", none.cast("decimal(19,4)").alias("due"), F.lit(0).alias("scheduled"),
-            F.col("principal_paid").alias("paid"), "paid_date", "entered_at"))
+            "loan_id", "due_date", none.cast("decimal(19,4)").alias("due"), F.col("principal_paid").alias("paid"),
+            F.array(*[shown_from(d) for d in ds]).alias("shown")))
+        # Dealt out before they are summed: nearly every row is an instalment of its own, and a part of a file can hold millions.
+        .repartition("loan_id", "due_date")
+        .groupBy("loan_id", "due_date", "shown").agg(F.sum("due").alias("due"), F.sum("paid").alias("paid"))
         .groupBy("loan_id", "due_date")
-        .agg(F.coalesce(F.sum("due"), F.lit(0)).cast(SUM).alias("due"), F.max("scheduled").alias("scheduled"),
-             F.array(*[paid(i, lag) for i, lag in views]).alias("views"))
+        .agg(F.coalesce(F.sum("due"), F.lit(0)).cast(SUM).alias("due"), F.max(F.col("shown").isNull()).alias("scheduled"),
+             F.collect_list(F.when(F.col("shown").isNotNull() & F.col("paid").isNotNull(), F.struct("shown", F.col("paid").cast(SUM).alias("paid")))).alias("payments"))
     )
-    left = F.col("due") - F.col("paid")
-    as_of = F.element_at(date_literal_array(ds), F.floor(F.col("view") / (len(lags) + 1)).cast("int") + 1)
-    unpaid = (F.col("scheduled") == 1) & (F.col("due_date") <= as_of) & (left > F.lit(cfg.unpaid_tolerance))
-    loans = (ledger.select("loan_id", "due_date", "due", "scheduled", F.posexplode("views").alias("view", "paid"))
-             .groupBy("loan_id", "view")
-             .agg(F.sum(left).cast(SUM).alias("outstanding"), F.min(F.when(unpaid, F.col("due_date"))).alias("oldest")))
+    listed_views = F.array(*[F.struct(F.lit(i).alias("date_idx"), F.lit(len(waits) if lag is None else waits.index(lag)).alias("wait"))
+                             for i, lag in views])
+
+    def balance(view):
+        counted = lambda total, p: F.when(F.get(p["shown"], view["date_idx"]) <= view["wait"], total + p["paid"]).otherwise(total).cast(SUM)
+        return F.col("due") - F.aggregate("payments", F.lit(0).cast(SUM), counted)
+
+    late = lambda as_of, left: (F.col("scheduled") & (F.col("due_date") <= as_of) & (left > F.lit(cfg.unpaid_tolerance))
+                                & (F.datediff(as_of, "due_date") > cfg.par_thresholds[0]))
+    # All instalments of a loan meet in one task, so that a loan's sums for all views are held once.
+    left = instalments.repartition("loan_id").select(
+        "loan_id", "due_date", "scheduled", F.transform(listed_views, balance).alias("left"))
+    at = lambda v: F.get("left", F.lit(v))
+    loans = left.groupBy("loan_id").agg(F.array(*[
+        F.struct(F.sum(at(v)).cast(SUM).alias("outstanding"), F.max(late(F.lit(ds[i]), at(v))).alias("late"))
+        for v, (i, _) in enumerate(views)]).alias("views"))
     numbers = F.sequence(F.col("date_idx") * (len(lags) + 1), F.col("date_idx") * (len(lags) + 1) + len(lags))
-    live = live_grid(m.source("loan"), ds, cfg.live_statuses).select("loan_id", F.explode(numbers).alias("view"))
-    late = F.datediff(as_of, "oldest") > cfg.par_thresholds[0]
-    totals = (live.join(loans, ["loan_id", "view"], "left").withColumn("outstanding", F.coalesce("outstanding", F.lit(0)))
-              .groupBy("view").agg(F.sum("outstanding").cast(SUM).alias("outstanding"),
-                                   F.sum(F.when(late, F.col("outstanding"))).cast(SUM).alias("par30_amount")))
+    live = live_grid(m.source("loan"), ds, cfg.live_statuses).join(loans, "loan_id", "left").select("views", F.explode(numbers).alias("view"))
+    found = live.select("view", F.get("views", F.col("view")).alias("found")).select(
+        "view", F.coalesce("found.outstanding", F.lit(0)).alias("outstanding"), "found.late")
+    totals = found.groupBy("view").agg(F.sum("outstanding").cast(SUM).alias("outstanding"),
+                                       F.sum(F.when(F.col("late"), F.col("outstanding"))).cast(SUM).alias("par30_amount"))
 
     # One short row for each view; the view of today is the last of its date and goes to the others.
     listed = m.spark.createDataFrame([(v, ds[i], lag) for v, (i, lag) in enumerate(views)], "view int, snapshot_date date, lag_days int")

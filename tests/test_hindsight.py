@@ -82,6 +82,13 @@ def test_snapshot_as_known_later(book):
     assert rows[date(2014, 1, 1), 0] == (None,) * 6 and len(rows) == 4
 
 
+def test_views_of_the_ledger_are_not_summed_for_each_instalment(book):
+    out = hindsight.snapshot_completeness(book, [date(2024, 9, 30), date(2014, 1, 1)], [0, 2, 30, 60])
+    lines = out._jdf.queryExecution().executedPlan().toString().split("\n")
+    sums = [line.count("sum(") for line in lines if "Aggregate(keys=[loan_id" in line and "due_date" in line.split("functions=")[0]]
+    assert sums and max(sums) <= 2
+
+
 def test_risk_stays_with_the_granting_officer(book):
     rows = {r.officer_code: tuple(r)[2:] for r in hindsight.risk_by_granting_officer(book).collect() if r.snapshot_id == 20240930}
     assert rows["O1"] == (8, 800, 500, 0.625, 100)
