@@ -5,48 +5,59 @@ word alone, and of any word at all. The mixture weights depend on how frequent t
 are learned by expectation-maximisation on held-out counts: every occurrence is judged with itself
 deleted from the counts.
 
-All words and all pairs are counted, and their numbers grow with the corpus. Common ones (above
-``1 / COMMON`` of all) are sent to the tasks, which judge occurrences of common pairs on the spot.
-The others are counted where they meet: by their word if that is rare, else by the pair, so that no
-key is hot. The count of a rare context is the one found for the word before.
+All words and all pairs are counted, and their numbers grow with the corpus. Common words (above
+``1 / COMMON`` of all) are sent to the tasks, and so are pairs above ``1 / FREQUENT``, which tasks judge on
+the spot. Occurrences of all other pairs travel once, packed by the text they come from, to where they meet:
+by the context if that is a rare word, else by the word if that is rare, else by the pair. So no key is hot, and
+a rare word is counted where it is the context. Only the second of two rare words is looked up afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.tables import stored, workers_import_this
 
-COMMON = 1 << 18
+COMMON = 1 << 20
+FREQUENT = 1 << 10
+EXACT = 1 << 18
 _END = b"\n"
 _TEXT_AT_ONCE = 2 << 20
+#: Bytes of text whose occurrences meet in one task at a time.
+_TEXT_PER_PART = 8 << 20
 _BUCKETS = 64
+#: Set in the numbers of rare words, which are hashes; those of common words are their places in the model.
+_RARE = np.int64(-1 << 63)
+_MIX = np.int64(-7046029254386353131)
 
 
-def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words' hashes, each token's index among them, and the tokens of each text.
 
     Texts follow each other and each ends with the end token, so that a token's context is always the one before it.
     """
-    line, sizes = [], []
-    for text in texts:
-        before = len(line)
-        if text:
-            line += text.encode().lower().split()
-        line.append(_END)
-        sizes.append(len(line) - before)
-    coded = pa.array(line, pa.large_binary()).dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
-    return hashes, coded.indices.to_numpy().astype(np.int64), np.array(sizes)
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in [*distinct, _END]], np.uint64).view(np.int64)
+    # A text without words is split into one empty word, which the end token replaces.
+    sizes = pc.list_value_length(words).to_numpy().astype(np.int64) + 1
+    index = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(sizes - 1), len(distinct))
+    if b"" in distinct:
+        empty = distinct.index(b"")
+        sizes -= np.add.reduceat(index == empty, np.cumsum(sizes) - sizes)
+        index = index[index != empty]
+        hashes, index = np.delete(hashes, empty), index - (index > empty)
+    return hashes, index, sizes
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -78,7 +89,29 @@ def _before(line: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return context * np.int64(-7046029254386353131) ^ word
+    return context * _MIX ^ word
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed; bytes of the same rank lie together, since neighbours share the high ones."""
+    ranks = np.stack(columns).astype("<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(ranks.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, columns: int, size: int) -> np.ndarray:
+    ranks = np.frombuffer(pa.decompress(packed, 8 * columns * size, codec="zstd", asbytes=True), np.uint8)
+    return ranks.reshape(columns, 8, size).transpose(0, 2, 1).copy().view("<i8")[..., 0]
+
+
+def _totals(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many of the ``counted`` have each place's key; then the distinct keys, ascending, and their totals."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.nonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])[0]
+    totals = np.add.reduceat(counted[order], first, dtype=np.int64) if len(keys) else np.array([], np.int64)
+    of_each = np.empty(len(keys), np.int64)
+    of_each[order] = np.repeat(totals, np.diff(np.append(first, len(keys))))
+    return of_each, keys[first], totals
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -94,24 +127,39 @@ class Interpolated:
     types: int
     words: np.ndarray  # hashes of the common words, ascending
     counts: np.ndarray  # and their counts
-    pairs: np.ndarray  # keys of the common pairs, ascending
+    pairs: np.ndarray  # keys of the frequent pairs, ascending
     pair_counts: np.ndarray  # and their counts
     weights: np.ndarray  # for each bucket of context counts: pair, single word, any word
+    all_words: DataFrame | None  # the hashes and counts n of all words
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Counts n of all words (context null) and of all pairs of a word and its context, by their hashes."""
+    """Counts n of all words, by their hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in _parts(b)):
-            hashes, index, _ = _tokens(batch.column("text").to_pylist())
-            single = np.bincount(index, minlength=len(hashes))
-            pairs, n = np.unique(_before(index) * len(hashes) + index, return_counts=True)
-            context = pa.concat_arrays([pa.nulls(len(hashes), pa.int64()), pa.array(hashes[pairs // len(hashes)])])
-            yield pa.RecordBatch.from_arrays(
-                [context, pa.array(np.concatenate([hashes, hashes[pairs % len(hashes)]])), pa.array(np.concatenate([single, n]))],
-                ["context", "word", "n"])
+            hashes, index, _ = _tokens(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.bincount(index, minlength=len(hashes)))], ["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def count_frequent_pairs(docs: DataFrame, model: Interpolated) -> DataFrame:
+    """The pairs above ``1 / FREQUENT`` of all, as places of context and word in the model, with their counts n."""
+    # Both words of such a pair are at least as frequent, and there are few of these.
+    frequent = np.nonzero(model.counts * FREQUENT >= model.tokens)[0]
+    words = model.words[frequent]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in _parts(b)):
+            hashes, index, _ = _tokens(batch.column("text"))
+            line = _lookup(words, np.arange(len(words)), hashes, -1)[index]
+            before = _before(line)
+            pairs, n = np.unique((before * len(words) + line)[(before >= 0) & (line >= 0)], return_counts=True)
+            columns = [frequent[pairs // max(len(words), 1)], frequent[pairs % max(len(words), 1)], n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "word", "n"])
 
-    return docs.select("text").mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") * FREQUENT >= model.tokens)
 
 
 def learn_weights(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, times: np.ndarray, types: int, rounds: int = 30) -> np.ndarray:
@@ -135,87 +183,142 @@ def learn_weights(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, times:
 def fit(docs: DataFrame) -> Interpolated:
     """Count all of ``docs`` (text) and learn the mixture weights. A null text is an empty one."""
     workers_import_this(docs.sparkSession)
-    # Pairs that occur once are left to be counted with the rare ones.
-    counts = stored(count_words(docs).where("context is null or n > 1"), "word-counts")
-    words = counts.where("context is null")
+    words = stored(count_words(docs), "word-counts")
     tokens, types = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    frequent = F.col("n") * COMMON >= tokens
-    common = words.where(frequent | (F.col("word") == _end_hash())).select("word", "n").toPandas().sort_values("word")
-    model = Interpolated(tokens, types, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
-                         np.array([], np.int64), np.array([], np.int64), np.full((_BUCKETS, 3), 1 / 3))
-    pairs = counts.where(F.col("context").isNotNull() & frequent).toPandas()
-    context, word, n = (pairs[c].to_numpy(np.int64) for c in ("context", "word", "n"))
+    common = words.where((F.col("n") * COMMON >= tokens) | (F.col("word") == _end_hash())).toPandas().sort_values("word")
+    none = np.array([], np.int64)
+    model = Interpolated(tokens, types, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), none, none,
+                         np.full((_BUCKETS, 3), 1 / 3), words)
+    context, word, n = (x.to_numpy(np.int64) for _, x in count_frequent_pairs(docs, model).toPandas().items())
     keys = _pair_keys(context, word)
     order = np.argsort(keys)
     model.pairs, model.pair_counts = keys[order], n[order]
-    before, single = (_lookup(model.words, model.counts, w, 0) for w in (context, word))
-
-    # Rare occurrences with nearly equal estimates are taken together.
-    rare = counted_occurrences(docs, F.lit(True), model).where("at >= 0").select(
-        _bucket_of("before").alias("bucket"), ((F.col("together") - 1) / F.greatest(F.col("before") - 1, F.lit(1))).alias("pair"),
-        ((F.col("single") - 1) / max(tokens - 1, 1)).alias("word"))
-    near = [F.round(F.log2(c) * 4).alias(f"near_{c}") for c in ("pair", "word")]
-    rare = rare.groupBy("bucket", *near).agg(F.avg("pair").alias("pair"), F.avg("word").alias("word"), F.count(F.lit(1)).alias("n")).toPandas()
-    both = lambda one, column: np.concatenate([one, rare[column].to_numpy(float)])
-    model.weights = learn_weights(both(_bucket(before), "bucket").astype(int), both((n - 1) / np.maximum(before - 1, 1), "pair"),
-                                  both((single - 1) / max(tokens - 1, 1), "word"), both(n, "n"), types)
+    before, single = model.counts[context], model.counts[word]
+
+    # Other occurrences with the same counts, or with nearly equal estimates if their pairs are rare, are taken together.
+    near, _ = judged_occurrences(docs, F.lit(True), model, _near_estimates, "alike long, bucket long, pair double, word double, n long")
+    near = near.groupBy("alike", "bucket").agg(*[F.sum(c).alias(c) for c in ("pair", "word", "n")]).toPandas()
+    times = near["n"].to_numpy(np.int64)
+    both = lambda one, other: np.concatenate([one, np.asarray(other)])
+    model.weights = learn_weights(both(_bucket(before), near["bucket"]).astype(int), both((n - 1) / np.maximum(before - 1, 1), near["pair"] / times),
+                                  both((single - 1) / max(tokens - 1, 1), near["word"] / times), both(n, times), types)
     return model
 
 
-def _bucket_of(count: str) -> Column:
-    return F.length(F.bin(F.greatest(F.col(count), F.lit(1)))) - 1
+def _near_estimates(m: Interpolated, found: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """Sums of the estimates of occurrences deleted from the counts, by context bucket and what is alike.
+
+    Those are the counts of pairs above ``1 / EXACT`` of all, and the sizes of both estimates for other pairs.
+    """
+    pair = (found["together"] - 1) / np.maximum(found["before"] - 1, 1)
+    word = (found["single"] - 1) / max(m.tokens - 1, 1)
+    size = lambda x: np.rint(4 * np.log2(np.maximum(x, 2.0 ** -60))).astype(np.int64) + 240
+    bucket, together = _bucket(found["before"]).astype(np.int64), found["together"]
+    exact = (together > 1) & (together * EXACT >= m.tokens)
+    counts = _pair_keys(_pair_keys(found["before"], found["single"]), together) | _RARE
+    alike, first, back = np.unique(np.where(exact, counts, (bucket * 256 + size(pair)) * 256 + size(word)), return_index=True, return_inverse=True)
+    return [alike, bucket[first], np.bincount(back, pair), np.bincount(back, word), np.bincount(back)]
+
+
+def _chance(m: Interpolated, before: np.ndarray, single: np.ndarray, together: np.ndarray) -> np.ndarray:
+    bucket, (pair, word, any_word) = _bucket(before), m.weights.T
+    return pair[bucket] * together / np.maximum(before, 1) + word[bucket] * single / max(m.tokens, 1) + any_word[bucket] / (m.types + 1)
+
+
+def _row_scores(m: Interpolated, found: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """What occurrences add to the scores of their rows; common words are in n_known and base_score already."""
+    rows, back = np.unique(found["row"], return_inverse=True)
+    single = np.where(found["rare"], found["single"], 0)
+    full = np.log10(_chance(m, found["before"], found["single"], found["together"]))
+    return [rows, np.bincount(back, single > 0).astype(np.int64), np.bincount(back, np.log10(single + 1.0)), np.bincount(back, full)]
 
 
-def counted_occurrences(docs: DataFrame, learned: Column, model: Interpolated) -> DataFrame:
-    """A line for each row of ``docs`` (doc_id, text) and one for each occurrence of a pair that is not common.
+def judged_occurrences(docs: DataFrame, learned: Column, model: Interpolated, judge: Callable[[Interpolated, dict[str, np.ndarray]], list[np.ndarray]],
+                       schema: str) -> tuple[DataFrame, DataFrame]:
+    """What ``judge`` makes of all occurrences of pairs that are not frequent, and a line for each row of ``docs`` (doc_id, text).
 
-    Lines of occurrences have at, their place in the text, and the counts in the rows where ``learned``
-    holds: before (of the context), single (of the word) and together (of the pair). Lines of rows have
-    at -1 and doc, the results of the row's common pairs. The column row tells what belongs together.
+    ``judge`` gets many occurrences at a time: row, rare (whether the word is), and the counts in the rows where ``learned``
+    holds: before (of the context), single (of the word) and together (of the pair). It returns the columns of ``schema``.
+    The lines of rows have the results of the row's common words and frequent pairs.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+    sent = docs.sparkSession.sparkContext.broadcast(replace(model, all_words=None))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_PER_PART
+    names = [c.split()[0] for c in schema.split(", ")]
+    doc_type = pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                          ("base_score", pa.float64()), ("score", pa.float64())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
         row = TaskContext.get().partitionId() << 40
         for batch in (part for b in batches for part in _parts(b)):
-            hashes, index, sizes = _tokens(batch.column("text").to_pylist())
-            starts = np.cumsum(sizes) - sizes
-            line, single = hashes[index], _lookup(m.words, m.counts, hashes, -1)[index]
-            before, keys = _before(single), _pair_keys(_before(line), line)
-            together = _lookup(m.pairs, m.pair_counts, keys, -1)
-            common = together >= 0
-            weights = m.weights[_bucket(before)]
-            chance = (weights[:, 0] * together / np.maximum(before, 1) + weights[:, 1] * single / max(m.tokens, 1)
-                      + weights[:, 2] / (m.types + 1))
-            base = np.where(common, np.log10(np.maximum(single, 0) + 1.0), 0) - np.log10(m.tokens + m.types + 1.0)
-            full = np.log10(np.where(common, chance, 1))
-            rows = row + np.arange(len(sizes))
-            row += len(sizes)
-            doc = pa.StructArray.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), *(pa.array(np.add.reduceat(x, starts)) for x in (common.astype(np.int64), base, full))],
-                fields=[pa.field(*f) for f in fields])
-            rare = np.nonzero(~common)[0]
-            of = np.repeat(np.arange(len(sizes)), sizes)[rare]
-            train = np.array(batch.column("learned").to_pylist(), bool)[of]
-            none = np.full(len(rows), -1)
-            columns = [(rows, rows[of]), (none, rare - starts[of]), (rows, np.where(single[rare] < 0, line[rare], keys[rare])), (rows, keys[rare]),
-                       (none, before[rare]), (none, single[rare]), (none * 0, train.astype(np.int64))]
+            hashes, index, sizes = _tokens(batch.column("text"))
+            starts, rows = np.cumsum(sizes) - sizes, row + np.arange(len(sizes))
+            place = _lookup(m.words, np.arange(len(m.words)), hashes, -1)
+            line, single = np.where(place < 0, hashes | _RARE, place)[index], _lookup(m.words, m.counts, hashes, 0)[index]
+            before, keys = _before(line), _pair_keys(_before(line), line)
+            often = single >= m.pair_counts.min(initial=m.tokens)
+            often = np.nonzero(often & _before(often))[0]
+            together = np.full(len(line), -1)
+            together[often] = _lookup(m.pairs, m.pair_counts, keys[often], -1)
+            often, full = often[together[often] >= 0], np.zeros(len(line))
+            full[often] = np.log10(_chance(m, _before(single)[often], single[often], together[often]))
+            base = np.log10(single + 1.0) - np.log10(m.tokens + m.types + 1.0)
+            doc = pa.StructArray.from_arrays([pa.array(rows), batch.column("doc_id"), pa.array(sizes), *(
+                pa.array(np.add.reduceat(x, starts)) for x in ((single > 0).astype(np.int64), base, full))], fields=list(doc_type))
+
+            rest = np.nonzero(together < 0)[0]
+            meeting = np.where(before < 0, before, np.where(line < 0, line, keys))[rest]
+            part = (meeting * _MIX >> 32) % parts
+            order = np.argsort(part << 40 | before[rest] & (1 << 40) - 1)
+            train = np.array(batch.column("learned").to_pylist(), bool)
+            of = np.repeat(2 * np.arange(len(sizes)) + train, sizes)
+            rest, (to, first, n) = rest[order], np.unique(part[order], return_index=True, return_counts=True)
+            packed = [_packed(*(x[rest[at:at + size]] for x in (before, line, of))) for at, size in zip(first, n)]
+            columns = [(rows % parts, to), (rows, np.full(len(to), row)), (rows * 0, n)]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.concatenate(c)) for c in columns), pa.concat_arrays([doc, pa.nulls(len(rare), doc.type)])],
-                ["row", "at", "key", "pair", "before", "single", "train", "doc"])
+                [*(pa.array(np.concatenate(c)) for c in columns), pa.concat_arrays([pa.nulls(len(rows), pa.binary()), pa.array(packed, pa.binary())]),
+                 pa.concat_arrays([doc, pa.nulls(len(to), doc.type)])], ["part", "row", "size", "packed", "doc"])
+            row += len(sizes)
 
+    def meet(lines: pa.Table) -> pa.Table:
+        m = sent.value
+        docs, groups = lines.filter(pc.is_valid(lines["doc"])).select(["doc"]), lines.filter(pc.is_valid(lines["packed"]))
+        ends = np.cumsum(groups["size"].to_numpy())
+        before, line, row = columns = np.empty((3, ends[-1] if len(ends) else 0), np.int64)
+        train, start = np.empty(len(row), bool), 0
+        for packed, first_row, end in zip(groups["packed"], groups["row"].to_pylist(), ends):
+            columns[:, start:end] = _unpacked(packed.as_py(), 3, end - start)
+            train[start:end] = row[start:end] & 1
+            row[start:end] = first_row + (row[start:end] >> 1)
+            start = end
+        pairs = _totals(_pair_keys(before, line), train)[0]
+        rare = before < 0
+        _, contexts, n = _totals(before[rare], train[rare])
+        count = lambda words: np.where(words < 0, _lookup(contexts, n, words, 0), m.counts[np.maximum(words, 0)] if len(m.counts) else 0)
+        late, contexts_of = rare & (line < 0), count(before)
+        waiting = pa.StructArray.from_arrays([pa.array(x[late]) for x in (row, contexts_of, pairs, line)], ["row", "before", "together", "word"])
+        rest = np.nonzero(~late)[0]
+        found = {"row": row[rest], "rare": line[rest] < 0, "before": contexts_of[rest], "single": count(line[rest]), "together": pairs[rest]}
+        del before, line, row, columns, pairs, contexts_of
+        columns = judge(m, found)
+        out = pa.concat_tables([pa.table(columns, names), pa.table([waiting], ["waiting"]), docs], promote_options="default")
+        return out.select([*names, "waiting", "doc"])
+
+    doc_schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double".replace(" ", ":").replace(",:", ", ")
     lines = docs.select(F.col("doc_id").cast("long") if "doc_id" in docs.columns else F.lit(None).cast("long").alias("doc_id"),
-                        "text", learned.alias("learned")).mapInArrow(
-        count, "row long, at long, key long, pair long, before long, single long, train long, "
-               "doc struct<doc_id:long,n_tokens:long,n_known:long,base_score:double,score:double>")
-    found = (lines.repartition("key").sortWithinPartitions("key", "pair")
-             .withColumn("of_key", F.sum("train").over(Window.partitionBy("key")))
-             .withColumn("together", F.sum("train").over(Window.partitionBy("key", "pair")))
-             .select("row", "at", "before", F.when(F.col("single") < 0, F.col("of_key")).otherwise(F.col("single")).alias("single"), "together", "doc"))
-    last = F.coalesce(F.lag("single").over(Window.partitionBy("row").orderBy("at")), F.lit(0))
-    return found.withColumn("before", F.when(F.col("before") < 0, last).otherwise(F.col("before")))
+                        "text", learned.alias("learned")).mapInArrow(send, f"part long, row long, size long, packed binary, doc struct<{doc_schema}>")
+    found = stored(lines.groupBy("part").applyInArrow(
+        meet, f"{schema}, waiting struct<row:long, before:long, together:long, word:long>, doc struct<{doc_schema}>"), "occurrences")
+
+    def judge_late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            late = {name: batch.column(name).to_numpy() for name in ("row", "before", "single", "together")}
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in judge(sent.value, late | {"rare": np.ones(batch.num_rows, bool)})], names)
+
+    words = model.all_words.select(F.col("word").bitwiseOR(F.lit(int(_RARE))).alias("word"), F.col("n").alias("single"))
+    late = found.where("waiting is not null").select("waiting.*").join(words, "word", "left").withColumn("single", F.coalesce("single", F.lit(0)))
+    return (found.where(F.col(names[0]).isNotNull()).select(names).unionByName(late.mapInArrow(judge_late, schema)),
+            found.where("doc is not null").select("doc.*"))
 
 
 def score_documents(docs: DataFrame, learned: Column, model: Interpolated) -> DataFrame:
@@ -225,14 +328,8 @@ def score_documents(docs: DataFrame, learned: Column, model: Interpolated) -> Da
     and score (under the model). An empty or null text is the end token alone.
     """
     workers_import_this(docs.sparkSession)
-    weight = lambda i: F.get(F.array(*[F.lit(float(w)) for w in model.weights[:, i]]), _bucket_of("before"))
-    chance = (weight(0) * F.col("together") / F.greatest(F.col("before"), F.lit(1)) + weight(1) * F.col("single") / max(model.tokens, 1)
-              + weight(2) / (model.types + 1))
-    token = F.col("at") >= 0
-    totals = counted_occurrences(docs, learned, model).groupBy("row").agg(
-        *[F.max(f"doc.{c}").alias(c) for c in ("doc_id", "n_tokens", "n_known", "base_score", "score")],
-        F.sum(F.when(token & (F.col("single") > 0), 1).otherwise(0)).alias("known"),
-        F.sum(F.when(token, F.log10(F.col("single") + 1.0)).otherwise(0.0)).alias("base"),
-        F.sum(F.when(token, F.log10(chance)).otherwise(0.0)).alias("full"))
-    return totals.select("doc_id", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
-                         (F.col("base_score") + F.col("base")).alias("base_score"), (F.col("score") + F.col("full")).alias("score"))
+    added, rows = judged_occurrences(docs, learned, model, _row_scores, "row long, n_known long, base_score double, score double")
+    numbers = ["n_known", "base_score", "score"]
+    both = added.select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("n_tokens"), *numbers).unionByName(rows)
+    return both.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+                                   *[F.sum(c).alias(c) for c in numbers]).drop("row")
