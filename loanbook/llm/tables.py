@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.session import new_run_dir
+from loanbook.session import reliable_checkpoint
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return and blank.
 WHITE_SPACE = r"[ \t-\r]+"
@@ -22,17 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared work folder and read it back.
-
-    This cuts the lineage and fixes the rows, so that several later passes see the same table
-    and a lost executor costs only the tasks it ran. The folder goes when the application ends.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
-    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(made)
-    return spark.read.schema(df.schema).parquet(path)
+    """``df`` with its rows fixed and its lineage cut, for several later passes (see :func:`reliable_checkpoint`)."""
+    return reliable_checkpoint(df, purpose)
 
 
 def workers_import_this(spark: SparkSession) -> None:

@@ -10,6 +10,7 @@ from loanbook.operators.keys import dense_key
 from loanbook.operators.latest import asc_nulls_last, desc_nulls_last, latest_per_key
 from loanbook.operators.positions import positions_at
 from loanbook.operators.ranking import top_n_with_ties
+from loanbook.session import reliable_checkpoint
 
 
 def test_dense_key_numbers_by_business_key(spark):
@@ -193,3 +194,26 @@ def test_numbers_in_texts_are_rounded_once(spark):
     row = spark.range(1).select(*[format_fixed(F.lit(x)) for x in (24.24999999, 24.25, -24.25, None)],
                                 format_percent(F.lit(0.1234999999)), format_percent(F.lit(0.1235))).first()
     assert tuple(row) == ("24.2", "24.3", "-24.3", "", "12.3%", "12.4%")
+
+
+def test_positions_at_a_few_dates_take_two_groupings_and_equal_those_among_many(spark):
+    rnd = random.Random(7)
+    day = lambda: date(2023, 1, 1) + timedelta(days=rnd.randrange(500))
+    loans = [(f"L{i}", rnd.choice(["DC", "SD", "PE"]), day(), rnd.choice([None, day()])) for i in range(40)]
+    due = [(f"L{rnd.randrange(40)}", day(), Decimal(rnd.randrange(1, 90))) for _ in range(300)]
+    paid = [(loan, rnd.choice([d, d, None, day()]), day(), Decimal(rnd.randrange(-5, 90))) for loan, d, _ in due]
+    tables = (spark.createDataFrame(loans, "loan_id string, status string, effective_date date, settled_date date"),
+              spark.createDataFrame(due, "loan_id string, due_date date, principal decimal(19,4)"),
+              spark.createDataFrame(paid, "loan_id string, due_date date, paid_date date, principal_paid decimal(19,4)"))
+    many = [date(2023, 2, 1) + timedelta(days=50 * i) for i in range(9)]
+    few = many[2::3]
+    at = lambda dates: positions_at(*tables, dates, live_statuses=("DC", "SD"), tolerance=Decimal(1), class_bounds=(0, 30, 90, 120), materialise=False)
+    got = at(few)
+    assert sorted(map(str, got.collect())) == sorted(str(r) for r in at(many).collect() if r.as_of in few)
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_checkpoint_is_read_by_column(spark):
+    held = reliable_checkpoint(spark.range(5).selectExpr("id", "cast(id AS string) AS name"))
+    assert "ReadSchema: struct<id:bigint>" in held.select("id")._jdf.queryExecution().toString()
+    assert sorted(r.name for r in held.collect()) == list("01234")
