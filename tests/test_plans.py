@@ -51,3 +51,21 @@ def test_comparisons_compute_positions_once(spark, source):
     once = ledger_reads(reports.portfolio_at_risk)
     for report in (trends.change_card, trends.quality_summary, trends.outstanding_year_on_year, trends.arrears_class_migration):
         assert 0 < ledger_reads(report) <= once, report.__name__
+
+
+def test_instalment_flow_puts_due_and_paid_together_in_one_grouping(spark):
+    from datetime import date
+    from decimal import Decimal
+
+    from loanbook.config import DEFAULT_CONFIG
+    from loanbook.plans.facts import installment_rows
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    src = {"loan": spark.createDataFrame([("ABC1", "DC")], "loan_id string, status string"),
+           "schedule": spark.createDataFrame([("ABC1", may, Decimal(5)), ("ABC1", may, Decimal(2)), ("ABC1", june, Decimal(4))],
+                                             "loan_id string, due_date date, principal decimal(19,4)"),
+           "repayment": spark.createDataFrame([("ABC1", may, may, Decimal(3)), ("ABC1", date(2024, 7, 1), may, Decimal(9)), ("ABC1", None, may, Decimal(1))],
+                                              "loan_id string, due_date date, paid_date date, principal_paid decimal(19,4)")}
+    rows = installment_rows(src, None, DEFAULT_CONFIG)
+    assert sorted((r.due_date_id, r.principal_due, r.principal_collected) for r in rows.collect()) == [(20240501, 7, 3), (20240601, 4, 0)]
+    # Only the loans are joined.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
