@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import WORD, stored, unused_name
+from loanbook.llm.tables import WORD, dealt_by_key, stored, unused_name
 from loanbook.operators.keys import dense_key
 
 
@@ -116,5 +116,5 @@ def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
     times = taken.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")).where("times > 0")
     times = stored(times.select(F.col("doc_id.doc_id").alias("id"), "doc_id.hash", "times"), "mix-copies")
     hashed = docs.withColumn(same, F.xxhash64("text"))
-    joined = hashed.join(times, (hashed[same] == times["hash"]) & hashed["doc_id"].eqNullSafe(times["id"]))
+    joined = dealt_by_key(hashed).join(times, (hashed[same] == times["hash"]) & hashed["doc_id"].eqNullSafe(times["id"]))
     return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias(copies)).drop(copies)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import stored, unused_name, workers_import_this
+from loanbook.llm.tables import dealt_by_key, stored, unused_name, workers_import_this
 
 PIVOTS = 16
 _AT_ONCE = 1 << 16
@@ -80,8 +80,7 @@ def links(fingerprints: DataFrame, most_bits: int, blocks: int = 6) -> DataFrame
             one, other = (F.shiftright(F.col(f"{side}.pivots{p}"), 8 * i).bitwiseAND(F.lit(255)) for side in "ab")
             near = near & (F.abs(one - other) <= most_bits)
     apart = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    # Spark sees the size of the fingerprints alone, not of the rows that the keys make of them, and would broadcast these.
-    pairs = keyed.alias("a").hint("merge").join(keyed.alias("b"), (F.col("a.key") == F.col("b.key"))
+    pairs = dealt_by_key(keyed.alias("a")).join(keyed.alias("b"), (F.col("a.key") == F.col("b.key"))
                                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near & (apart <= most_bits))
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
@@ -103,11 +102,11 @@ def components(pairs: DataFrame) -> DataFrame:
         both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
         least = stored(both.groupBy("high").agg(F.min("low").alias("least")).select(
             "high", F.least("high", "least").alias("least")), "least-neighbours")
-        pairs = (both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        pairs = (dealt_by_key(both.where("low > high")).join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
                  .where("high > low").distinct())
         pairs = stored(pairs, "links")
         least = stored(pairs.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
-        smaller = pairs.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        smaller = dealt_by_key(pairs).join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         pairs = stored(smaller.unionByName(least.withColumnRenamed("least", "low")).distinct(), "links")
         after = summary(pairs)
         if after == before:
@@ -127,10 +126,10 @@ def _grouped(docs: DataFrame, shingle_words: int, most_bits: int) -> tuple[DataF
     rows = stored(docs.select(*others, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = stored(components(links(distinct.select("fingerprint"), most_bits)), "components")
-    rooted = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = dealt_by_key(distinct).join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows, stored(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "named-fingerprints")
+    return rows, stored(dealt_by_key(rooted).join(smallest, "root").select("fingerprint", "root", "component_id"), "named-fingerprints")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
@@ -142,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, most_bits: in
     """
     rows, named = _grouped(docs, shingle_words, most_bits)
     others = [c for c in docs.columns if c != "text"]
-    return rows.join(named.drop("root"), "fingerprint").select(*others, "fingerprint", "component_id")
+    return dealt_by_key(rows).join(named.drop("root"), "fingerprint").select(*others, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
@@ -153,15 +152,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int
     same = unused_name(docs, "text_hash")
     hashed = docs.withColumn(same, F.xxhash64("text"))
     rows, named = _grouped(hashed.select("doc_id", "text", F.col(same).alias("text_hash")), shingle_words, most_bits)
-    groups = rows.join(named, "fingerprint")
+    groups = dealt_by_key(rows).join(named, "fingerprint")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
     chosen = groups.groupBy("root").agg(first.alias("first")).select("first.id", "first.hash")
     rows = groups.groupBy("doc_id", "text_hash").count().withColumnRenamed("doc_id", "row_id").withColumnRenamed("text_hash", "row_hash")
-    kept = stored(chosen.join(rows, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("hash") == F.col("row_hash")))
+    kept = stored(dealt_by_key(chosen).join(rows, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("hash") == F.col("row_hash")))
                   .select("id", "hash", (F.col("count") > 1).alias("repeated")), "kept-documents")
 
     def matching(repeated: bool) -> DataFrame:
         wanted = kept.where(F.col("repeated") == repeated)
-        return hashed.join(wanted, (hashed[same] == wanted["hash"]) & hashed["doc_id"].eqNullSafe(wanted["id"]), "left_semi")
+        return dealt_by_key(hashed).join(wanted, (hashed[same] == wanted["hash"]) & hashed["doc_id"].eqNullSafe(wanted["id"]), "left_semi")
 
     return matching(False).unionByName(matching(True).dropDuplicates(["doc_id", same])).drop(same)

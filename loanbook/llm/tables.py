@@ -26,6 +26,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return reliable_checkpoint(df, purpose)
 
 
+def dealt_by_key(df: DataFrame) -> DataFrame:
+    """``df`` for a join that deals out both sides by their keys.
+
+    Spark judges by the size of compressed files whether a table is small enough to go to all tasks through its driver. One with
+    a few bytes for each document still passes when its rows, and the hash tables made of them, take many times as much memory there.
+    """
+    return df.hint("merge")
+
+
 def workers_import_this(spark: SparkSession) -> None:
     """Let Python workers import this package from where the session's own process did."""
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
