@@ -5,11 +5,13 @@ word alone, and of any word at all. The mixture weights depend on how frequent t
 are learned by expectation-maximisation on held-out counts: every occurrence is judged with itself
 deleted from the counts.
 
-All words and all pairs are counted, and their numbers grow with the corpus. Common words (above
-``1 / COMMON`` of all) are sent to the tasks, and so are pairs above ``1 / FREQUENT``, which tasks judge on
+All words and all pairs are counted, and their numbers grow with the corpus. The most common words (up to
+``COMMON``) are sent to the tasks, and so are pairs above ``1 / FREQUENT`` of all, which tasks judge on
 the spot. Occurrences of all other pairs travel once, packed by the text they come from, to where they meet:
 by the context if that is a rare word, else by the word if that is rare, else by the pair. So no key is hot, and
-a rare word is counted where it is the context. Only the second of two rare words is looked up afterwards.
+a rare word is counted where it is the context. Only the second of two rare words is looked up afterwards,
+for which these occurrences travel packed once more. What occurrences add to the scores comes back packed as well,
+one row for a block of texts instead of one for each text.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.tables import packed_numbers as _packed
 from loanbook.llm.tables import stored, workers_import_this
+from loanbook.llm.tables import unpacked_numbers as _unpacked
 
-COMMON = 1 << 20
+COMMON = 1 << 18
 FREQUENT = 1 << 10
 EXACT = 1 << 18
 _END = b"\n"
@@ -35,6 +39,8 @@ _TEXT_AT_ONCE = 2 << 20
 #: Bytes of text whose occurrences meet in one task at a time.
 _TEXT_PER_PART = 8 << 20
 _BUCKETS = 64
+#: Rows whose sums travel together: 2 to this power.
+_BLOCK_BITS = 14
 #: Set in the numbers of rare words, which are hashes; those of common words are their places in the model.
 _RARE = np.int64(-1 << 63)
 _MIX = np.int64(-7046029254386353131)
@@ -92,17 +98,6 @@ def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context * _MIX ^ word
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    """Columns of whole numbers, compressed; bytes of the same rank lie together, since neighbours share the high ones."""
-    ranks = np.stack(columns).astype("<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return pa.compress(ranks.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes, columns: int, size: int) -> np.ndarray:
-    ranks = np.frombuffer(pa.decompress(packed, 8 * columns * size, codec="zstd", asbytes=True), np.uint8)
-    return ranks.reshape(columns, 8, size).transpose(0, 2, 1).copy().view("<i8")[..., 0]
-
-
 def _totals(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many of the ``counted`` have each place's key; then the distinct keys, ascending, and their totals."""
     order = np.argsort(keys)
@@ -185,7 +180,9 @@ def fit(docs: DataFrame) -> Interpolated:
     workers_import_this(docs.sparkSession)
     words = stored(count_words(docs), "word-counts")
     tokens, types = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    common = words.where((F.col("n") * COMMON >= tokens) | (F.col("word") == _end_hash())).toPandas().sort_values("word")
+    sizes = words.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    least = sizes["n"][sizes["count"].cumsum() <= COMMON].min() if len(sizes) and sizes["count"].iloc[0] <= COMMON else tokens + 1
+    common = words.where((F.col("n") >= int(least)) | (F.col("word") == _end_hash())).toPandas().sort_values("word")
     none = np.array([], np.int64)
     model = Interpolated(tokens, types, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), none, none,
                          np.full((_BUCKETS, 3), 1 / 3), words)
@@ -217,7 +214,7 @@ def _near_estimates(m: Interpolated, found: dict[str, np.ndarray]) -> list[np.nd
     exact = (together > 1) & (together * EXACT >= m.tokens)
     counts = _pair_keys(_pair_keys(found["before"], found["single"]), together) | _RARE
     alike, first, back = np.unique(np.where(exact, counts, (bucket * 256 + size(pair)) * 256 + size(word)), return_index=True, return_inverse=True)
-    return [alike, bucket[first], np.bincount(back, pair), np.bincount(back, word), np.bincount(back)]
+    return [alike, bucket[first], np.bincount(back, pair).astype(float), np.bincount(back, word).astype(float), np.bincount(back)]
 
 
 def _chance(m: Interpolated, before: np.ndarray, single: np.ndarray, together: np.ndarray) -> np.ndarray:
@@ -225,12 +222,35 @@ def _chance(m: Interpolated, before: np.ndarray, single: np.ndarray, together: n
     return pair[bucket] * together / np.maximum(before, 1) + word[bucket] * single / max(m.tokens, 1) + any_word[bucket] / (m.types + 1)
 
 
-def _row_scores(m: Interpolated, found: dict[str, np.ndarray]) -> list[np.ndarray]:
-    """What occurrences add to the scores of their rows; common words are in n_known and base_score already."""
+def _row_scores(m: Interpolated, found: dict[str, np.ndarray]) -> list[np.ndarray | pa.Array]:
+    """What occurrences add to the scores of their rows, packed by block; common words are in n_known and base_score already."""
     rows, back = np.unique(found["row"], return_inverse=True)
     single = np.where(found["rare"], found["single"], 0)
     full = np.log10(_chance(m, found["before"], found["single"], found["together"]))
-    return [rows, np.bincount(back, single > 0).astype(np.int64), np.bincount(back, np.log10(single + 1.0)), np.bincount(back, full)]
+    sums = [rows, np.bincount(back, single > 0).astype(np.int64), np.bincount(back, np.log10(single + 1.0)).astype(float).view(np.int64),
+            np.bincount(back, full).astype(float).view(np.int64)]
+    blocks, first, sizes = np.unique(rows >> _BLOCK_BITS, return_index=True, return_counts=True)
+    return [blocks, sizes, pa.array([_packed(*(x[at:at + n] for x in sums)) for at, n in zip(first, sizes)], pa.binary())]
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of a block's rows with what occurrences add to them."""
+    known, base, score = np.zeros(1 << _BLOCK_BITS, np.int64), np.zeros(1 << _BLOCK_BITS), np.zeros(1 << _BLOCK_BITS)
+    lines = []
+    for batch in batches:
+        lines.append(batch.column("doc").filter(pc.is_valid(batch.column("doc"))))
+        for size, sums in zip(batch.column("size").to_pylist(), batch.column("sums").to_pylist()):
+            if sums is not None:
+                row, *added = _unpacked(sums, 4, size)
+                row &= (1 << _BLOCK_BITS) - 1
+                known[row] += added[0]
+                base[row] += added[1].view(float)
+                score[row] += added[2].view(float)
+    for part in lines:
+        row, doc_id, n_tokens, *own = part.flatten()
+        at = row.to_numpy() & (1 << _BLOCK_BITS) - 1
+        sums = [pa.array(x.to_numpy() + more[at]) for x, more in zip(own, (known, base, score))]
+        yield pa.RecordBatch.from_arrays([doc_id, n_tokens, *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 def judged_occurrences(docs: DataFrame, learned: Column, model: Interpolated, judge: Callable[[Interpolated, dict[str, np.ndarray]], list[np.ndarray]],
@@ -243,6 +263,7 @@ def judged_occurrences(docs: DataFrame, learned: Column, model: Interpolated, ju
     """
     sent = docs.sparkSession.sparkContext.broadcast(replace(model, all_words=None))
     parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_PER_PART
+    late_parts = 1 + parts // 16
     names = [c.split()[0] for c in schema.split(", ")]
     doc_type = pa.struct([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                           ("base_score", pa.float64()), ("score", pa.float64())])
@@ -254,7 +275,7 @@ def judged_occurrences(docs: DataFrame, learned: Column, model: Interpolated, ju
             hashes, index, sizes = _tokens(batch.column("text"))
             starts, rows = np.cumsum(sizes) - sizes, row + np.arange(len(sizes))
             place = _lookup(m.words, np.arange(len(m.words)), hashes, -1)
-            line, single = np.where(place < 0, hashes | _RARE, place)[index], _lookup(m.words, m.counts, hashes, 0)[index]
+            line, single = np.where(place < 0, hashes | _RARE, place)[index], np.append(m.counts, 0)[place][index]
             before, keys = _before(line), _pair_keys(_before(line), line)
             often = single >= m.pair_counts.min(initial=m.tokens)
             often = np.nonzero(often & _before(often))[0]
@@ -296,28 +317,36 @@ def judged_occurrences(docs: DataFrame, learned: Column, model: Interpolated, ju
         _, contexts, n = _totals(before[rare], train[rare])
         count = lambda words: np.where(words < 0, _lookup(contexts, n, words, 0), m.counts[np.maximum(words, 0)] if len(m.counts) else 0)
         late, contexts_of = rare & (line < 0), count(before)
-        waiting = pa.StructArray.from_arrays([pa.array(x[late]) for x in (row, contexts_of, pairs, line)], ["row", "before", "together", "word"])
+        to = line[late] % late_parts
+        order = np.argsort(to)
+        late_columns = [x[late][order] for x in (row, contexts_of, pairs, line)]
+        to, first, sizes = np.unique(to[order], return_index=True, return_counts=True)
+        packed = [_packed(*(x[at:at + size] for x in late_columns)) for at, size in zip(first, sizes)]
+        waiting = pa.table([to, sizes, pa.array(packed, pa.binary())], ["late", "late_size", "waiting"])
         rest = np.nonzero(~late)[0]
         found = {"row": row[rest], "rare": line[rest] < 0, "before": contexts_of[rest], "single": count(line[rest]), "together": pairs[rest]}
-        del before, line, row, columns, pairs, contexts_of
+        del before, line, row, columns, pairs, contexts_of, late_columns
         columns = judge(m, found)
-        out = pa.concat_tables([pa.table(columns, names), pa.table([waiting], ["waiting"]), docs], promote_options="default")
-        return out.select([*names, "waiting", "doc"])
+        out = pa.concat_tables([pa.table(columns, names), waiting, docs], promote_options="default")
+        return out.select([*names, "late", "late_size", "waiting", "doc"])
 
     doc_schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double".replace(" ", ":").replace(",:", ", ")
     lines = docs.select(F.col("doc_id").cast("long") if "doc_id" in docs.columns else F.lit(None).cast("long").alias("doc_id"),
                         "text", learned.alias("learned")).mapInArrow(send, f"part long, row long, size long, packed binary, doc struct<{doc_schema}>")
     found = stored(lines.groupBy("part").applyInArrow(
-        meet, f"{schema}, waiting struct<row:long, before:long, together:long, word:long>, doc struct<{doc_schema}>"), "occurrences")
-
-    def judge_late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            late = {name: batch.column(name).to_numpy() for name in ("row", "before", "single", "together")}
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in judge(sent.value, late | {"rare": np.ones(batch.num_rows, bool)})], names)
-
-    words = model.all_words.select(F.col("word").bitwiseOR(F.lit(int(_RARE))).alias("word"), F.col("n").alias("single"))
-    late = found.where("waiting is not null").select("waiting.*").join(words, "word", "left").withColumn("single", F.coalesce("single", F.lit(0)))
-    return (found.where(F.col(names[0]).isNotNull()).select(names).unionByName(late.mapInArrow(judge_late, schema)),
+        meet, f"{schema}, late long, late_size long, waiting binary, doc struct<{doc_schema}>"), "occurrences")
+
+    def judge_late(lines: pa.Table, words: pa.Table) -> pa.Table:
+        columns = [_unpacked(packed, 4, size) for packed, size in zip(lines["waiting"].to_pylist(), lines["late_size"].to_pylist())]
+        row, before, together, word = np.concatenate([np.empty((4, 0), np.int64), *columns], axis=1)
+        words = words.sort_by("word")
+        single = _lookup(words["word"].to_numpy(), words["n"].to_numpy(), word, 0)
+        return pa.table(judge(sent.value, {"row": row, "rare": np.ones(len(row), bool), "before": before, "single": single, "together": together}), names)
+
+    words = model.all_words.select(F.col("word").bitwiseOR(F.lit(int(_RARE))).alias("word"), "n")
+    words = words.withColumn("late", F.pmod("word", F.lit(late_parts)))
+    late = found.where("waiting is not null").select("late", "late_size", "waiting").groupBy("late").cogroup(words.groupBy("late"))
+    return (found.where(F.col(names[0]).isNotNull()).select(names).unionByName(late.applyInArrow(judge_late, schema)),
             found.where("doc is not null").select("doc.*"))
 
 
@@ -328,8 +357,7 @@ def score_documents(docs: DataFrame, learned: Column, model: Interpolated) -> Da
     and score (under the model). An empty or null text is the end token alone.
     """
     workers_import_this(docs.sparkSession)
-    added, rows = judged_occurrences(docs, learned, model, _row_scores, "row long, n_known long, base_score double, score double")
-    numbers = ["n_known", "base_score", "score"]
-    both = added.select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("n_tokens"), *numbers).unionByName(rows)
-    return both.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-                                   *[F.sum(c).alias(c) for c in numbers]).drop("row")
+    added, rows = judged_occurrences(docs, learned, model, _row_scores, "block long, size long, sums binary")
+    lines = rows.select(F.shiftright("row", _BLOCK_BITS).alias("block"), F.struct(*rows.columns).alias("doc"))
+    return added.unionByName(lines, allowMissingColumns=True).groupBy("block").applyInArrow(
+        _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,3 +81,14 @@ def text_slices(batch: pa.RecordBatch, most: int = 2 << 20) -> Iterator[pa.Recor
             start, size = i + 1, 0
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def packed_numbers(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed; bytes of the same rank lie together, since neighbours share the high ones."""
+    ranks = np.stack(columns).astype("<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(ranks.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked_numbers(packed: bytes, columns: int, size: int) -> np.ndarray:
+    ranks = np.frombuffer(pa.decompress(packed, 8 * columns * size, codec="zstd", asbytes=True), np.uint8)
+    return ranks.reshape(columns, 8, size).transpose(0, 2, 1).copy().view("<i8")[..., 0]

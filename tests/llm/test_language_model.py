@@ -45,3 +45,11 @@ def test_scores_match_a_plain_count(spark, monkeypatch, common):
     for r in found:
         line = lines[r.doc_id]
         assert r.score == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip(line, line[1:])))
+
+
+def test_sums_of_many_rows_come_back_in_one(spark):
+    words = random.Random(2)
+    docs = spark.createDataFrame([(i, " ".join(f"w{words.randrange(90)}" for _ in range(9))) for i in range(400)], "doc_id long, text string").coalesce(1)
+    model = language_model.fit(docs)
+    added, rows = language_model.judged_occurrences(docs, F.lit(True), model, language_model._row_scores, "block long, size long, sums binary")
+    assert rows.count() == 400 and added.count() <= 2
