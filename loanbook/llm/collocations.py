@@ -1,7 +1,8 @@
 """Phrases whose words belong together, mined level by level.
 
 A phrase can only be frequent if its parts are. So words are counted first, then pairs of frequent
-words, and so on; the phrases whose parts all passed are the candidates. They go into a double-array
+words, and so on. These counts are of hashes, packed, since most phrases are rare and their texts would
+take far more room than the documents. The phrases whose hashes are frequent are the candidates. They go into a double-array
 trie that every task receives. There, all places of a text advance by one word at a time, and the states
 that are still alive are the candidates found, which are counted by state. The trie has a fixed size and takes
 candidates that single parts of the texts already make frequent, the most widespread first. The others, each
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.tables import stored, text_slices, workers_import_this
+from loanbook.llm.tables import packed_numbers, stored, text_slices, unpacked_numbers, workers_import_this
 
 #: Phrases end at these characters.
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", b"\xff" * 10)
@@ -33,6 +34,12 @@ _PARTS = 64
 #: How many places of a trie's array are tried for a family of children before it goes to the end.
 _TRIES = 512
 _COUNTS = "lang string, phrase string, n long"
+_PACKED = "part long, size long, packed binary"
+#: The last bits of a phrase's hash, which are counted to tell whether it may be frequent.
+_KEY_BITS = 40
+_KEYS_AT_ONCE = 1 << 21
+#: Bytes of text whose hashes are added up in one task at a time.
+_TEXT_PER_PART = 16 << 20
 #: Parts of phrases with at least this share of all words are looked up in a broadcast table.
 _HOT = 1 / 4096
 
@@ -116,45 +123,85 @@ def _distinct(key: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return places[first], n
 
 
-def first_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
-    """Counts of the words of each part of the texts (key, n), and the phrases that a single part makes frequent (lang, phrase)."""
+def _packed_counts(counts: list[tuple[np.ndarray, np.ndarray]], parts: int) -> list[pa.Array]:
+    """Hashes of phrases with their counts, added up and packed by the part of the hashes' range in which they lie: part, size, packed."""
+    keys, n = _added_up(*(np.concatenate(x) for x in zip(*counts)))
+    part, first, sizes = np.unique(keys * parts >> _KEY_BITS, return_index=True, return_counts=True)
+    packed = [packed_numbers(np.diff(keys[at:at + size], prepend=0), n[at:at + size]) for at, size in zip(first, sizes)]
+    return [pa.array(part), pa.array(sizes), pa.array(packed, pa.binary())]
+
+
+def _added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, with their totals."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.nonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])[0]
+    return keys[first], np.add.reduceat(n[order], first) if len(keys) else n
+
+
+def _short(key: np.ndarray) -> np.ndarray:
+    return (key & np.uint64((1 << _KEY_BITS) - 1)).view(np.int64)
+
+
+def first_counts(docs: DataFrame, most_words: int, least: int, parts: int) -> DataFrame:
+    """Packed counts of words (part, size, packed), and the phrases that a single part of the texts makes frequent (lang, phrase)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = []
         for part in (s for b in batches for s in text_slices(b, _TEXT_AT_ONCE)):
             found = Words(part)
             texts = [(found.lang_names, pa.array([""] * len(found.langs), pa.string()))]
             for size, (key, whole) in enumerate(found.phrases(most_words), 1):
                 places, n = _distinct(key, np.nonzero(whole)[0])
                 if size == 1:
-                    keys, times = key[places].view(np.int64), n
+                    words.append((_short(key[places]), n))
                 texts.append(found.texts(places[n >= least], size))
             langs, phrases = (pa.concat_arrays(c) for c in zip(*texts))
-            columns = [(pa.array(keys), pa.nulls(len(langs), pa.int64())), (pa.array(times), pa.nulls(len(langs), pa.int64())),
-                       (pa.nulls(len(keys), pa.string()), langs), (pa.nulls(len(keys), pa.string()), phrases)]
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["key", "n", "lang", "phrase"])
+            none = pa.nulls(len(langs), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, pa.nulls(len(langs), pa.binary()), langs, phrases], names)
+            if sum(len(keys) for keys, _ in words) > _KEYS_AT_ONCE:
+                yield packed(words)
+                words = []
+        if words:
+            yield packed(words)
+
+    def packed(words: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        columns = _packed_counts(words, parts)
+        return pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(columns[0]), pa.string())] * 2], names)
 
-    return stored(docs.mapInArrow(count, "key long, n long, lang string, phrase string"), "word-counts")
+    names = ["part", "size", "packed", "lang", "phrase"]
+    return stored(docs.mapInArrow(count, f"{_PACKED}, lang string, phrase string"), "word-counts")
 
 
-def frequent_parts(docs: DataFrame, words: DataFrame, most_words: int, least: int) -> np.ndarray:
-    """A bit table of all phrases of fewer than ``most_words`` words that occur ``least`` times or more in a language.
+def frequent_phrases(docs: DataFrame, words: DataFrame, most_words: int, least: int, parts: int) -> np.ndarray:
+    """A bit table of all phrases of up to ``most_words`` words that occur ``least`` times or more in a language.
 
-    ``words`` has the counts of single words (key, n). Longer phrases are only counted where their parts were frequent.
+    ``words`` has the packed counts of single words. Longer phrases are only counted where their parts were frequent. Phrases
+    whose hashes have the same last bits are taken together, so the table may have others too, but it misses none.
     """
+    def total(lines: pa.Table) -> pa.Table:
+        columns = [unpacked_numbers(packed, 2, size) for packed, size in zip(lines["packed"].to_pylist(), lines["size"].to_pylist())]
+        keys, n = _added_up(np.concatenate([np.cumsum(keys) for keys, _ in columns]), np.concatenate([n for _, n in columns]))
+        return pa.table([keys[n >= least]], ["key"])
+
     frequent = np.zeros(_BITS // 8, np.uint8)
     counts = words
-    for size in range(1, most_words):
+    for size in range(1, most_words + 1):
         if size > 1:
             sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
             def count(batches: Iterator[pa.RecordBatch], size: int = size, sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+                found = []
                 for part in (s for b in batches for s in text_slices(b, _TEXT_AT_ONCE)):
                     *_, (_, key, passed) = Words(part).candidates(sent.value, size)
-                    keys, n = np.unique(key[passed], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-            counts = docs.mapInArrow(count, "key long, n long")
-        sums = counts.groupBy("key").agg(F.sum("n").alias("n"))
-        frequent = frequent | _bit_table(sums.where(F.col("n") >= least).select("key"))
+                    found.append(np.unique(_short(key[passed]), return_counts=True))
+                    if sum(len(keys) for keys, _ in found) > _KEYS_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays(_packed_counts(found, parts), ["part", "size", "packed"])
+                        found = []
+                if found:
+                    yield pa.RecordBatch.from_arrays(_packed_counts(found, parts), ["part", "size", "packed"])
+
+            counts = docs.mapInArrow(count, _PACKED)
+        frequent = frequent | _bit_table(counts.groupBy("part").applyInArrow(total, "key long"))
     return frequent
 
 
@@ -243,8 +290,10 @@ def count_phrases(docs: DataFrame, most_words: int, least: int, trie_phrases: in
     ``docs`` has text and lang, which is not null.
     """
     context = docs.sparkSession.sparkContext
-    first = first_counts(docs, most_words, least)
-    frequent = context.broadcast(frequent_parts(docs, first.where("key is not null").select("key", "n"), most_words, least))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_PER_PART
+    first = first_counts(docs, most_words, least, parts)
+    words = first.where("part is not null").select("part", "size", "packed")
+    frequent = context.broadcast(frequent_phrases(docs, words, most_words, least, parts))
     # Where a part of the texts makes a phrase frequent it also does so for its beginnings, so a least spread keeps all of them.
     spread = stored(first.where("phrase is not null").groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("parts")), "phrases")
     kept, limit = 0, 0
@@ -267,7 +316,8 @@ def count_phrases(docs: DataFrame, most_words: int, least: int, trie_phrases: in
             for size, key, passed in found.candidates(frequent.value, most_words):
                 state = t.step(state[:len(key)], word[size - 1:])
                 totals += np.bincount(t.number[state], minlength=len(totals))
-                rest, n = _distinct(key, np.nonzero(passed & (state == 0))[0])
+                rest = np.nonzero(passed & (state == 0))[0]
+                rest, n = _distinct(key, rest[_is_set(frequent.value, key[rest])])
                 yield pa.RecordBatch.from_arrays([*found.texts(rest, size), pa.array(n)], ["lang", "phrase", "n"])
             if limit and len(none := np.nonzero(found.is_word & (start == 0))[0]):
                 langs, n = np.unique(found.lang[none], return_counts=True)

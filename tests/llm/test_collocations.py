@@ -5,8 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from loanbook.llm import collocations as collocations_module
 from loanbook.llm.collocations import Trie, collocations
 
 SCHEMA = "doc_id long, lang string, text string, n string"
@@ -60,3 +62,20 @@ def test_trie_finds_its_phrases_and_no_others():
     start = trie.step(np.array([1]), np.array([trie.langs[b"en"]]))
     alive = sum(int(np.count_nonzero(trie.step(trie.step(np.repeat(start, 300), np.full(300, a)), np.arange(300)))) for a in range(300))
     assert alive == sum(" " in p for _, p in phrases)
+
+
+def test_rare_phrases_of_frequent_parts_are_told_by_their_hashes(spark):
+    # Invented texts: "a b" and "b c" are frequent, "a b c" is not, "d e f" is.
+    texts = ["a b"] * 10 + ["b c"] * 10 + ["a b c"] + ["d e f"] * 10
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(4)
+    words = collocations_module.first_counts(docs, 3, 10, 3).where("part is not null").select("part", "size", "packed")
+    frequent = collocations_module.frequent_phrases(docs, words, 3, 10, 3)
+    found = collocations_module.Words(pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["a b c", "d e f"]}))
+    *_, (key, whole) = found.phrases(3)
+    assert collocations_module._is_set(frequent, key[whole]).tolist() == [False, True]
+
+
+def test_counts_of_hashes_travel_in_few_bytes():
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 200_000))
+    _, _, packed = collocations_module._packed_counts([(keys, np.ones(len(keys), np.int64))], 4)
+    assert len(packed) == 4 and sum(map(len, packed.to_pylist())) < 4 * len(keys)
